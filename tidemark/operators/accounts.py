@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import is_blank, not_blank, parse_number
+from tidemark.functions import sqltext as q
 from tidemark.operators import customers
 from tidemark.operators.keys import heavy_keys, skew_join
 from tidemark.schemas import ACCOUNT_COLUMNS
@@ -130,3 +131,30 @@ def normalize_accounts(clean: DataFrame) -> DataFrame:
         "balance",
         F.trim("status").alias("status"),
     )
+
+
+# Reference statements (DuckDB) over the raw extracts, used by tests.
+
+QUARANTINE_ACCOUNTS_SQL = f"""
+SELECT * FROM (
+    SELECT account_id, customer_id, account_type, balance, status,
+           {q.quarantine_reason_sql()["accounts"]} AS quarantine_reason
+    FROM accounts_raw
+) WHERE quarantine_reason IS NOT NULL"""
+
+CLEAN_ACCOUNTS_SQL = f"WITH {q.clean_ctes()} SELECT * FROM clean_accounts"
+
+ACCOUNT_REJECTION_AUDIT_SQL = f"""
+WITH {q.clean_ctes()},
+flagged AS (
+    SELECT *, COALESCE({q.filled('account_id')} AND {q.filled('customer_id')} AND {q.filled('balance')}
+                       AND {q.num('balance')} >= 0
+                       AND customer_id IN (SELECT customer_id FROM customer_keys WHERE n = 1 AND complete), FALSE)
+              AS is_clean
+    FROM accounts_raw
+)
+SELECT account_id, customer_id, account_type, balance, status,
+       COALESCE({q.quarantine_reason_sql()["accounts"]},
+                CASE WHEN {q.num('balance')} IS NULL THEN 'MALFORMED_BALANCE' END,
+                'REJECTED_CUSTOMER') AS rejection_reason
+FROM flagged WHERE NOT is_clean"""

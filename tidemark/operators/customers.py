@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import is_blank, not_blank
+from tidemark.functions import sqltext as q
 from tidemark.operators.keys import ROWS, drop_keys, hot_keys, key_counts, skew_join
 from tidemark.schemas import CUSTOMER_COLUMNS
 
@@ -91,3 +92,22 @@ def customer_rejection_audit(raw: DataFrame) -> DataFrame:
 def normalize_customers(clean: DataFrame) -> DataFrame:
     """Trim every customer column, the key included, before joining on it."""
     return clean.select(*[F.trim(c).alias(c) for c in CUSTOMER_COLUMNS])
+
+
+# Reference statements (DuckDB) over the raw extracts, used by tests.
+
+QUARANTINE_CUSTOMERS_SQL = f"""
+SELECT * FROM (
+    SELECT customer_id, customer_name, city, segment,
+           {q.quarantine_reason_sql()["customers"]} AS quarantine_reason
+    FROM customers_raw
+) WHERE quarantine_reason IS NOT NULL"""
+
+CLEAN_CUSTOMERS_SQL = f"WITH {q.clean_ctes()} SELECT * FROM clean_customers"
+
+CUSTOMER_REJECTION_AUDIT_SQL = f"""
+WITH {q.clean_ctes()}
+SELECT customer_id, customer_name, city, segment,
+       COALESCE({q.quarantine_reason_sql()["customers"]}, 'DUPLICATE_CUSTOMER_ID') AS rejection_reason
+FROM customers_raw
+WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM clean_customers)"""

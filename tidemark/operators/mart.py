@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import amount_category, direction, net_amount
+from tidemark.functions import sqltext as q
 from tidemark.schemas import INTEGRATED
 
 
@@ -59,3 +60,8 @@ def transaction_mart(loaded: DataFrame) -> DataFrame:
 
 def mart_from_warehouse(warehouse: DataFrame) -> DataFrame:
     return transaction_mart(lower_columns(warehouse))
+
+
+# Reference statement (DuckDB) over the warehouse copy, used by tests.
+
+TRANSACTION_MART_SQL = f"WITH {q.mart_cte()} SELECT * FROM mart"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, StringType
 
 from tidemark.functions import is_blank, is_plain_decimal, is_valid_type, parse_date, parse_number
+from tidemark.functions import sqltext as q
 from tidemark.operators.transactions import _as_of
 
 TRANSACTION_COLUMNS = ("transaction_id", "account_id", "transaction_date", "transaction_type", "amount")
@@ -230,3 +231,111 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
     """Up to n unchanged rows of a layer; ordered first if ``order_by`` is given."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+# Reference statements (DuckDB) over the raw extracts, used by tests.
+
+PROFILE_CUSTOMERS_SQL = f"""
+SELECT COUNT(*) AS total_rows, COUNT(DISTINCT customer_id) AS unique_customer_ids,
+       {q.count_if(q.blank('customer_id'))} AS missing_customer_id,
+       {q.count_if(q.blank('customer_name'))} AS missing_customer_name,
+       {q.count_if(q.blank('city'))} AS missing_city,
+       {q.count_if(q.blank('segment'))} AS missing_segment
+FROM customers_raw"""
+
+PROFILE_ACCOUNTS_SQL = f"""
+SELECT COUNT(*) AS total_rows, COUNT(DISTINCT account_id) AS unique_account_ids,
+       {q.count_if(q.blank('account_id'))} AS missing_account_id,
+       {q.count_if(q.blank('customer_id'))} AS missing_customer_id,
+       {q.count_if(q.blank('balance'))} AS null_balance,
+       {q.count_if(q.num('balance') + ' < 0')} AS negative_balance
+FROM accounts_raw"""
+
+PROFILE_TRANSACTIONS_SQL = f"""
+SELECT COUNT(*) AS total_rows, COUNT(DISTINCT transaction_id) AS unique_transaction_ids,
+       {q.count_if(q.blank('account_id'))} AS missing_account_id,
+       {q.count_if(f"transaction_type IS NOT NULL AND transaction_type NOT IN {q.TYPES}")} AS invalid_transaction_type,
+       {q.count_if(q.num('amount') + ' <= 0')} AS invalid_amount_rows,
+       {q.count_if(q.dt('transaction_date') + ' > ' + q.AS_OF)} AS future_transactions
+FROM transactions_raw"""
+
+
+def _unpivot_sql(source: str, entity: str, names: list[str]) -> str:
+    parts = [f"SELECT '{entity}' AS entity, '{n}' AS measure, CAST({n} AS BIGINT) AS value FROM p" for n in names]
+    return f"(WITH p AS ({source}) " + " UNION ALL ".join(parts) + ")"
+
+
+RAW_QUALITY_PROFILE_SQL = " UNION ALL ".join(
+    [
+        _unpivot_sql(PROFILE_CUSTOMERS_SQL, "customers", ["total_rows", "unique_customer_ids", "missing_customer_id", "missing_customer_name", "missing_city", "missing_segment"]),
+        _unpivot_sql(PROFILE_ACCOUNTS_SQL, "accounts", ["total_rows", "unique_account_ids", "missing_account_id", "missing_customer_id", "null_balance", "negative_balance"]),
+        _unpivot_sql(PROFILE_TRANSACTIONS_SQL, "transactions", ["total_rows", "unique_transaction_ids", "missing_account_id", "invalid_transaction_type", "invalid_amount_rows", "future_transactions"]),
+    ]
+)
+
+DUPLICATE_CUSTOMERS_SQL = """
+SELECT customer_id, COUNT(*) AS occurrences FROM customers_raw
+WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING COUNT(*) > 1"""
+
+DUPLICATE_TRANSACTIONS_SQL = """
+SELECT transaction_id, COUNT(*) AS occurrences FROM transactions_raw
+WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING COUNT(*) > 1"""
+
+MALFORMED_BALANCES_SQL = r"""
+SELECT balance, COUNT(*) AS occurrences FROM accounts_raw
+WHERE balance IS NOT NULL AND NOT regexp_full_match(trim(balance), '-?[0-9]+(\.[0-9]+)?')
+GROUP BY balance"""
+
+RAW_TYPE_DISTRIBUTION_SQL = """
+SELECT transaction_type, COUNT(*) AS row_count FROM transactions_raw GROUP BY transaction_type"""
+
+AMOUNT_PROFILE_SQL = f"""
+SELECT {q.count_if(q.num('amount') + ' <= 0')} AS invalid_amount_rows,
+       MIN({q.num('amount')}) AS minimum_amount, MAX({q.num('amount')}) AS maximum_amount
+FROM transactions_raw"""
+
+INVALID_TYPE_ROWS_SQL = f"""
+SELECT transaction_id, account_id, transaction_date, transaction_type, amount FROM transactions_raw
+WHERE transaction_type IS NOT NULL AND transaction_type NOT IN {q.TYPES}"""
+
+INVALID_AMOUNT_ROWS_SQL = f"""
+SELECT transaction_id, account_id, transaction_date, transaction_type, amount FROM transactions_raw
+WHERE {q.num('amount')} <= 0"""
+
+ORPHAN_CUSTOMER_REFS_SQL = f"""
+SELECT customer_id, COUNT(*) AS account_count FROM accounts_raw
+WHERE {q.filled('customer_id')}
+  AND customer_id NOT IN (SELECT customer_id FROM customers_raw WHERE customer_id IS NOT NULL)
+GROUP BY customer_id"""
+
+ORPHAN_ACCOUNT_REFS_SQL = f"""
+SELECT account_id, COUNT(*) AS transaction_count FROM transactions_raw
+WHERE {q.filled('account_id')}
+  AND account_id NOT IN (SELECT account_id FROM accounts_raw WHERE account_id IS NOT NULL)
+GROUP BY account_id"""
+
+
+def _conversion_rows(table: str, columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        expected = EXPECTED_TYPES.get(c, StringType()).simpleString()
+        if expected == "double":
+            fails = q.count_if(f"{c} IS NOT NULL AND {q.num(c)} IS NULL")
+        elif expected == "date":
+            fails = q.count_if(f"{c} IS NOT NULL AND {q.dt(c)} IS NULL")
+        else:
+            fails = q.count_if("FALSE")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, '{expected}' AS expected_type, "
+            f"'string' AS actual_type, {fails} AS failed_conversions FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+TYPE_CONVERSION_CHECK_SQL = " UNION ALL ".join(
+    [
+        _conversion_rows("customers_raw", ["customer_id", "customer_name", "city", "segment"]),
+        _conversion_rows("accounts_raw", ["account_id", "customer_id", "account_type", "balance", "status"]),
+        _conversion_rows("transactions_raw", list(TRANSACTION_COLUMNS)),
+    ]
+)

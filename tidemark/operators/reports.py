@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import money_avg, money_sum, month_start
+from tidemark.functions import sqltext as q
 
 
 def _totals(df: DataFrame, keys: list, with_avg: bool = True, amount: str = "amount") -> DataFrame:
@@ -200,3 +201,96 @@ def year_month_totals(loaded: DataFrame) -> DataFrame:
     return _totals(loaded, ["transaction_year", "transaction_month"], with_avg=False).orderBy(
         "transaction_year", "transaction_month"
     )
+
+
+# Reference statements (DuckDB) over the warehouse copy, used by tests.
+
+_MART = f"WITH {q.mart_cte()} "
+
+
+def _totals_sql(keys: str, with_avg: bool = True, source: str = "mart", amount: str = "amount") -> str:
+    avg = f", {q.money_avg(amount)} AS avg_amount" if with_avg else ""
+    return (
+        f"SELECT {keys}, COUNT(*) AS transaction_count, {q.money_sum(amount)} AS total_amount{avg} "
+        f"FROM {source} GROUP BY {keys}"
+    )
+
+
+OVERALL_SUMMARY_SQL = _MART + f"""
+SELECT COUNT(*) AS total_transactions, {q.money_sum('amount')} AS total_transaction_amount,
+       {q.money_avg('amount')} AS avg_transaction_amount,
+       MIN(amount) AS min_transaction_amount, MAX(amount) AS max_transaction_amount
+FROM mart"""
+
+SUMMARY_BY_TYPE_SQL = _MART + _totals_sql("transaction_type")
+DAILY_TREND_SQL = _MART + _totals_sql("transaction_date", with_avg=False)
+DIRECTION_ANALYSIS_SQL = _MART + _totals_sql("transaction_direction")
+CATEGORY_ANALYSIS_SQL = _MART + _totals_sql("amount_category")
+DIRECTION_TOTALS_SQL = _MART + _totals_sql("transaction_direction", with_avg=False)
+CATEGORY_TOTALS_SQL = _MART + _totals_sql("amount_category", with_avg=False)
+
+MONTHLY_ANALYSIS_SQL = _MART + f"""
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS transaction_month, COUNT(*) AS transaction_count,
+       {q.money_sum('amount')} AS total_amount, {q.money_avg('amount')} AS avg_amount
+FROM mart GROUP BY 1"""
+
+TOP_CUSTOMERS_SQL = _MART + f"""
+SELECT customer_id, customer_name, COUNT(*) AS transaction_count, {q.money_sum('amount')} AS total_transaction_amount
+FROM mart GROUP BY customer_id, customer_name
+ORDER BY total_transaction_amount DESC NULLS LAST, customer_id ASC NULLS LAST, customer_name ASC NULLS LAST
+LIMIT 10"""
+
+TOP_ACCOUNTS_SQL = _MART + f"""
+SELECT account_id, COUNT(*) AS transaction_count, {q.money_sum('amount')} AS total_transaction_amount
+FROM mart GROUP BY account_id
+ORDER BY total_transaction_amount DESC NULLS LAST, account_id ASC NULLS LAST
+LIMIT 10"""
+
+HIGH_VALUE_TRANSACTIONS_SQL = _MART + """
+SELECT transaction_id, account_id, customer_id, customer_name, transaction_date, transaction_type, amount, amount_category
+FROM mart WHERE amount_category = 'HIGH'
+ORDER BY amount DESC NULLS LAST, transaction_id ASC NULLS LAST LIMIT 20"""
+
+LARGEST_TRANSACTIONS_SQL = _MART + """
+SELECT transaction_id, account_id, customer_id, customer_name, transaction_date, transaction_type,
+       transaction_direction, amount
+FROM mart ORDER BY amount DESC NULLS LAST, transaction_id ASC NULLS LAST LIMIT 10"""
+
+SEGMENT_SUMMARY_SQL = f"""
+SELECT SEGMENT AS segment, COUNT(*) AS transaction_count, COUNT(DISTINCT CUSTOMER_ID) AS customer_count,
+       {q.money_sum('AMOUNT')} AS total_amount, {q.money_avg('AMOUNT')} AS avg_amount
+FROM warehouse_transactions GROUP BY SEGMENT"""
+
+MONTHLY_NET_FLOW_SQL = _MART + f"""
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+       COALESCE({q.money_sum("CASE WHEN transaction_type = 'Deposit' THEN amount END")}, 0.0) AS credit_amount,
+       COALESCE({q.money_sum("CASE WHEN transaction_type = 'Withdrawal' THEN amount END")}, 0.0) AS debit_amount,
+       COALESCE({q.money_sum('net_transaction_amount')}, 0.0) AS net_amount
+FROM mart GROUP BY 1"""
+
+LOADED_TYPE_DISTRIBUTION_SQL = """
+SELECT TRANSACTION_TYPE AS transaction_type, COUNT(*) AS transaction_count
+FROM warehouse_transactions GROUP BY TRANSACTION_TYPE"""
+
+LOADED_DATE_RANGE_SQL = """
+SELECT MIN(TRANSACTION_DATE) AS min_transaction_date, MAX(TRANSACTION_DATE) AS max_transaction_date
+FROM warehouse_transactions"""
+
+LOADED_AMOUNT_STATS_SQL = f"""
+SELECT COUNT(*) AS total_transactions, MIN(AMOUNT) AS min_amount, MAX(AMOUNT) AS max_amount,
+       {q.money_avg('AMOUNT')} AS avg_amount, {q.money_sum('AMOUNT')} AS total_amount
+FROM warehouse_transactions"""
+
+LOADED_DUPLICATE_IDS_SQL = """
+SELECT TRANSACTION_ID AS transaction_id, COUNT(*) AS duplicate_count FROM warehouse_transactions
+WHERE TRANSACTION_ID IS NOT NULL GROUP BY TRANSACTION_ID HAVING COUNT(*) > 1"""
+
+YEARLY_TOTALS_SQL = f"""
+SELECT CAST(TRANSACTION_YEAR AS INTEGER) AS transaction_year, COUNT(*) AS transaction_count,
+       {q.money_sum('AMOUNT')} AS total_amount
+FROM warehouse_transactions GROUP BY 1"""
+
+YEAR_MONTH_TOTALS_SQL = f"""
+SELECT CAST(TRANSACTION_YEAR AS INTEGER) AS transaction_year, CAST(TRANSACTION_MONTH AS INTEGER) AS transaction_month,
+       COUNT(*) AS transaction_count, {q.money_sum('AMOUNT')} AS total_amount
+FROM warehouse_transactions GROUP BY 1, 2"""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import is_blank, is_valid_type, not_blank, parse_date, parse_number
+from tidemark.functions import sqltext as q
 from tidemark.operators import accounts
 from tidemark.operators.keys import ROWS, drop_keys, heavy_keys, hot_keys, key_counts, skew_join
 from tidemark.schemas import TRANSACTION_COLUMNS
@@ -167,3 +168,28 @@ def normalize_transactions(clean: DataFrame) -> DataFrame:
         F.year("transaction_date").alias("transaction_year"),
         F.month("transaction_date").alias("transaction_month"),
     )
+
+
+# Reference statements (DuckDB) over the raw extracts, used by tests.
+
+QUARANTINE_TRANSACTIONS_SQL = f"""
+SELECT * FROM (
+    SELECT transaction_id, account_id, transaction_date, transaction_type, amount,
+           {q.quarantine_reason_sql()["transactions"]} AS quarantine_reason
+    FROM transactions_raw
+) WHERE quarantine_reason IS NOT NULL"""
+
+CLEAN_TRANSACTIONS_SQL = f"WITH {q.clean_ctes()} SELECT * FROM clean_transactions"
+
+TRANSACTION_REJECTION_AUDIT_SQL = f"""
+WITH {q.clean_ctes()}
+SELECT transaction_id, account_id, transaction_date, transaction_type, amount,
+       COALESCE({q.quarantine_reason_sql()["transactions"]},
+                CASE WHEN {q.blank('transaction_id')} THEN 'MISSING_TRANSACTION_ID'
+                     WHEN transaction_id IN (SELECT transaction_id FROM repeated_ids) THEN 'DUPLICATE_TRANSACTION_ID'
+                     WHEN transaction_type IS NULL THEN 'MISSING_TRANSACTION_TYPE'
+                     WHEN {q.num('amount')} IS NULL THEN 'MALFORMED_AMOUNT'
+                     WHEN {q.dt('transaction_date')} IS NULL THEN 'MALFORMED_DATE'
+                     ELSE 'REJECTED_ACCOUNT' END) AS rejection_reason
+FROM transactions_raw
+WHERE transaction_id IS NULL OR transaction_id NOT IN (SELECT transaction_id FROM clean_transactions)"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import is_valid_type
+from tidemark.functions import sqltext as q
 from tidemark.operators.profile import as_rows
 
 
@@ -106,3 +107,46 @@ def warehouse_validation_report(loaded: DataFrame) -> DataFrame:
     )
     names = ["total_rows"] + [f"null_{c}" for c in LOADED_NULL_COLUMNS] + ["duplicated_transaction_ids"]
     return as_rows(summary.select(*names), names, "metric", "value")
+
+
+# Reference statements (DuckDB), used by tests.
+
+
+def _checks_sql(entity: str, table: str, key: str, checks: dict[str, str], dup_name: str, null_name: str) -> str:
+    counts = ", ".join(f"{q.count_if(cond)} AS {name}" for name, cond in checks.items())
+    head = f"SELECT {q.count_if(f'{key} IS NULL')} AS {null_name}"
+    one = f"{head}{', ' + counts if counts else ''} FROM {table}"
+    dup = f"SELECT COUNT(*) AS {dup_name} FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING COUNT(*) > 1)"
+    names = [null_name, dup_name, *checks]
+    rows = [
+        f"SELECT '{entity}' AS entity, '{n}' AS \"check\", CAST({n} AS BIGINT) AS failing_count FROM one, dup"
+        for n in names
+    ]
+    return f"(WITH one AS ({one}), dup AS ({dup}) " + " UNION ALL ".join(rows) + ")"
+
+
+CLEAN_LAYER_VALIDATION_SQL = f"""
+WITH {q.clean_ctes()}
+SELECT * FROM (
+{_checks_sql("customers", "clean_customers", "customer_id", {}, "duplicated_customer_ids", "null_customer_id")}
+UNION ALL
+{_checks_sql("accounts", "clean_accounts", "account_id", {"null_customer_id": "customer_id IS NULL", "null_balance": "balance IS NULL"}, "duplicated_account_ids", "null_account_id")}
+UNION ALL
+{_checks_sql("transactions", "clean_transactions", "transaction_id", {
+    "null_account_id": "account_id IS NULL",
+    "empty_account_id": "account_id IS NOT NULL AND trim(account_id) = ''",
+    "invalid_transaction_type": f"transaction_type IS NULL OR transaction_type NOT IN {q.TYPES}",
+    "non_positive_amount": "amount <= 0",
+}, "duplicated_transaction_ids", "null_transaction_id")}
+)"""
+
+WAREHOUSE_VALIDATION_REPORT_SQL = "WITH one AS (SELECT COUNT(*) AS total_rows, " + ", ".join(
+    f"{q.count_if(f'{c.upper()} IS NULL')} AS null_{c}" for c in LOADED_NULL_COLUMNS
+) + """ FROM warehouse_transactions),
+dup AS (SELECT COUNT(*) AS duplicated_transaction_ids FROM (
+    SELECT TRANSACTION_ID FROM warehouse_transactions WHERE TRANSACTION_ID IS NOT NULL
+    GROUP BY TRANSACTION_ID HAVING COUNT(*) > 1))
+""" + " UNION ALL ".join(
+    f"SELECT '{n}' AS metric, CAST({n} AS BIGINT) AS value FROM one, dup"
+    for n in ["total_rows", *[f"null_{c}" for c in LOADED_NULL_COLUMNS], "duplicated_transaction_ids"]
+)

@@ -194,3 +194,34 @@ def defect_injection_run(
         os.path.join(root, "manifest.json")
     )
     return manifest_df
+
+
+# Reference statement (DuckDB): the manifest follows from the row counts alone.
+
+
+def _quota_sql(quota: Quota, n: str) -> str:
+    return f"CAST(least(greatest({quota.lo}, floor({n} * {quota.rate})), {quota.hi}, {n}) AS BIGINT)"
+
+
+_DUP = _quota_sql(inject.DUPLICATE_QUOTA, "t.n")
+_TXN_AFTER = f"(t.n + {_DUP})"
+
+DEFECT_INJECTION_RUN_SQL = f"""
+WITH c AS (SELECT COUNT(*) AS n FROM customers_raw),
+     a AS (SELECT COUNT(*) AS n FROM accounts_raw),
+     t AS (SELECT COUNT(*) AS n FROM transactions_raw)
+SELECT 'customers' AS entity, 'missing_city' AS issue, {_quota_sql(inject.BLANK_QUOTA, 'c.n')} AS row_count, 42 AS seed FROM c
+UNION ALL SELECT 'customers', 'missing_segment', {_quota_sql(inject.BLANK_QUOTA, 'c.n')}, 42 FROM c
+UNION ALL SELECT 'customers', 'duplicate_customer', {_quota_sql(inject.CONFLICT_QUOTA, 'c.n')}, 42 FROM c
+UNION ALL SELECT 'customers', 'output_rows', c.n + {_quota_sql(inject.CONFLICT_QUOTA, 'c.n')}, 42 FROM c
+UNION ALL SELECT 'accounts', 'missing_customer_id', {_quota_sql(inject.BLANK_QUOTA, 'a.n')}, 42 FROM a
+UNION ALL SELECT 'accounts', 'invalid_balance', {_quota_sql(inject.BAD_BALANCE_QUOTA, 'a.n')}, 42 FROM a
+UNION ALL SELECT 'accounts', 'orphan_customer_reference', {_quota_sql(inject.CUSTOMER_ORPHAN_QUOTA, 'a.n')}, 42 FROM a
+UNION ALL SELECT 'accounts', 'output_rows', a.n, 42 FROM a
+UNION ALL SELECT 'transactions', 'duplicate_transaction', {_DUP}, 42 FROM t
+UNION ALL SELECT 'transactions', 'invalid_amount', {_quota_sql(inject.BAD_VALUE_QUOTA, _TXN_AFTER)}, 42 FROM t
+UNION ALL SELECT 'transactions', 'missing_account_id', {_quota_sql(inject.BAD_VALUE_QUOTA, _TXN_AFTER)}, 42 FROM t
+UNION ALL SELECT 'transactions', 'invalid_transaction_type', {_quota_sql(inject.BAD_VALUE_QUOTA, _TXN_AFTER)}, 42 FROM t
+UNION ALL SELECT 'transactions', 'future_transaction_date', {_quota_sql(inject.FUTURE_DATE_QUOTA, _TXN_AFTER)}, 42 FROM t
+UNION ALL SELECT 'transactions', 'orphan_account_reference', {_quota_sql(inject.ACCOUNT_ORPHAN_QUOTA, _TXN_AFTER)}, 42 FROM t
+UNION ALL SELECT 'transactions', 'output_rows', {_TXN_AFTER}, 42 FROM t"""

@@ -20,6 +20,7 @@ from tidemark.session import run_folder
 from tidemark.sources.sinks import read_month, replace_table, write_parquet_verified, write_partitioned
 from tidemark.sources.tables import read_raw, read_raw_tables
 from tidemark.functions import money_sum
+from tidemark.functions import sqltext as q
 
 AsOf = dt.date | str | None
 log = logging.getLogger(__name__)
@@ -216,3 +217,83 @@ def migration_end_to_end(
     layers["mart"] = stage(spark, lambda: mart.transaction_mart(layers["integrated"]), os.path.join(root, "mart"), resume)
     counts = profile.row_counts(layers)
     return counts.withColumnRenamed("table_name", "layer")
+
+
+# Reference statements (DuckDB) over the raw extracts, used by tests.
+
+RAW_EXTRACT_LOAD_SQL = """
+SELECT 'customers_raw' AS table_name, COUNT(*) AS row_count FROM customers_raw
+UNION ALL SELECT 'accounts_raw', COUNT(*) FROM accounts_raw
+UNION ALL SELECT 'transactions_raw', COUNT(*) FROM transactions_raw"""
+
+QUARANTINE_RUN_SQL = f"""
+WITH c AS ({customers.QUARANTINE_CUSTOMERS_SQL}),
+     a AS ({accounts.QUARANTINE_ACCOUNTS_SQL}),
+     t AS ({transactions.QUARANTINE_TRANSACTIONS_SQL})
+SELECT 'customers' AS entity, quarantine_reason, COUNT(*) AS row_count FROM c GROUP BY quarantine_reason
+UNION ALL SELECT 'accounts', quarantine_reason, COUNT(*) FROM a GROUP BY quarantine_reason
+UNION ALL SELECT 'transactions', quarantine_reason, COUNT(*) FROM t GROUP BY quarantine_reason"""
+
+CLEAN_RUN_SQL = f"""
+WITH {q.clean_ctes()}
+SELECT 'customers_clean' AS table_name, COUNT(*) AS row_count FROM clean_customers
+UNION ALL SELECT 'accounts_clean', COUNT(*) FROM clean_accounts
+UNION ALL SELECT 'transactions_clean', COUNT(*) FROM clean_transactions
+UNION ALL SELECT 'orphan_transactions', COUNT(*) FROM clean_transactions
+    WHERE account_id NOT IN (SELECT account_id FROM clean_accounts WHERE account_id IS NOT NULL)"""
+
+PARTITIONED_TRANSACTIONS_WRITE_SQL = f"""
+WITH {q.clean_ctes()}
+SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
+       COUNT(*) AS transaction_count
+FROM clean_transactions GROUP BY 1, 2"""
+
+MONTH_PARTITION_SUMMARY_SQL = f"""
+WITH {q.clean_ctes()}
+SELECT COUNT(*) AS transaction_count, {q.money_sum('amount')} AS total_amount
+FROM clean_transactions WHERE year(transaction_date) = 2026 AND month(transaction_date) = 1"""
+
+INTEGRATED_CTE = f"""{q.clean_ctes()},
+nt AS (
+    SELECT trim(transaction_id) AS transaction_id, trim(account_id) AS account_id, transaction_date,
+           trim(transaction_type) AS transaction_type, amount,
+           CAST(year(transaction_date) AS INTEGER) AS transaction_year,
+           CAST(month(transaction_date) AS INTEGER) AS transaction_month
+    FROM clean_transactions
+),
+na AS (
+    SELECT trim(account_id) AS account_id, trim(customer_id) AS customer_id, trim(account_type) AS account_type,
+           balance, trim(status) AS status
+    FROM clean_accounts
+),
+nc AS (
+    SELECT trim(customer_id) AS customer_id, trim(customer_name) AS customer_name, trim(city) AS city,
+           trim(segment) AS segment
+    FROM clean_customers
+),
+integrated AS (
+    SELECT nt.transaction_id, nt.account_id, nt.transaction_date, nt.transaction_type, nt.amount,
+           nt.transaction_year, nt.transaction_month, na.customer_id, na.account_type, na.balance, na.status,
+           nc.customer_name, nc.city, nc.segment
+    FROM nt LEFT JOIN na ON nt.account_id = na.account_id LEFT JOIN nc ON na.customer_id = nc.customer_id
+)"""
+
+INTEGRATED_PARQUET_WRITE_SQL = f"WITH {INTEGRATED_CTE} SELECT * FROM integrated"
+
+MIGRATION_END_TO_END_SQL = f"""
+WITH {INTEGRATED_CTE},
+qc AS ({customers.QUARANTINE_CUSTOMERS_SQL}),
+qa AS ({accounts.QUARANTINE_ACCOUNTS_SQL}),
+qt AS ({transactions.QUARANTINE_TRANSACTIONS_SQL})
+SELECT 'customers_raw' AS layer, COUNT(*) AS row_count FROM customers_raw
+UNION ALL SELECT 'accounts_raw', COUNT(*) FROM accounts_raw
+UNION ALL SELECT 'transactions_raw', COUNT(*) FROM transactions_raw
+UNION ALL SELECT 'customers_quarantine', COUNT(*) FROM qc
+UNION ALL SELECT 'accounts_quarantine', COUNT(*) FROM qa
+UNION ALL SELECT 'transactions_quarantine', COUNT(*) FROM qt
+UNION ALL SELECT 'customers_clean', COUNT(*) FROM clean_customers
+UNION ALL SELECT 'accounts_clean', COUNT(*) FROM clean_accounts
+UNION ALL SELECT 'transactions_clean', COUNT(*) FROM clean_transactions
+UNION ALL SELECT 'transactions_partitioned', COUNT(*) FROM clean_transactions
+UNION ALL SELECT 'integrated', COUNT(*) FROM integrated
+UNION ALL SELECT 'mart', COUNT(*) FROM integrated"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import month_start, parse_date
+from tidemark.functions import sqltext as q
 from tidemark.operators import accounts, customers, profile, transactions, validate
 from tidemark.sources.tables import read_raw, read_raw_tables, typed_landing
 
@@ -131,11 +132,19 @@ def clean_layer_validation(spark: SparkSession, folder: str, as_of: AsOf = None)
 
 def quarantine_reasons_by_month(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Quarantined transactions per month of their (valid) date and reason; NULL month if undated."""
-    q = transactions.quarantine_transactions(
+    quarantined = transactions.quarantine_transactions(
         read_raw(spark, folder, "transactions_raw"), read_raw(spark, folder, "accounts_raw"), as_of
     )
     return (
-        q.groupBy(month_start(parse_date("transaction_date")).alias("month"), "quarantine_reason")
+        quarantined.groupBy(month_start(parse_date("transaction_date")).alias("month"), "quarantine_reason")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .orderBy(F.asc_nulls_first("month"), "quarantine_reason")
     )
+
+
+# Reference statement (DuckDB) over the raw extracts, used by tests.
+
+QUARANTINE_REASONS_BY_MONTH_SQL = f"""
+WITH quarantined AS ({transactions.QUARANTINE_TRANSACTIONS_SQL})
+SELECT CAST(date_trunc('month', {q.dt('transaction_date')}) AS DATE) AS month, quarantine_reason, COUNT(*) AS row_count
+FROM quarantined GROUP BY 1, 2"""

@@ -7,7 +7,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions import sqltext as q
 from tidemark.operators import integrate, mart, reconcile, reports, transactions, validate
+from tidemark.plans.migration import INTEGRATED_CTE
+from tidemark.schemas import INTEGRATED
 from tidemark.session import run_folder
 from tidemark.sources import staging
 from tidemark.sources.sinks import replace_table
@@ -182,3 +185,56 @@ def reconcile_stage_totals(spark: SparkSession, folder: str, as_of: AsOf = None)
 def reconcile_stage_rows(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     compare = ["account_id", "transaction_date", "transaction_type", "amount"]
     return reconcile.reconcile_rows(_clean_txn(spark, folder, as_of), _loaded(spark, folder), "transaction_id", compare)
+
+
+# Reference statements (DuckDB), used by tests.
+
+_WAREHOUSE_LOWER = ", ".join(f"{f.name.upper()} AS {f.name}" for f in INTEGRATED.fields)
+
+WAREHOUSE_COPY_INTO_SQL = f"SELECT {_WAREHOUSE_LOWER} FROM warehouse_transactions"
+
+RECONCILE_STAGE_TOTALS_SQL = f"""
+WITH {q.clean_ctes()},
+s AS (SELECT CAST(COUNT(*) AS DOUBLE) AS row_count, CAST(COUNT(DISTINCT transaction_id) AS DOUBLE) AS ids,
+             {q.money_sum('amount')} AS total FROM clean_transactions),
+t AS (SELECT CAST(COUNT(*) AS DOUBLE) AS row_count, CAST(COUNT(DISTINCT TRANSACTION_ID) AS DOUBLE) AS ids,
+             {q.money_sum('AMOUNT')} AS total FROM warehouse_transactions),
+m AS (
+    SELECT 'row_count' AS metric, s.row_count AS source_value, t.row_count AS target_value FROM s, t
+    UNION ALL SELECT 'distinct_transaction_ids', s.ids, t.ids FROM s, t
+    UNION ALL SELECT 'total_amount', s.total, t.total FROM s, t
+)
+SELECT metric, source_value, target_value,
+       CASE WHEN source_value IS NULL AND target_value IS NULL THEN TRUE
+            ELSE COALESCE(round(source_value * 100) = round(target_value * 100), FALSE) END AS matches
+FROM m"""
+
+RECONCILE_STAGE_ROWS_SQL = f"""
+WITH {q.clean_ctes()},
+s AS (SELECT transaction_id, COUNT(*) AS n, any_value(account_id) AS a, any_value(transaction_date) AS d,
+             any_value(transaction_type) AS ty, any_value(amount) AS am
+      FROM clean_transactions GROUP BY transaction_id),
+t AS (SELECT TRANSACTION_ID AS transaction_id, COUNT(*) AS n, any_value(ACCOUNT_ID) AS a,
+             any_value(TRANSACTION_DATE) AS d, any_value(TRANSACTION_TYPE) AS ty, any_value(AMOUNT) AS am
+      FROM warehouse_transactions GROUP BY TRANSACTION_ID),
+j AS (
+    SELECT COALESCE(s.transaction_id, t.transaction_id) AS transaction_id,
+           COALESCE(s.n, 0) AS source_rows, COALESCE(t.n, 0) AS target_rows,
+           (s.a IS NOT DISTINCT FROM t.a AND s.d IS NOT DISTINCT FROM t.d
+            AND s.ty IS NOT DISTINCT FROM t.ty AND s.am IS NOT DISTINCT FROM t.am) AS same
+    FROM s FULL OUTER JOIN t ON s.transaction_id = t.transaction_id
+)
+SELECT transaction_id,
+       CASE WHEN source_rows = 0 THEN 'extra' WHEN target_rows = 0 THEN 'missing'
+            WHEN target_rows > 1 THEN 'duplicated' ELSE 'changed' END AS status,
+       source_rows, target_rows
+FROM j WHERE source_rows = 0 OR target_rows = 0 OR target_rows > 1 OR NOT same"""
+
+WAREHOUSE_MERGE_LOAD_SQL = f"""
+WITH {INTEGRATED_CTE},
+single AS (SELECT * FROM integrated WHERE transaction_id IN (
+    SELECT transaction_id FROM integrated GROUP BY transaction_id HAVING COUNT(*) = 1)),
+target AS (SELECT DISTINCT {_WAREHOUSE_LOWER} FROM warehouse_transactions)
+SELECT * FROM single
+UNION ALL
+SELECT * FROM target WHERE transaction_id NOT IN (SELECT transaction_id FROM single)"""

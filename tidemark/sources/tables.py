@@ -78,3 +78,12 @@ def typed_landing(raw_txn: DataFrame) -> DataFrame:
         "transaction_type",
         parse_decimal("amount", 15, 2).alias("amount"),
     )
+
+
+# Reference statement (DuckDB) over the raw extract, used by tests.
+
+TYPED_LANDING_SQL = r"""
+SELECT transaction_id, account_id, transaction_date, transaction_type,
+       CASE WHEN regexp_full_match(trim(amount), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(trim(amount) AS DECIMAL(15,2)) END AS amount
+FROM transactions_raw"""
