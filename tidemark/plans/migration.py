@@ -163,16 +163,24 @@ def integrated_parquet_write(
     spark: SparkSession, folder: str, as_of: AsOf = None, location: str | None = None
 ) -> DataFrame:
     """Normalise and join the clean tables, write the 14-column dataset, and read it back."""
-    location = location or os.path.join(run_folder(spark, "integrated_parquet_write"), "integrated")
-    c, a, t = read_raw_tables(spark, folder)
-    df = integrate.integrate(
-        transactions.clean_transactions(t, a, c, as_of), accounts.clean_accounts(a, c), customers.clean_customers(c)
-    )
-    stored, rows, schema = write_parquet_verified(df, location)
+    root = run_folder(spark, "integrated_parquet_write")
+    location = location or os.path.join(root, "integrated")
+    stored, rows, schema = write_parquet_verified(integrated_from_raw(spark, folder, root, as_of), location)
     log.info("integrated dataset at %s: %d rows, schema %s", location, rows, schema.simpleString())
     return stored
 
 
+def integrated_from_raw(spark: SparkSession, folder: str, root: str, as_of: AsOf = None) -> DataFrame:
+    """The integrated rows, built from clean layers stored under ``root`` first.
+
+    Storing the clean tables (parents first) cuts the lineage: the join and its
+    hot-key counts then scan stored files instead of re-running the cleaning rules.
+    """
+    c, a, t = read_raw_tables(spark, folder)
+    layers = build_clean_layers(spark, c, a, t, root, as_of)
+    return integrate.integrate(layers["transactions_clean"], layers["accounts_clean"], layers["customers_clean"])
+
+
 def repeated_parent_keys(clean_accounts: DataFrame, clean_customers: DataFrame) -> DataFrame:
     """Normalised parent keys found on more than one row: (entity, key, rows)."""
     accts = integrate.duplicated_keys(accounts.normalize_accounts(clean_accounts), "account_id")

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions import sqltext as q
-from tidemark.operators import integrate, mart, reconcile, reports, transactions, validate
-from tidemark.plans.migration import INTEGRATED_CTE
+from tidemark.operators import mart, reconcile, reports, transactions, validate
+from tidemark.plans.migration import INTEGRATED_CTE, integrated_from_raw
 from tidemark.schemas import INTEGRATED
 from tidemark.session import run_folder
 from tidemark.sources import staging
@@ -146,15 +146,6 @@ def warehouse_copy_into(spark: SparkSession, folder: str, target: str | None = N
     return staging.copy_into(spark, staged, target)
 
 
-def _integrated(spark: SparkSession, folder: str, as_of: AsOf) -> DataFrame:
-    from tidemark.operators import accounts, customers
-
-    c, a, t = read_raw_tables(spark, folder)
-    return integrate.integrate(
-        transactions.clean_transactions(t, a, c, as_of), accounts.clean_accounts(a, c), customers.clean_customers(c)
-    )
-
-
 def warehouse_merge_load(
     spark: SparkSession, folder: str, as_of: AsOf = None, location: str | None = None
 ) -> DataFrame:
@@ -164,7 +155,7 @@ def warehouse_merge_load(
     merge is applied twice to show it is idempotent, and the second result is returned.
     """
     root = location or run_folder(spark, "warehouse_merge_load")
-    source = replace_table(_integrated(spark, folder, as_of), os.path.join(root, "integrated"))
+    source = replace_table(integrated_from_raw(spark, folder, root, as_of), os.path.join(root, "integrated"))
     target = replace_table(_loaded(spark, folder), os.path.join(root, "warehouse_v0"))
     first = replace_table(reconcile.merge_by_key(target, source, "transaction_id"), os.path.join(root, "warehouse_v1"))
     return replace_table(reconcile.merge_by_key(first, source, "transaction_id"), os.path.join(root, "warehouse_v2"))
