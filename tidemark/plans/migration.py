@@ -305,3 +305,36 @@ UNION ALL SELECT 'transactions_clean', COUNT(*) FROM clean_transactions
 UNION ALL SELECT 'transactions_partitioned', COUNT(*) FROM clean_transactions
 UNION ALL SELECT 'integrated', COUNT(*) FROM integrated
 UNION ALL SELECT 'mart', COUNT(*) FROM integrated"""
+
+
+def transaction_accounts(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Clean transactions joined to their clean account (left outer, 11 columns), from stored clean layers."""
+    root = run_folder(spark, "transaction_accounts")
+    c, a, t = read_raw_tables(spark, folder)
+    layers = build_clean_layers(spark, c, a, t, root, as_of)
+    return integrate.transaction_accounts(
+        transactions.normalize_transactions(layers["transactions_clean"]),
+        accounts.normalize_accounts(layers["accounts_clean"]),
+    )
+
+
+def clean_orphan_count(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Post-clean integrity check: clean transactions without a clean account (0 by construction)."""
+    root = run_folder(spark, "clean_orphan_count")
+    c, a, t = read_raw_tables(spark, folder)
+    layers = build_clean_layers(spark, c, a, t, root, as_of)
+    return orphan_count(layers["transactions_clean"], layers["accounts_clean"]).select(
+        F.col("row_count").alias("orphan_transactions")
+    )
+
+
+TRANSACTION_ACCOUNTS_SQL = f"""
+WITH {INTEGRATED_CTE}
+SELECT nt.transaction_id, nt.account_id, nt.transaction_date, nt.transaction_type, nt.amount,
+       nt.transaction_year, nt.transaction_month, na.customer_id, na.account_type, na.balance, na.status
+FROM nt LEFT JOIN na ON nt.account_id = na.account_id"""
+
+CLEAN_ORPHAN_COUNT_SQL = f"""
+WITH {q.clean_ctes()}
+SELECT COUNT(*) AS orphan_transactions FROM clean_transactions
+WHERE account_id NOT IN (SELECT account_id FROM clean_accounts WHERE account_id IS NOT NULL)"""

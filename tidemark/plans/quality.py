@@ -148,3 +148,67 @@ QUARANTINE_REASONS_BY_MONTH_SQL = f"""
 WITH quarantined AS ({transactions.QUARANTINE_TRANSACTIONS_SQL})
 SELECT CAST(date_trunc('month', {q.dt('transaction_date')}) AS DATE) AS month, quarantine_reason, COUNT(*) AS row_count
 FROM quarantined GROUP BY 1, 2"""
+
+
+# Single checks, each one aggregation over one raw or clean table.
+
+
+def missing_account_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw transactions with a blank account id (one count)."""
+    return profile.missing_account_ids(read_raw(spark, folder, "transactions_raw"))
+
+
+def future_transactions(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Raw transactions dated after ``as_of`` (one count)."""
+    return profile.future_transactions(read_raw(spark, folder, "transactions_raw"), as_of)
+
+
+def validate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and repeated ids of the clean customer table (one row)."""
+    return validate.validate_customers(customers.clean_customers(read_raw(spark, folder, "customers_raw")))
+
+
+def validate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and repeated ids, missing owners and balances of the clean account table (one row)."""
+    c, a, _ = read_raw_tables(spark, folder)
+    return validate.validate_accounts(accounts.clean_accounts(a, c))
+
+
+def validate_transactions(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Id, account, type and amount checks of the clean transaction table (one row)."""
+    c, a, t = read_raw_tables(spark, folder)
+    return validate.validate_transactions(transactions.clean_transactions(t, a, c, as_of))
+
+
+MISSING_ACCOUNT_IDS_SQL = f"SELECT {q.count_if(q.blank('account_id'))} AS missing_account_id FROM transactions_raw"
+
+FUTURE_TRANSACTIONS_SQL = (
+    f"SELECT {q.count_if(q.dt('transaction_date') + ' > ' + q.AS_OF)} AS future_transactions FROM transactions_raw"
+)
+
+VALIDATE_CUSTOMERS_SQL = f"""
+WITH {q.clean_ctes()}
+SELECT {q.count_if('customer_id IS NULL')} AS null_customer_id,
+       (SELECT COUNT(*) FROM (SELECT customer_id FROM clean_customers WHERE customer_id IS NOT NULL
+                              GROUP BY customer_id HAVING COUNT(*) > 1)) AS duplicated_customer_ids
+FROM clean_customers"""
+
+VALIDATE_ACCOUNTS_SQL = f"""
+WITH {q.clean_ctes()}
+SELECT {q.count_if('account_id IS NULL')} AS null_account_id,
+       (SELECT COUNT(*) FROM (SELECT account_id FROM clean_accounts WHERE account_id IS NOT NULL
+                              GROUP BY account_id HAVING COUNT(*) > 1)) AS duplicated_account_ids,
+       {q.count_if('customer_id IS NULL')} AS null_customer_id,
+       {q.count_if('balance IS NULL')} AS null_balance
+FROM clean_accounts"""
+
+VALIDATE_TRANSACTIONS_SQL = f"""
+WITH {q.clean_ctes()}
+SELECT {q.count_if('transaction_id IS NULL')} AS null_transaction_id,
+       (SELECT COUNT(*) FROM (SELECT transaction_id FROM clean_transactions WHERE transaction_id IS NOT NULL
+                              GROUP BY transaction_id HAVING COUNT(*) > 1)) AS duplicated_transaction_ids,
+       {q.count_if('account_id IS NULL')} AS null_account_id,
+       {q.count_if("account_id IS NOT NULL AND trim(account_id) = ''")} AS empty_account_id,
+       {q.count_if(f'transaction_type IS NULL OR transaction_type NOT IN {q.TYPES}')} AS invalid_transaction_type,
+       {q.count_if('amount <= 0')} AS non_positive_amount
+FROM clean_transactions"""

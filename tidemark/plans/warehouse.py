@@ -229,3 +229,13 @@ target AS (SELECT DISTINCT {_WAREHOUSE_LOWER} FROM warehouse_transactions)
 SELECT * FROM single
 UNION ALL
 SELECT * FROM target WHERE transaction_id NOT IN (SELECT transaction_id FROM single)"""
+
+
+def loaded_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs in the key columns of the warehouse copy, one count per column (one row)."""
+    return validate.loaded_null_counts(_loaded(spark, folder))
+
+
+LOADED_NULL_COUNTS_SQL = "SELECT " + ", ".join(
+    f"{q.count_if(f'{c.upper()} IS NULL')} AS null_{c}" for c in validate.LOADED_NULL_COLUMNS
+) + " FROM warehouse_transactions"
