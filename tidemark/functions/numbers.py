@@ -23,8 +23,9 @@ MONEY_SUM_TYPE = DecimalType(38, 2)
 def parse_number(c: Column | str) -> Column:
     """The value of a trimmed, finite decimal numeral as double; NULL otherwise."""
     t = F.trim(_col(c))
-    v = F.when(t.rlike(NUMERAL), t.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    value = t.try_cast("double")
+    # the shape test runs once; a numeral too large for a double becomes infinite and is rejected
+    return F.when(t.rlike(NUMERAL), F.when(F.abs(value) < F.lit(float("inf")), value))
 
 
 def parse_decimal(c: Column | str, precision: int = 15, scale: int = 2) -> Column:

@@ -97,7 +97,7 @@ def clean_accounts_of_owners(raw_accounts: DataFrame, owner_ids: DataFrame) -> D
     """Valid rows whose owner id is in ``owner_ids`` (e.g. a stored clean customer table)."""
     owners = owner_ids.select(OWNER).where(F.col(OWNER).isNotNull()).distinct()
     valid = raw_accounts.select(*ACCOUNT_COLUMNS).where(is_valid_row())
-    kept = skew_join(valid, owners, OWNER, "left_semi", heavy_keys(valid, OWNER))
+    kept = skew_join(valid, owners, OWNER, "left_semi", heavy_keys(raw_accounts.select(OWNER), OWNER))
     return _clean_projection(kept)
 
 

@@ -118,7 +118,9 @@ def clean_transactions_of_accounts(
     repeated = counts.where(F.col(ROWS) > 1)
     valid = raw_txn.select(*TRANSACTION_COLUMNS).where(is_valid_row(as_of))
     unique = drop_keys(valid, repeated, ID, hot_keys(counts, ID))
-    kept = skew_join(unique, clean_ids, ACCOUNT, "left_semi", heavy_keys(valid, ACCOUNT))
+    # Hot accounts are counted on the raw key column alone: raw counts bound the
+    # valid rows' counts from above, and the scan reads one column with no parsing.
+    kept = skew_join(unique, clean_ids, ACCOUNT, "left_semi", heavy_keys(raw_txn.select(ACCOUNT), ACCOUNT))
     return _clean_projection(kept)
 
 
