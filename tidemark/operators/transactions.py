@@ -83,8 +83,19 @@ def quarantine_transactions(
     raw_txn: DataFrame, raw_accounts: DataFrame, as_of: dt.date | str | None = None
 ) -> DataFrame:
     """Rows matching a reason, first reason each, raw text kept."""
-    keys = raw_accounts.select(ACCOUNT).where(F.col(ACCOUNT).isNotNull()).distinct()
-    keys = keys.withColumn("_account_clean", F.lit(False))
+    return quarantine_against_keys(raw_txn, raw_account_ids(raw_accounts), as_of)
+
+
+def raw_account_ids(raw_accounts: DataFrame) -> DataFrame:
+    """Distinct non-NULL account ids of the raw account extract."""
+    return raw_accounts.select(ACCOUNT).where(F.col(ACCOUNT).isNotNull()).distinct()
+
+
+def quarantine_against_keys(
+    raw_txn: DataFrame, account_ids: DataFrame, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Quarantine with the known account ids given as a (possibly stored) key table."""
+    keys = account_ids.select(ACCOUNT).withColumn("_account_clean", F.lit(False))
     flagged = with_account_flags(raw_txn, keys)
     return flagged.select(
         *TRANSACTION_COLUMNS,
