@@ -149,16 +149,16 @@ def warehouse_copy_into(spark: SparkSession, folder: str, target: str | None = N
 def warehouse_merge_load(
     spark: SparkSession, folder: str, as_of: AsOf = None, location: str | None = None
 ) -> DataFrame:
-    """Upsert integrated clean transactions into a stored copy of the warehouse table by id.
+    """Upsert the integrated clean transactions into the warehouse table by transaction id.
 
-    The integrated rows and the warehouse copy are stored first (lineage cut); the
-    merge is applied twice to show it is idempotent, and the second result is returned.
+    The integrated rows are stored first (lineage cut), then merged with the
+    warehouse table in one grouped pass and stored as the table's next version.
+    Merging the same source into that version again gives the same rows.
     """
     root = location or run_folder(spark, "warehouse_merge_load")
     source = replace_table(integrated_from_raw(spark, folder, root, as_of), os.path.join(root, "integrated"))
-    target = replace_table(_loaded(spark, folder), os.path.join(root, "warehouse_v0"))
-    first = replace_table(reconcile.merge_by_key(target, source, "transaction_id"), os.path.join(root, "warehouse_v1"))
-    return replace_table(reconcile.merge_by_key(first, source, "transaction_id"), os.path.join(root, "warehouse_v2"))
+    merged = reconcile.merge_by_key(_loaded(spark, folder), source, "transaction_id")
+    return replace_table(merged, os.path.join(root, "warehouse_merged"))
 
 
 # Reconciliation between the clean layer and the warehouse copy.
