@@ -78,3 +78,16 @@ def test_merge_is_idempotent(spark, small, scratch_dir):
     source = spark.read.parquet(os.path.join(scratch_dir, "integrated"))
     again = reconcile.merge_by_key(merged, source, "transaction_id")
     assert as_bag(again.collect()) == as_bag(merged.collect())
+
+
+def test_reconciliation_by_month_adds_up(spark, small):
+    from tidemark.operators import reconcile
+
+    c, a, t = read_raw_tables(spark, small)
+    source = transactions.clean_transactions(t, a, c).withColumn("ym", F.date_format("transaction_date", "yyyy-MM"))
+    target = mart.lower_columns(read_warehouse(spark, small)).withColumn("ym", F.date_format("transaction_date", "yyyy-MM"))
+    per_month = reconcile.reconcile_totals(source, target, by=("ym",))
+    overall = {r.metric: r for r in reconcile.reconcile_totals(source, target).collect()}
+    rows = per_month.where("metric = 'row_count'").agg(F.sum("source_value"), F.sum("target_value")).first()
+    assert rows[0] == overall["row_count"].source_value and rows[1] == overall["row_count"].target_value
+    assert per_month.where(F.col("matches").isNull()).count() == 0

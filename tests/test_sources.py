@@ -85,3 +85,13 @@ def test_raw_scan_prunes_columns(spark, small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<account_id:string,amount:string>" in plan
     assert "PushedFilters: [IsNotNull(account_id), EqualTo(account_id,A1)]" in plan
+
+
+def test_typed_csv_reader(spark, scratch_dir):
+    from tidemark.sources.tables import read_typed_transactions_csv
+
+    path = os.path.join(scratch_dir, "typed.csv")
+    with open(path, "w", encoding="utf-8") as handle:  # a made-up header-less extract
+        handle.write("T1,A1,2024-01-05,Deposit,12.345\nT2,A1,2024-01-05,Deposit,n/a\nT3,A1,2024-01-05,Deposit,1e3\n")
+    rows = {r.transaction_id: r.amount for r in read_typed_transactions_csv(spark, path).collect()}
+    assert str(rows["T1"]) == "12.35" and rows["T2"] is None and str(rows["T3"]) == "1000.00"

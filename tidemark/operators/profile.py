@@ -196,16 +196,21 @@ def _fails(column: str, expected: DataType) -> F.Column:
     return F.lit(False)
 
 
-def type_conversion_check(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per raw column: expected type, stored type and values that will not convert."""
+def type_conversion_check(tables: dict[str, DataFrame], expected: dict[str, DataType] | None = None) -> DataFrame:
+    """Per raw column: expected type, stored type and values that will not convert.
+
+    ``expected`` maps column names to the type the next layer needs (default: the
+    clean layer's money and date columns); other columns are expected as text.
+    """
+    expected = EXPECTED_TYPES if expected is None else expected
     frames = []
     for name, df in tables.items():
-        counts = df.agg(*[_count_if(_fails(f.name, EXPECTED_TYPES.get(f.name, StringType()))).alias(f.name) for f in df.schema.fields])
+        counts = df.agg(*[_count_if(_fails(f.name, expected.get(f.name, StringType()))).alias(f.name) for f in df.schema.fields])
         cells = F.array(
             *[
                 F.struct(
                     F.lit(f.name).alias("column_name"),
-                    F.lit(EXPECTED_TYPES.get(f.name, StringType()).simpleString()).alias("expected_type"),
+                    F.lit(expected.get(f.name, StringType()).simpleString()).alias("expected_type"),
                     F.lit(f.dataType.simpleString()).alias("actual_type"),
                     F.col(f.name).cast("long").alias("failed_conversions"),
                 )
@@ -228,6 +233,20 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def quarantine_summary(quarantines: dict[str, DataFrame]) -> DataFrame:
+    """(entity, quarantine_reason, row_count) over quarantine tables, largest first per entity."""
+    parts = [
+        df.groupBy("quarantine_reason")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(entity).alias("entity"), "quarantine_reason", "row_count")
+        for entity, df in quarantines.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.orderBy("entity", F.desc("row_count"), "quarantine_reason")
+
+
 def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
     """Up to n unchanged rows of a layer; ordered first if ``order_by`` is given."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

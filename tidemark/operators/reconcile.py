@@ -15,30 +15,48 @@ from pyspark.sql import functions as F
 from tidemark.functions import money_sum
 
 
-def stage_metrics(df: DataFrame, key: str = "transaction_id", amount: str = "amount") -> DataFrame:
-    """(metric, value) rows: row count, distinct non-NULL ids, exact total amount."""
-    one = df.agg(
+def stage_metrics(df: DataFrame, key: str = "transaction_id", amount: str = "amount", by: tuple[str, ...] = ()) -> DataFrame:
+    """(*by, metric, value) rows: row count, distinct non-NULL ids, exact total amount."""
+    grouped = df.groupBy(*by) if by else df
+    one = grouped.agg(
         F.count(F.lit(1)).cast("double").alias("row_count"),
         F.count_distinct(key).cast("double").alias("distinct_transaction_ids"),
         money_sum(amount).alias("total_amount"),
     )
-    cells = F.array(
-        *[F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in one.columns]
-    )
-    return one.select(F.inline(cells))
+    names = ["row_count", "distinct_transaction_ids", "total_amount"]
+    cells = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in names])
+    return one.select(*by, F.inline(cells))
+
 
+def reconcile_totals(
+    source: DataFrame,
+    target: DataFrame,
+    key: str = "transaction_id",
+    amount: str = "amount",
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Per metric (and per ``by`` group): source value, target value, agreement to the cent.
 
-def reconcile_totals(source: DataFrame, target: DataFrame, key: str = "transaction_id", amount: str = "amount") -> DataFrame:
-    """Per metric: source value, target value, and whether they agree to the cent."""
-    s = stage_metrics(source, key, amount).withColumnRenamed("value", "source_value")
-    t = stage_metrics(target, key, amount).withColumnRenamed("value", "target_value")
-    both = s.join(t, "metric", "full_outer")
+    Both sides are aggregated first, so the comparison joins a handful of rows per
+    group; groups present on one side only show a NULL on the other.
+    """
+    s = stage_metrics(source, key, amount, by).withColumnRenamed("value", "source_value")
+    t = stage_metrics(target, key, amount, by).select(
+        *[F.col(c).alias(f"_t_{c}") for c in by], F.col("metric").alias("_t_metric"), F.col("value").alias("target_value")
+    )
+    cond = s["metric"] == t["_t_metric"]
+    for c in by:
+        cond = cond & s[c].eqNullSafe(t[f"_t_{c}"])
+    both = s.join(t, cond, "full_outer")
     same = F.when(
         F.col("source_value").isNull() & F.col("target_value").isNull(), F.lit(True)
     ).otherwise(
         F.coalesce(F.round(F.col("source_value") * 100) == F.round(F.col("target_value") * 100), F.lit(False))
     )
-    return both.select("metric", "source_value", "target_value", same.alias("matches"))
+    keys = [F.coalesce(F.col(c), F.col(f"_t_{c}")).alias(c) for c in by]
+    return both.select(
+        *keys, F.coalesce(F.col("metric"), F.col("_t_metric")).alias("metric"), "source_value", "target_value", same.alias("matches")
+    )
 
 
 def reconcile_rows(source: DataFrame, target: DataFrame, key: str, compare: list[str]) -> DataFrame:

@@ -59,19 +59,6 @@ def quarantine_layers(c: DataFrame, a: DataFrame, t: DataFrame, as_of: AsOf) ->
     }
 
 
-def _reason_summary(stored: dict[str, DataFrame]) -> DataFrame:
-    parts = [
-        df.groupBy("quarantine_reason").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(entity).alias("entity"), "quarantine_reason", "row_count"
-        )
-        for entity, df in stored.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("entity", F.desc("row_count"), "quarantine_reason")
-
-
 def quarantine_run(spark: SparkSession, folder: str, as_of: AsOf = None, location: str | None = None) -> DataFrame:
     """Write the three quarantine tables (full refresh) and count rows per reason."""
     root = location or run_folder(spark, "quarantine_run")
@@ -80,7 +67,7 @@ def quarantine_run(spark: SparkSession, folder: str, as_of: AsOf = None, locatio
         entity: replace_table(df, os.path.join(root, f"{entity}_quarantine"))
         for entity, df in quarantine_layers(c, a, t, as_of).items()
     }
-    return _reason_summary(stored)
+    return profile.quarantine_summary(stored)
 
 
 def build_clean_layers(

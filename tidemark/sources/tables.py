@@ -60,6 +60,17 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
 
 
+def read_typed_transactions_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """A transaction extract in CSV text read into the typed landing layer.
+
+    Every field is read as text first (so nothing is lost to the reader), then the
+    amount becomes DECIMAL(15,2) by ``typed_landing``; unreadable amounts are NULL.
+    """
+    schema = RAW_SCHEMAS["transactions_raw"]
+    text = spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE").csv(path)
+    return typed_landing(text)
+
+
 def read_layer(spark: SparkSession, location: str) -> DataFrame:
     """A stored Parquet layer, with the schema kept in its files."""
     return spark.read.parquet(location)
