@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import is_blank, not_blank
 from tidemark.functions import sqltext as q
-from tidemark.operators.keys import ROWS, drop_keys, hot_keys, key_counts, skew_join
+from tidemark.operators.keys import ROWS, drop_keys, flag_keys, hot_keys, key_counts
 from tidemark.schemas import CUSTOMER_COLUMNS
 
 ID = "customer_id"
@@ -74,12 +74,12 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 
 def classify_customers(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``_id_rows`` (rows sharing the id) and ``_is_clean``."""
+    """Raw rows with ``_repeated`` (the id is on more than one raw row) and ``_is_clean``."""
     counts = key_counts(raw.select(ID), ID).where(F.col(ID).isNotNull())
-    joined = skew_join(raw.select(*CUSTOMER_COLUMNS), counts, ID, "left", hot_keys(counts, ID))
-    return joined.withColumnRenamed(ROWS, "_id_rows").withColumn(
-        "_is_clean", is_complete() & (F.col("_id_rows") == 1)
-    )
+    repeated = counts.where(F.col(ROWS) > 1).select(ID, F.lit(True).alias("_repeated"))
+    joined = flag_keys(raw.select(*CUSTOMER_COLUMNS), repeated, ID, hot_keys(counts, ID))
+    flagged = joined.withColumn("_repeated", F.coalesce(F.col("_repeated"), F.lit(False)))
+    return flagged.withColumn("_is_clean", is_complete() & ~F.col("_repeated"))
 
 
 def customer_rejection_audit(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,11 @@ row of such a key to one task. Here a key is *hot* when it carries at least
 * drop a hot key's rows map-side before a shuffle (``drop_keys``) when those rows
   would be thrown away anyway.
 
+Key sets that are usually tiny (ids found on more than one row) are checked
+before they are broadcast: ``checked_small`` stores the set in the shared
+checkpoint folder and counts it, and only a set within ``tidemark.broadcast.maxRows``
+rows is broadcast; a larger one takes the salted shuffle path instead.
+
 Adaptive execution's skew-join splitting stays on as a second line of defence.
 """
 
@@ -18,10 +23,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 ROWS_PER_TASK_CONF = "tidemark.skew.rowsPerTask"
 MAX_BUCKETS_CONF = "tidemark.skew.maxBuckets"
+BROADCAST_ROWS_CONF = "tidemark.broadcast.maxRows"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 DEFAULT_MAX_BUCKETS = 512
+DEFAULT_BROADCAST_ROWS = 2_000_000
 
 ROWS = "_rows"
 BUCKETS = "_buckets"
@@ -101,11 +110,40 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: DataFr
     return lf.join(rf, [key, _SALT], how).drop(_SALT)
 
 
+def checked_small(keys: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+    """Store a key table in the shared checkpoint folder and say whether it may be broadcast.
+
+    The table is checkpointed (written once, lineage cut) and its rows counted; it
+    is small when it has at most ``max_rows`` rows (``tidemark.broadcast.maxRows``).
+    The stored copy serves the join either way, so nothing is computed twice.
+    """
+    limit = max_rows or int(keys.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    checkpoint_root(keys.sparkSession)
+    stored = keys.checkpoint()
+    return stored, stored.count() <= limit
+
+
 def drop_keys(df: DataFrame, keys: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     """Rows of ``df`` whose key is not in ``keys`` (a left anti join).
 
-    ``hot`` must be a subset of ``keys``: its rows are removed map-side by a
-    broadcast anti join first, so the shuffle anti join that follows sees no hot key.
+    A small key set (checked, see ``checked_small``) is broadcast, so ``df`` is not
+    shuffled at all. Otherwise ``hot`` (which must be a subset of ``keys``) is
+    removed map-side by a broadcast anti join first, so the shuffle anti join that
+    follows sees no hot key.
     """
+    stored, small = checked_small(keys.select(key))
+    if small:
+        return df.join(F.broadcast(stored), key, "left_anti")
     cold = df.join(F.broadcast(hot.select(key)), key, "left_anti")
-    return cold.join(keys.select(key), key, "left_anti")
+    return cold.join(stored, key, "left_anti")
+
+
+def flag_keys(df: DataFrame, keys: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Left join ``df`` to a key table (one row per key, with payload columns).
+
+    A small key table (checked) is broadcast; a large one is joined with hot keys salted.
+    """
+    stored, small = checked_small(keys)
+    if small:
+        return df.join(F.broadcast(stored), key, "left")
+    return skew_join(df, stored, key, "left", hot)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import is_blank, is_valid_type, not_blank, parse_date, parse_number
 from tidemark.functions import sqltext as q
 from tidemark.operators import accounts
-from tidemark.operators.keys import ROWS, drop_keys, heavy_keys, hot_keys, key_counts, skew_join
+from tidemark.operators.keys import ROWS, drop_keys, flag_keys, heavy_keys, hot_keys, key_counts, skew_join
 from tidemark.schemas import TRANSACTION_COLUMNS
 
 ID = "transaction_id"
@@ -141,12 +141,14 @@ def classify_transactions(
     raw_customers: DataFrame,
     as_of: dt.date | str | None = None,
 ) -> DataFrame:
-    """Raw rows with account flags, ``_id_rows``, ``_is_clean`` and ``_quarantine_reason``."""
+    """Raw rows with account flags, ``_repeated`` (id on several raw rows), ``_is_clean`` and ``_quarantine_reason``."""
     flagged = with_account_flags(raw_txn, accounts.account_keys(raw_accounts, raw_customers))
     counts = key_counts(raw_txn.select(ID), ID).where(F.col(ID).isNotNull())
-    joined = skew_join(flagged, counts, ID, "left", hot_keys(counts, ID)).withColumnRenamed(ROWS, "_id_rows")
+    repeated = counts.where(F.col(ROWS) > 1).select(ID, F.lit(True).alias("_repeated"))
+    joined = flag_keys(flagged, repeated, ID, hot_keys(counts, ID))
+    joined = joined.withColumn("_repeated", F.coalesce(F.col("_repeated"), F.lit(False)))
     return joined.withColumn(
-        "_is_clean", is_valid_row(as_of) & (F.col("_id_rows") == 1) & F.col("_account_clean")
+        "_is_clean", is_valid_row(as_of) & ~F.col("_repeated") & F.col("_account_clean")
     ).withColumn("_quarantine_reason", quarantine_reason(F.col("_account_known"), as_of))
 
 
@@ -161,7 +163,7 @@ def transaction_rejection_audit(
     reason = F.coalesce(
         F.col("_quarantine_reason"),
         F.when(is_blank("transaction_id"), "MISSING_TRANSACTION_ID"),
-        F.when(F.col("_id_rows") > 1, "DUPLICATE_TRANSACTION_ID"),
+        F.when(F.col("_repeated"), "DUPLICATE_TRANSACTION_ID"),
         F.when(F.col("transaction_type").isNull(), "MISSING_TRANSACTION_TYPE"),
         F.when(parse_number("amount").isNull(), "MALFORMED_AMOUNT"),
         F.when(parse_date("transaction_date").isNull(), "MALFORMED_DATE"),
