@@ -38,7 +38,16 @@ def test_reports_aggregate_map_side(spark, small):
     assert text.count("HashAggregate") >= 2  # partial + final
 
 
-def test_integration_salts_its_joins(spark, small):
-    df = migration.integrated_from_raw(spark, small, spark.conf.get("spark.checkpoint.dir") + "/plan-check")
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in text and "xxhash64" in text
+def test_integration_broadcasts_small_parents_and_salts_large_ones(spark, small):
+    from tidemark.operators.keys import BROADCAST_ROWS_CONF
+
+    root = spark.conf.get("spark.checkpoint.dir") + "/plan-check"
+    small_plan = plan_text(migration.integrated_from_raw(spark, small, root))
+    assert "BroadcastHashJoin" in small_plan and "_salt" not in small_plan
+    spark.conf.set(BROADCAST_ROWS_CONF, "1")
+    try:
+        df = migration.integrated_from_raw(spark, small, root + "-large")
+        large_plan = df._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+    assert "_salt" in large_plan and "xxhash64" in large_plan

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import is_blank, not_blank, parse_number
 from tidemark.functions import sqltext as q
 from tidemark.operators import customers
-from tidemark.operators.keys import heavy_keys, skew_join
+from tidemark.operators.keys import flag_keys, heavy_keys, keep_keys
 from tidemark.schemas import ACCOUNT_COLUMNS
 
 ID = "account_id"
@@ -53,7 +53,7 @@ def with_owner_flags(raw_accounts: DataFrame, raw_customers: DataFrame) -> DataF
         OWNER, F.lit(True).alias("_owner_known"), F.col("_clean_customer").alias("_owner_clean")
     )
     accounts = raw_accounts.select(*ACCOUNT_COLUMNS)
-    joined = skew_join(accounts, keys, OWNER, "left", heavy_keys(accounts, OWNER))
+    joined = flag_keys(accounts, keys, OWNER, heavy_keys(accounts, OWNER))
     return joined.select(
         *ACCOUNT_COLUMNS,
         F.coalesce(F.col("_owner_known"), F.lit(False)).alias("_owner_known"),
@@ -97,7 +97,7 @@ def clean_accounts_of_owners(raw_accounts: DataFrame, owner_ids: DataFrame) -> D
     """Valid rows whose owner id is in ``owner_ids`` (e.g. a stored clean customer table)."""
     owners = owner_ids.select(OWNER).where(F.col(OWNER).isNotNull()).distinct()
     valid = raw_accounts.select(*ACCOUNT_COLUMNS).where(is_valid_row())
-    kept = skew_join(valid, owners, OWNER, "left_semi", heavy_keys(raw_accounts.select(OWNER), OWNER))
+    kept = keep_keys(valid, owners, OWNER, heavy_keys(raw_accounts.select(OWNER), OWNER))
     return _clean_projection(kept)
 
 

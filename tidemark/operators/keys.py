@@ -10,9 +10,8 @@ row of such a key to one task. Here a key is *hot* when it carries at least
 * drop a hot key's rows map-side before a shuffle (``drop_keys``) when those rows
   would be thrown away anyway.
 
-Key sets that are usually tiny (ids found on more than one row) are checked
-before they are broadcast: ``checked_small`` stores the set in the shared
-checkpoint folder and counts it, and only a set within ``tidemark.broadcast.maxRows``
+Key tables are checked before they are broadcast: ``checked_small`` materialises
+the table once and counts it, and only a table within ``tidemark.broadcast.maxRows``
 rows is broadcast; a larger one takes the salted shuffle path instead.
 
 Adaptive execution's skew-join splitting stays on as a second line of defence.
@@ -20,11 +19,10 @@ Adaptive execution's skew-join splitting stays on as a second line of defence.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
-
 ROWS_PER_TASK_CONF = "tidemark.skew.rowsPerTask"
 MAX_BUCKETS_CONF = "tidemark.skew.maxBuckets"
 BROADCAST_ROWS_CONF = "tidemark.broadcast.maxRows"
@@ -111,15 +109,15 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: DataFr
 
 
 def checked_small(keys: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
-    """Store a key table in the shared checkpoint folder and say whether it may be broadcast.
+    """Materialise a key table once and say whether it may be broadcast.
 
-    The table is checkpointed (written once, lineage cut) and its rows counted; it
-    is small when it has at most ``max_rows`` rows (``tidemark.broadcast.maxRows``).
-    The stored copy serves the join either way, so nothing is computed twice.
+    The table is persisted (memory, spilling to disk) and its rows counted; it is
+    small when it has at most ``max_rows`` rows (``tidemark.broadcast.maxRows``).
+    The persisted copy then serves the join either way, so the table is computed
+    once; a lost executor's blocks are rebuilt from the lineage.
     """
     limit = max_rows or int(keys.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    checkpoint_root(keys.sparkSession)
-    stored = keys.checkpoint()
+    stored = keys.persist(StorageLevel.MEMORY_AND_DISK)
     return stored, stored.count() <= limit
 
 
@@ -138,12 +136,25 @@ def drop_keys(df: DataFrame, keys: DataFrame, key: str, hot: DataFrame) -> DataF
     return cold.join(stored, key, "left_anti")
 
 
-def flag_keys(df: DataFrame, keys: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Left join ``df`` to a key table (one row per key, with payload columns).
+def sized_join(df: DataFrame, other: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
+    """Join ``df`` (the large side) to ``other`` on ``key``.
 
-    A small key table (checked) is broadcast; a large one is joined with hot keys salted.
+    ``other`` is stored and counted first (``checked_small``): when small it is
+    broadcast and ``df`` is not shuffled; otherwise the join shuffles both sides
+    with ``df``'s hot keys salted (``skew_join``). ``how`` is left, inner,
+    left_semi or left_anti.
     """
-    stored, small = checked_small(keys)
+    stored, small = checked_small(other)
     if small:
-        return df.join(F.broadcast(stored), key, "left")
-    return skew_join(df, stored, key, "left", hot)
+        return df.join(F.broadcast(stored), key, how)
+    return skew_join(df, stored, key, how, hot)
+
+
+def flag_keys(df: DataFrame, keys: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Left join ``df`` to a key table (one row per key, with payload columns)."""
+    return sized_join(df, keys, key, "left", hot)
+
+
+def keep_keys(df: DataFrame, keys: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys`` (a left semi join)."""
+    return sized_join(df, keys.select(key), key, "left_semi", hot)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import is_blank, is_valid_type, not_blank, parse_date, parse_number
 from tidemark.functions import sqltext as q
 from tidemark.operators import accounts
-from tidemark.operators.keys import ROWS, drop_keys, flag_keys, heavy_keys, hot_keys, key_counts, skew_join
+from tidemark.operators.keys import ROWS, drop_keys, flag_keys, heavy_keys, hot_keys, keep_keys, key_counts
 from tidemark.schemas import TRANSACTION_COLUMNS
 
 ID = "transaction_id"
@@ -71,7 +71,7 @@ def with_account_flags(raw_txn: DataFrame, account_keys: DataFrame) -> DataFrame
     """Raw transactions plus ``_account_known`` and ``_account_clean``; one row out per row in."""
     keys = account_keys.select(ACCOUNT, F.lit(True).alias("_account_known"), "_account_clean")
     txn = raw_txn.select(*TRANSACTION_COLUMNS)
-    joined = skew_join(txn, keys, ACCOUNT, "left", heavy_keys(txn, ACCOUNT))
+    joined = flag_keys(txn, keys, ACCOUNT, heavy_keys(txn, ACCOUNT))
     return joined.select(
         *TRANSACTION_COLUMNS,
         F.coalesce(F.col("_account_known"), F.lit(False)).alias("_account_known"),
@@ -131,7 +131,7 @@ def clean_transactions_of_accounts(
     unique = drop_keys(valid, repeated, ID, hot_keys(counts, ID))
     # Hot accounts are counted on the raw key column alone: raw counts bound the
     # valid rows' counts from above, and the scan reads one column with no parsing.
-    kept = skew_join(unique, clean_ids, ACCOUNT, "left_semi", heavy_keys(raw_txn.select(ACCOUNT), ACCOUNT))
+    kept = keep_keys(unique, clean_ids, ACCOUNT, heavy_keys(raw_txn.select(ACCOUNT), ACCOUNT))
     return _clean_projection(kept)
 
 
