@@ -18,6 +18,18 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# Partition sizing on a cluster: shuffles start wide and adaptive execution
+# coalesces them to about 256 MB each; scans split files into pieces of that size.
+# With about 100 bytes per transaction row that is 2-3 million rows per task, in
+# line with the hot-key threshold (``tidemark.skew.rowsPerTask``).
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4096",
 }
 
 
@@ -35,13 +47,17 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in DEFAULT_CONF.items():
-        builder = builder.config(key, value)
+    chosen = dict(conf or {})
     if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in (conf or {}).items():
+        chosen["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for key, value in {**DEFAULT_CONF, **chosen}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not _is_local(spark):
+        for key, value in CLUSTER_CONF.items():
+            if key not in chosen:
+                spark.conf.set(key, value)
+    return spark
 
 
 def _is_local(spark: SparkSession) -> bool:
