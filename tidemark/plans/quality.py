@@ -212,3 +212,27 @@ SELECT {q.count_if('transaction_id IS NULL')} AS null_transaction_id,
        {q.count_if(f'transaction_type IS NULL OR transaction_type NOT IN {q.TYPES}')} AS invalid_transaction_type,
        {q.count_if('amount <= 0')} AS non_positive_amount
 FROM clean_transactions"""
+
+
+def customer_segment_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids sent more than once whose copies disagree on segment or city.
+
+    Per id: the number of raw rows and of distinct segment and city texts (NULL
+    not counted). Grouped once by id; map-side combining keeps a much-repeated id
+    to one row per task.
+    """
+    raw = read_raw(spark, folder, "customers_raw").where(F.col("customer_id").isNotNull())
+    per_id = raw.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("segment").alias("segment_values"),
+        F.count_distinct("city").alias("city_values"),
+    )
+    return per_id.where((F.col("row_count") > 1) & ((F.col("segment_values") > 1) | (F.col("city_values") > 1)))
+
+
+CUSTOMER_SEGMENT_CHANGES_SQL = """
+SELECT * FROM (
+    SELECT customer_id, COUNT(*) AS row_count, COUNT(DISTINCT segment) AS segment_values,
+           COUNT(DISTINCT city) AS city_values
+    FROM customers_raw WHERE customer_id IS NOT NULL GROUP BY customer_id
+) WHERE row_count > 1 AND (segment_values > 1 OR city_values > 1)"""

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions import sqltext as q
 from tidemark.operators import mart, reconcile, reports, transactions, validate
@@ -239,3 +240,41 @@ def loaded_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 LOADED_NULL_COUNTS_SQL = "SELECT " + ", ".join(
     f"{q.count_if(f'{c.upper()} IS NULL')} AS null_{c}" for c in validate.LOADED_NULL_COLUMNS
 ) + " FROM warehouse_transactions"
+
+
+def account_balance_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose balance in the warehouse copy differs from the clean account layer.
+
+    One row per (account_id, warehouse balance) that disagrees with the account's
+    clean balance, with the number of warehouse rows carrying it. Only account ids
+    with exactly one clean row are judged. The warehouse side is grouped by
+    (account, balance) before the join, so a settlement account costs one row.
+    """
+    from tidemark.operators import accounts as account_rules
+    from tidemark.sources.tables import read_raw
+
+    clean = account_rules.clean_accounts(read_raw(spark, folder, "accounts_raw"), read_raw(spark, folder, "customers_raw"))
+    single = clean.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("balance").alias("clean_balance")
+    ).where(F.col("_n") == 1).drop("_n")
+    loaded = (
+        _loaded(spark, folder)
+        .where(F.col("account_id").isNotNull())
+        .groupBy("account_id", F.col("balance").alias("warehouse_balance"))
+        .agg(F.count(F.lit(1)).alias("warehouse_rows"))
+    )
+    joined = loaded.join(single, "account_id")
+    return joined.where(~F.col("warehouse_balance").eqNullSafe(F.col("clean_balance"))).select(
+        "account_id", "clean_balance", "warehouse_balance", "warehouse_rows"
+    )
+
+
+ACCOUNT_BALANCE_DRIFT_SQL = f"""
+WITH {q.clean_ctes()},
+single AS (SELECT account_id, any_value(balance) AS clean_balance FROM clean_accounts
+           GROUP BY account_id HAVING COUNT(*) = 1),
+loaded AS (SELECT ACCOUNT_ID AS account_id, BALANCE AS warehouse_balance, COUNT(*) AS warehouse_rows
+           FROM warehouse_transactions WHERE ACCOUNT_ID IS NOT NULL GROUP BY 1, 2)
+SELECT loaded.account_id, clean_balance, warehouse_balance, warehouse_rows
+FROM loaded JOIN single ON loaded.account_id = single.account_id
+WHERE warehouse_balance IS DISTINCT FROM clean_balance"""
