@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import sqltext as q
-from tidemark.operators import mart, reconcile, reports, transactions, validate
+from tidemark.operators import accounts, mart, reconcile, reports, transactions, validate
 from tidemark.plans.migration import INTEGRATED_CTE, integrated_from_raw
 from tidemark.schemas import INTEGRATED
 from tidemark.session import run_folder
 from tidemark.sources import staging
 from tidemark.sources.sinks import replace_table
-from tidemark.sources.tables import WAREHOUSE_TABLE, read_raw_tables, read_warehouse, table_path
+from tidemark.sources.tables import WAREHOUSE_TABLE, read_raw, read_raw_tables, read_warehouse, table_path
 
 AsOf = dt.date | str | None
 
@@ -250,10 +250,7 @@ def account_balance_drift(spark: SparkSession, folder: str) -> DataFrame:
     with exactly one clean row are judged. The warehouse side is grouped by
     (account, balance) before the join, so a settlement account costs one row.
     """
-    from tidemark.operators import accounts as account_rules
-    from tidemark.sources.tables import read_raw
-
-    clean = account_rules.clean_accounts(read_raw(spark, folder, "accounts_raw"), read_raw(spark, folder, "customers_raw"))
+    clean = accounts.clean_accounts(read_raw(spark, folder, "accounts_raw"), read_raw(spark, folder, "customers_raw"))
     single = clean.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("_n"), F.first("balance").alias("clean_balance")
     ).where(F.col("_n") == 1).drop("_n")
