@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +46,24 @@ def stage(spark: SparkSession, df_factory, location: str, resume: bool = True, p
     return spark.read.parquet(location)
 
 
+def in_parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent storing steps as concurrent Spark jobs; results by name.
+
+    Only job submission runs in driver threads; every step's data stays on the
+    executors. Independent layers then share the cluster instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def raw_extract_load(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store the three raw extracts unchanged (all-text schema, full refresh); rows per table."""
     root = location or run_folder(spark, "raw_extract_load")
-    stored = {name: replace_table(read_raw(spark, folder, name), os.path.join(root, name)) for name in RAW_TABLES}
-    return profile.row_counts(stored)
+    stored = in_parallel(
+        {name: (lambda n=name: replace_table(read_raw(spark, folder, n), os.path.join(root, n))) for name in RAW_TABLES}
+    )
+    return profile.row_counts({name: stored[name] for name in RAW_TABLES})
 
 
 def quarantine_layers(c: DataFrame, a: DataFrame, t: DataFrame, as_of: AsOf) -> dict[str, DataFrame]:
@@ -63,11 +78,14 @@ def quarantine_run(spark: SparkSession, folder: str, as_of: AsOf = None, locatio
     """Write the three quarantine tables (full refresh) and count rows per reason."""
     root = location or run_folder(spark, "quarantine_run")
     c, a, t = read_raw_tables(spark, folder)
-    stored = {
-        entity: replace_table(df, os.path.join(root, f"{entity}_quarantine"))
-        for entity, df in quarantine_layers(c, a, t, as_of).items()
-    }
-    return profile.quarantine_summary(stored)
+    layers = quarantine_layers(c, a, t, as_of)
+    stored = in_parallel(
+        {
+            entity: (lambda e=entity, df=df: replace_table(df, os.path.join(root, f"{e}_quarantine")))
+            for entity, df in layers.items()
+        }
+    )
+    return profile.quarantine_summary({entity: stored[entity] for entity in layers})
 
 
 def build_clean_layers(
@@ -189,28 +207,55 @@ def migration_end_to_end(
     """
     as_of = as_of or transactions.DEFAULT_AS_OF
     root = location or run_folder(spark, "migration_end_to_end")
-    layers: dict[str, DataFrame] = {}
-    for name in RAW_TABLES:
-        layers[name] = stage(spark, lambda n=name: read_raw(spark, folder, n), os.path.join(root, name), resume)
+    def at(name: str) -> str:
+        return os.path.join(root, name)
+
+    layers: dict[str, DataFrame] = in_parallel(
+        {n: (lambda n=n: stage(spark, lambda: read_raw(spark, folder, n), at(n), resume)) for n in RAW_TABLES}
+    )
     c, a, t = (layers[n] for n in RAW_TABLES)
-    for entity, factory in (
-        ("customers", lambda: customers.quarantine_customers(c)),
-        ("accounts", lambda: accounts.quarantine_accounts(a, c)),
-        ("transactions", lambda: transactions.quarantine_transactions(t, a, as_of)),
-    ):
-        layers[f"{entity}_quarantine"] = stage(spark, factory, os.path.join(root, f"{entity}_quarantine"), resume)
-    layers.update(build_clean_layers(spark, c, a, t, root, as_of, resume))
-    cc, ca, ct = layers["customers_clean"], layers["accounts_clean"], layers["transactions_clean"]
-    layers["transactions_partitioned"] = stage(
-        spark, lambda: ct, os.path.join(root, "transactions_partitioned"), resume, partition_by="year_month"
+    # quarantine tables and the parents-first clean chain only depend on the raw layers
+    second = in_parallel(
+        {
+            "customers_quarantine": lambda: stage(spark, lambda: customers.quarantine_customers(c), at("customers_quarantine"), resume),
+            "accounts_quarantine": lambda: stage(spark, lambda: accounts.quarantine_accounts(a, c), at("accounts_quarantine"), resume),
+            "transactions_quarantine": lambda: stage(
+                spark, lambda: transactions.quarantine_transactions(t, a, as_of), at("transactions_quarantine"), resume
+            ),
+            "clean": lambda: build_clean_layers(spark, c, a, t, root, as_of, resume),
+        }
     )
-    repeats = stage(spark, lambda: repeated_parent_keys(ca, cc), os.path.join(root, "repeated_parent_keys"), resume)
+    clean = second.pop("clean")
+    layers.update(second)
+    layers.update(clean)
+    cc, ca, ct = layers["customers_clean"], layers["accounts_clean"], layers["transactions_clean"]
+    repeats = stage(spark, lambda: repeated_parent_keys(ca, cc), at("repeated_parent_keys"), resume)
     repeated = repeats.count()
     if repeated:
         log.warning("%d normalised parent keys repeat; integrated rows multiply for them", repeated)
-    layers["integrated"] = stage(spark, lambda: integrate.integrate(ct, ca, cc), os.path.join(root, "integrated"), resume)
-    layers["mart"] = stage(spark, lambda: mart.transaction_mart(layers["integrated"]), os.path.join(root, "mart"), resume)
-    counts = profile.row_counts(layers)
+    third = in_parallel(
+        {
+            "transactions_partitioned": lambda: stage(
+                spark, lambda: ct, at("transactions_partitioned"), resume, partition_by="year_month"
+            ),
+            "integrated": lambda: stage(spark, lambda: integrate.integrate(ct, ca, cc), at("integrated"), resume),
+        }
+    )
+    layers.update(third)
+    layers["mart"] = stage(spark, lambda: mart.transaction_mart(layers["integrated"]), at("mart"), resume)
+    order = [
+        *RAW_TABLES,
+        "customers_quarantine",
+        "accounts_quarantine",
+        "transactions_quarantine",
+        "customers_clean",
+        "accounts_clean",
+        "transactions_clean",
+        "transactions_partitioned",
+        "integrated",
+        "mart",
+    ]
+    counts = profile.row_counts({name: layers[name] for name in order})
     return counts.withColumnRenamed("table_name", "layer")
 
 
