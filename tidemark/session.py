@@ -60,8 +60,18 @@ def build_session(
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) client."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    context = _context(spark)
+    master = context.master if context is not None else spark.conf.get("spark.master", "")
+    return master.startswith("local")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -71,12 +81,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     local session with neither set gets a fresh private folder; a cluster must name
     a shared folder, since executors cannot see each other's disks.
     """
+    context = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if context is not None and context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
@@ -84,7 +95,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="tidemark-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if context is not None:
+        context.setCheckpointDir(root)
     return root
 
 
