@@ -182,10 +182,29 @@ def integrated_from_raw(spark: SparkSession, folder: str, root: str, as_of: AsOf
     hot-key counts then scan stored files instead of re-running the cleaning rules.
     """
     c, a, t = read_raw_tables(spark, folder)
-    layers = build_clean_layers(spark, c, a, t, root, as_of)
+    layers = store_clean_layers(spark, c, a, t, root, as_of)
     return integrate.integrate(layers["transactions_clean"], layers["accounts_clean"], layers["customers_clean"])
 
 
+def store_clean_layers(
+    spark: SparkSession, c: DataFrame, a: DataFrame, t: DataFrame, root: str, as_of: AsOf
+) -> dict[str, DataFrame]:
+    """Store the three clean tables as concurrent jobs, each judging its parents from the raw extracts.
+
+    Gives the same rows as the parents-first chain (a clean owner is exactly a
+    customer id the customer rule keeps), without waiting on the parent's write.
+    """
+    return in_parallel(
+        {
+            "customers_clean": lambda: replace_table(customers.clean_customers(c), os.path.join(root, "customers_clean")),
+            "accounts_clean": lambda: replace_table(accounts.clean_accounts(a, c), os.path.join(root, "accounts_clean")),
+            "transactions_clean": lambda: replace_table(
+                transactions.clean_transactions(t, a, c, as_of), os.path.join(root, "transactions_clean")
+            ),
+        }
+    )
+
+
 def repeated_parent_keys(clean_accounts: DataFrame, clean_customers: DataFrame) -> DataFrame:
     """Normalised parent keys found on more than one row: (entity, key, rows)."""
     accts = integrate.duplicated_keys(accounts.normalize_accounts(clean_accounts), "account_id")
@@ -343,7 +362,7 @@ def transaction_accounts(spark: SparkSession, folder: str, as_of: AsOf = None) -
     """Clean transactions joined to their clean account (left outer, 11 columns), from stored clean layers."""
     root = run_folder(spark, "transaction_accounts")
     c, a, t = read_raw_tables(spark, folder)
-    layers = build_clean_layers(spark, c, a, t, root, as_of)
+    layers = store_clean_layers(spark, c, a, t, root, as_of)
     return integrate.transaction_accounts(
         transactions.normalize_transactions(layers["transactions_clean"]),
         accounts.normalize_accounts(layers["accounts_clean"]),
