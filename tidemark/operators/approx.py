@@ -15,10 +15,10 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
@@ -113,13 +113,13 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, max_error: float
 
     Every key with at least ``share * n`` rows is returned, no key with fewer than
     ``share * n / 2``, and estimates are within ``max_error * n``. NULL is a key too.
-    The per-task summaries are bounded (``capacity`` rows each) and checkpointed so
+    The per-task summaries are bounded (``capacity`` rows each) and persisted, so
     the total n and the candidates come from one pass over the data.
     """
-    checkpoint_root(df.sparkSession)
     capacity = max(math.ceil(1 / max_error), math.ceil(2 / share))
     schema = "key string, is_null boolean, is_total boolean, count long"
-    sketch = df.select(key).mapInPandas(_misra_gries(key, capacity), schema).checkpoint()
+    summaries = df.select(key).mapInPandas(_misra_gries(key, capacity), schema)
+    sketch = summaries.persist(StorageLevel.MEMORY_AND_DISK)
     n = sketch.where("is_total").agg(F.sum("count")).first()[0] or 0
     slack = n / (capacity + 1)
     merged = (
