@@ -153,13 +153,14 @@ def by_name(staged: DataFrame, schema: StructType, *extra) -> DataFrame:
     return staged.select(*cols, *extra)
 
 
-def _with_lineage(schema: StructType) -> StructType:
+def with_lineage(schema: StructType) -> StructType:
+    """``schema`` plus the lineage column naming each row's staged file."""
     return StructType(schema.fields + [StructField(SOURCE_FILE, StringType(), True)])
 
 
 def read_loaded(spark: SparkSession, target: str, schema: StructType = INTEGRATED) -> DataFrame:
     """The loaded table without its lineage column."""
-    return spark.read.schema(_with_lineage(schema)).parquet(target).select(*schema.names)
+    return spark.read.schema(with_lineage(schema)).parquet(target).select(*schema.names)
 
 
 def copy_into(spark: SparkSession, staged: str, target: str, schema: StructType = INTEGRATED) -> DataFrame:
@@ -168,7 +169,7 @@ def copy_into(spark: SparkSession, staged: str, target: str, schema: StructType
     The target is created empty with the fixed schema when missing. Files are told
     apart by path; their rows keep duplicates exactly as staged.
     """
-    full_schema = _with_lineage(schema)
+    full_schema = with_lineage(schema)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
