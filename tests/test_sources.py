@@ -95,3 +95,18 @@ def test_typed_csv_reader(spark, scratch_dir):
         handle.write("T1,A1,2024-01-05,Deposit,12.345\nT2,A1,2024-01-05,Deposit,n/a\nT3,A1,2024-01-05,Deposit,1e3\n")
     rows = {r.transaction_id: r.amount for r in read_typed_transactions_csv(spark, path).collect()}
     assert str(rows["T1"]) == "12.35" and rows["T2"] is None and str(rows["T3"]) == "1000.00"
+
+
+def test_copy_into_recovers_a_load_that_was_not_logged(spark, small, scratch_dir):
+    stage = os.path.join(scratch_dir, "stage")
+    os.makedirs(stage)
+    shutil.copy(table_path(small, "warehouse_transactions"), os.path.join(stage, "one.parquet"))
+    target = os.path.join(scratch_dir, "target")
+    first = staging.copy_into(spark, stage, target).count()
+    log = os.path.join(target, staging.LOAD_LOG)
+    entries = spark.read.option("recursiveFileLookup", "true").parquet(log)
+    assert entries.where("kind = 'staged'").count() == 1
+    # the same committed rows without any log entry, as after a stop between the two writes
+    unlogged = os.path.join(scratch_dir, "unlogged")
+    shutil.copytree(target, unlogged, ignore=shutil.ignore_patterns(staging.LOAD_LOG))
+    assert staging.copy_into(spark, stage, unlogged).count() == first

@@ -8,6 +8,8 @@ also after a crash (a row is only visible once its write job committed).
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -163,25 +165,72 @@ def read_loaded(spark: SparkSession, target: str, schema: StructType = INTEGRATE
     return spark.read.schema(with_lineage(schema)).parquet(target).select(*schema.names)
 
 
+LOAD_LOG = "_loaded"
+
+
+def _part_files(spark: SparkSession, target: str) -> set[str]:
+    """The table's Parquet part files (hidden folders such as the load log skipped)."""
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(target)
+        .select("path")
+    )
+    return {r[0] for r in listing.collect()}
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def _log_load(spark: SparkSession, target: str, staged: list[str], parts: set[str]) -> None:
+    """Record one committed load: the staged files it took and the part files it wrote."""
+    rows = [("staged", p) for p in staged] + [("part", p) for p in sorted(parts)]
+    entry = os.path.join(target, LOAD_LOG, uuid.uuid4().hex)
+    spark.createDataFrame(rows, "kind string, path string").coalesce(1).write.parquet(entry)
+
+
+def loaded_files(spark: SparkSession, target: str, schema: StructType = INTEGRATED) -> set[str]:
+    """Staged files already in ``target``.
+
+    Read from the load log; only part files no log entry covers (a load that
+    committed its rows but stopped before logging) have their lineage column read.
+    """
+    logged_staged: set[str] = set()
+    logged_parts: set[str] = set()
+    if _exists(spark, os.path.join(target, LOAD_LOG)):
+        log = (
+            spark.read.schema("kind string, path string")
+            .option("recursiveFileLookup", "true")
+            .parquet(os.path.join(target, LOAD_LOG))
+        )
+        for kind, path in log.collect():
+            (logged_staged if kind == "staged" else logged_parts).add(path)
+    unlogged = sorted(_part_files(spark, target) - logged_parts)
+    if unlogged:
+        lineage = spark.read.schema(with_lineage(schema)).parquet(*unlogged).select(SOURCE_FILE).distinct()
+        logged_staged |= {r[0] for r in lineage.collect() if r[0] is not None}
+    return logged_staged
+
+
 def copy_into(spark: SparkSession, staged: str, target: str, schema: StructType = INTEGRATED) -> DataFrame:
     """Append staged Parquet files not yet loaded into ``target``; returns the loaded table.
 
     The target is created empty with the fixed schema when missing. Files are told
-    apart by path; their rows keep duplicates exactly as staged.
+    apart by path; their rows keep duplicates exactly as staged. Each load is
+    recorded in a small log next to the data (hidden from readers of the table),
+    so deciding what is already loaded does not scan the table.
     """
-    full_schema = with_lineage(schema)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        create_empty(spark, full_schema, target)
-    stored = spark.read.schema(full_schema).parquet(target)
-
+    if not _exists(spark, target):
+        create_empty(spark, with_lineage(schema), target)
     staged_df = spark.read.parquet(staged)
     staged_files = {r[0] for r in staged_df.select(F.col("_metadata.file_path")).distinct().collect()}
-    loaded_files = {r[0] for r in stored.select(SOURCE_FILE).distinct().collect()}
-    pending = sorted(staged_files - loaded_files)
+    pending = sorted(staged_files - loaded_files(spark, target, schema))
     if pending:
+        before = _part_files(spark, target)
         fresh = spark.read.parquet(*pending)
-        rows = by_name(fresh, schema, F.col("_metadata.file_path").alias(SOURCE_FILE))
-        append_table(rows, target)
+        append_table(by_name(fresh, schema, F.col("_metadata.file_path").alias(SOURCE_FILE)), target)
+        _log_load(spark, target, pending, _part_files(spark, target) - before)
     return read_loaded(spark, target, schema)
