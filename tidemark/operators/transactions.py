@@ -111,10 +111,12 @@ def clean_transactions(
 ) -> DataFrame:
     """The clean transaction layer; date and amount parsed, ids and type as raw text.
 
-    Repeated ids are counted over all raw rows. Hot repeated ids are dropped
-    map-side, so the shuffle that removes the other repeats is balanced; the clean
-    account check is a salted semi join, so a settlement account does not land in
-    a single task.
+    Repeated ids are counted over all raw rows. The set of repeated ids is
+    normally tiny and, after a size check, broadcast, so removing repeats does not
+    shuffle the transactions; a large set is joined by shuffle with its hot ids
+    dropped map-side first. The clean account check is a semi join that is
+    broadcast when the account key table is small and salted on hot accounts
+    otherwise, so a settlement account never lands in a single task.
     """
     clean_ids = accounts.account_keys(raw_accounts, raw_customers).where(F.col("_account_clean")).select(ACCOUNT)
     return clean_transactions_of_accounts(raw_txn, clean_ids, as_of)
