@@ -91,3 +91,16 @@ def test_reconciliation_by_month_adds_up(spark, small):
     rows = per_month.where("metric = 'row_count'").agg(F.sum("source_value"), F.sum("target_value")).first()
     assert rows[0] == overall["row_count"].source_value and rows[1] == overall["row_count"].target_value
     assert per_month.where(F.col("matches").isNull()).count() == 0
+
+
+def test_reports_do_not_depend_on_partitioning(spark, odd):
+    loaded = read_warehouse(spark, odd)
+    for report in (reports.top_customers, reports.monthly_net_flow, reports.segment_summary, reports.category_analysis):
+        one = report(mart.mart_from_warehouse(loaded)) if report is not reports.segment_summary else report(mart.lower_columns(loaded))
+        many_input = loaded.repartition(7, "ACCOUNT_ID")
+        many = (
+            report(mart.mart_from_warehouse(many_input))
+            if report is not reports.segment_summary
+            else report(mart.lower_columns(many_input))
+        )
+        assert as_bag(one.collect()) == as_bag(many.collect())
