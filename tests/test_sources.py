@@ -110,3 +110,11 @@ def test_copy_into_recovers_a_load_that_was_not_logged(spark, small, scratch_dir
     unlogged = os.path.join(scratch_dir, "unlogged")
     shutil.copytree(target, unlogged, ignore=shutil.ignore_patterns(staging.LOAD_LOG))
     assert staging.copy_into(spark, stage, unlogged).count() == first
+
+
+def test_read_layer_takes_paths_and_catalog_names(spark, small):
+    from tidemark.sources.tables import read_layer
+
+    by_path = read_layer(spark, table_path(small, "accounts_raw"))
+    by_path.createOrReplaceTempView("accounts_layer")
+    assert read_layer(spark, "accounts_layer").count() == by_path.count()

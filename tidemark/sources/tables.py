@@ -72,8 +72,14 @@ def read_typed_transactions_csv(spark: SparkSession, path: str, header: bool = F
 
 
 def read_layer(spark: SparkSession, location: str) -> DataFrame:
-    """A stored Parquet layer, with the schema kept in its files."""
-    return spark.read.parquet(location)
+    """A stored layer: a Parquet location (schema from its files) or a catalog table name.
+
+    Anything with a path separator or a URI scheme is read as files; a bare or
+    dotted name (``lake.transactions_clean``) is looked up in the catalog.
+    """
+    if "/" in location or ":" in location:
+        return spark.read.parquet(location)
+    return spark.table(location)
 
 
 def typed_landing(raw_txn: DataFrame) -> DataFrame:
