@@ -13,6 +13,8 @@ Layout:
     operators/  DataFrame -> DataFrame steps: rules, joins, profiles, reports
     plans/      runnable jobs over a folder of tables, one per reported result
     streaming/  Structured Streaming versions of the intake jobs
+
+``python -m tidemark <job> <folder>`` runs one job from the command line.
 """
 
 __version__ = "0.1.0"
