@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType, StringType
 
 from tidemark.functions import is_blank, is_plain_decimal, is_valid_type, parse_date, parse_number
 from tidemark.functions import sqltext as q
-from tidemark.operators.transactions import _as_of
+from tidemark.operators.transactions import as_of_literal
 
 TRANSACTION_COLUMNS = ("transaction_id", "account_id", "transaction_date", "transaction_type", "amount")
 
@@ -66,7 +66,7 @@ def profile_transactions(raw: DataFrame, as_of: dt.date | str | None = None) ->
             "invalid_transaction_type"
         ),
         _count_if(parse_number("amount") <= 0).alias("invalid_amount_rows"),
-        _count_if(parse_date("transaction_date") > _as_of(as_of)).alias("future_transactions"),
+        _count_if(parse_date("transaction_date") > as_of_literal(as_of)).alias("future_transactions"),
     )
 
 
@@ -139,7 +139,7 @@ def missing_account_ids(raw: DataFrame) -> DataFrame:
 
 
 def future_transactions(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    return raw.agg(_count_if(parse_date("transaction_date") > _as_of(as_of)).alias("future_transactions"))
+    return raw.agg(_count_if(parse_date("transaction_date") > as_of_literal(as_of)).alias("future_transactions"))
 
 
 def invalid_type_rows(raw: DataFrame) -> DataFrame:

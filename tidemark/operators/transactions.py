@@ -26,7 +26,8 @@ ACCOUNT = "account_id"
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
 
 
-def _as_of(as_of: dt.date | str | None) -> Column:
+def as_of_literal(as_of: dt.date | str | None) -> Column:
+    """The as-of date as a literal column (default 2026-06-30; ISO text accepted)."""
     value = as_of or DEFAULT_AS_OF
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
@@ -40,7 +41,7 @@ def quarantine_reason(account_known: Column, as_of: dt.date | str | None = None)
         .when(F.col("transaction_type").isNotNull() & ~is_valid_type("transaction_type"), "INVALID_TRANSACTION_TYPE")
         .when(is_blank("amount"), "MISSING_AMOUNT")
         .when(parse_number("amount") <= 0, "INVALID_AMOUNT")
-        .when(parse_date("transaction_date") > _as_of(as_of), "FUTURE_TRANSACTION_DATE")
+        .when(parse_date("transaction_date") > as_of_literal(as_of), "FUTURE_TRANSACTION_DATE")
         .when(~account_known, "ORPHAN_ACCOUNT_ID")
     )
 
@@ -52,7 +53,7 @@ def is_valid_row(as_of: dt.date | str | None = None) -> Column:
         & not_blank("account_id")
         & is_valid_type("transaction_type")
         & (parse_number("amount") > 0)
-        & (parse_date("transaction_date") <= _as_of(as_of))
+        & (parse_date("transaction_date") <= as_of_literal(as_of))
     )
     return F.coalesce(rule, F.lit(False))
 

@@ -236,3 +236,40 @@ SELECT * FROM (
            COUNT(DISTINCT city) AS city_values
     FROM customers_raw WHERE customer_id IS NOT NULL GROUP BY customer_id
 ) WHERE row_count > 1 AND (segment_values > 1 OR city_values > 1)"""
+
+
+def dormant_accounts(spark: SparkSession, folder: str, months: int = 12, as_of: AsOf = None) -> DataFrame:
+    """Clean accounts marked ``Active`` with no clean transaction in the ``months`` before ``as_of``.
+
+    Transactions are first reduced to one row per account (last date, count), so
+    the join with the accounts is key to key and a settlement account costs one row.
+    Accounts without any clean transaction are dormant too (NULL last date, count 0).
+    """
+    c, a, t = read_raw_tables(spark, folder)
+    as_of_date = transactions.as_of_literal(as_of)
+    activity = (
+        transactions.clean_transactions(t, a, c, as_of)
+        .groupBy("account_id")
+        .agg(F.max("transaction_date").alias("last_transaction_date"), F.count(F.lit(1)).alias("transaction_count"))
+    )
+    active = accounts.clean_accounts(a, c).where(F.col("status") == "Active").select("account_id", "customer_id", "status")
+    joined = active.join(activity, "account_id", "left")
+    cutoff = F.add_months(as_of_date, -months)
+    return joined.where(F.col("last_transaction_date").isNull() | (F.col("last_transaction_date") < cutoff)).select(
+        "account_id",
+        "customer_id",
+        "status",
+        "last_transaction_date",
+        F.coalesce(F.col("transaction_count"), F.lit(0)).cast("long").alias("transaction_count"),
+    )
+
+
+DORMANT_ACCOUNTS_SQL = f"""
+WITH {q.clean_ctes()},
+activity AS (SELECT account_id, MAX(transaction_date) AS last_transaction_date, COUNT(*) AS transaction_count
+             FROM clean_transactions GROUP BY account_id)
+SELECT a.account_id, a.customer_id, a.status, activity.last_transaction_date,
+       CAST(COALESCE(activity.transaction_count, 0) AS BIGINT) AS transaction_count
+FROM clean_accounts a LEFT JOIN activity ON a.account_id = activity.account_id
+WHERE a.status = 'Active'
+  AND (activity.last_transaction_date IS NULL OR activity.last_transaction_date < {q.AS_OF} - INTERVAL 12 MONTH)"""
