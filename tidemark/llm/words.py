@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 # Each byte's value in a hash: A-Z as a-z, 0 for bytes that part words. Bytes beyond ASCII are letters.
@@ -29,6 +31,14 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def rolling(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the runs of ``values`` between given starts and ends."""
+    powers = _powers_of(_BASE, len(values))[: len(values)]
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers)))
+    back = _powers_of(_INVERSE, len(values) + 1)
+    return lambda starts, ends: mixed((sums[ends] - sums[starts]) * back[starts])
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash for each word of ``text`` in order, the same in every process.
 
@@ -38,8 +48,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     inside = np.concatenate(([False], values != 0, [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * _powers_of(_BASE, len(values))[: len(values)])))
-    return mixed((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(values) + 1)[starts])
+    return rolling(values)(starts, ends)
 
 
 def grams(words: np.ndarray, length: int) -> np.ndarray:
