@@ -39,15 +39,13 @@ def test_reports_aggregate_map_side(spark, small):
 
 
 def test_integration_broadcasts_small_parents_and_salts_large_ones(spark, small):
-    from tidemark.operators.keys import BROADCAST_ROWS_CONF
-
     root = spark.conf.get("spark.checkpoint.dir") + "/plan-check"
     small_plan = plan_text(migration.integrated_from_raw(spark, small, root))
     assert "BroadcastHashJoin" in small_plan and "_salt" not in small_plan
-    spark.conf.set(BROADCAST_ROWS_CONF, "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = migration.integrated_from_raw(spark, small, root + "-large")
         large_plan = df._jdf.queryExecution().optimizedPlan().toString()
     finally:
-        spark.conf.unset(BROADCAST_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "_salt" in large_plan and "xxhash64" in large_plan

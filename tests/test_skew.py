@@ -109,17 +109,16 @@ def test_heavy_hitters_meet_their_guarantees(spark, skewed):
 
 def test_repeated_id_sets_take_both_paths(spark, small):
     from tidemark.operators import customers, transactions
-    from tidemark.operators.keys import BROADCAST_ROWS_CONF
     from tidemark.sources.tables import read_raw_tables
 
     c, a, t = read_raw_tables(spark, small)
     broadcast = as_bag(transactions.transaction_rejection_audit(t, a, c).collect())
     clean = as_bag(customers.clean_customers(c).collect())
-    spark.conf.set(BROADCAST_ROWS_CONF, "1")  # every key set counts as large: shuffle path
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # every key set counts as large: shuffle path
     spark.conf.set(ROWS_PER_TASK_CONF, "3")
     try:
         assert as_bag(transactions.transaction_rejection_audit(t, a, c).collect()) == broadcast
         assert as_bag(customers.clean_customers(c).collect()) == clean
     finally:
-        spark.conf.unset(BROADCAST_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset(ROWS_PER_TASK_CONF)

@@ -7,7 +7,7 @@ from tidemark.functions.text import _col
 
 # Exactly yyyy-MM-dd. Spark's cast alone would also take '2024-1-5', '2024' or a
 # trailing time, so the shape is checked first and the cast rejects '2023-02-30'.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_date(c: Column | str) -> Column:

@@ -9,15 +9,14 @@ from tidemark.functions.text import _col
 # A signed decimal numeral with an optional exponent: '12', '-0.50', '1e3', '2.5E4'.
 # Rejects 'n/a', 'NaN', 'Infinity', '$40.00', '1,250.00', '12.5.0' and Spark's
 # own lenient forms such as '5d'.
-NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The stricter well-formed balance: optional '-', digits, optional '.digits'.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-# Money is summed as a decimal with cent precision, so totals do not depend on
-# the order rows are added in (double sums do). 38 digits cannot overflow for any
-# realistic ledger; Spark keeps such sums on a 64-bit fast path while they fit.
-MONEY_SUM_TYPE = DecimalType(38, 2)
+# Money is summed as a decimal with six places, so totals do not depend on the order rows
+# are added in (double sums do). Amounts of 1e20 or more do not fit and are summed as doubles.
+MONEY_SUM_TYPE = DecimalType(26, 6)
 
 
 def parse_number(c: Column | str) -> Column:
@@ -40,11 +39,13 @@ def is_plain_decimal(c: Column | str) -> Column:
 
 
 def money_sum(c: Column | str) -> Column:
-    """Exact sum of non-NULL amounts in cents, as double; NULL when there are none."""
-    return F.sum(_col(c).try_cast(MONEY_SUM_TYPE)).cast("double")
+    """Sum of non-NULL amounts, exact below 1e20, as double; NULL when there are none."""
+    exact = _col(c).try_cast(MONEY_SUM_TYPE)
+    huge = F.sum(F.when(exact.isNull(), _col(c).cast("double")))
+    total = F.sum(exact).cast("double")
+    return F.coalesce(total + huge, total, huge)
 
 
 def money_avg(c: Column | str) -> Column:
     """``money_sum`` divided by the number of non-NULL amounts."""
-    c = _col(c)
-    return (F.sum(c.try_cast(MONEY_SUM_TYPE)) / F.count(c)).cast("double")
+    return F.try_divide(money_sum(c), F.count(_col(c)))

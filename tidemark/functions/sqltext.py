@@ -39,7 +39,7 @@ def money_sum(x: str) -> str:
 
 
 def money_avg(x: str) -> str:
-    return f"CAST(SUM(CAST({x} AS DECIMAL(38,2))) / COUNT({x}) AS DOUBLE)"
+    return f"CAST(SUM(CAST({x} AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(COUNT({x}), 0)"
 
 
 def count_if(cond: str) -> str:

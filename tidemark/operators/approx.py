@@ -2,20 +2,11 @@
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles the
 Greenwald-Khanna sketch behind ``percentile_approx``; both merge small per-task
-sketches, so no value list is shuffled. Heavy keys use a Misra-Gries summary per
-task (at most ``capacity`` counters each); summaries are merged by a grouped sum.
-The merged count of a key underestimates its true count by at most
-``n / (capacity + 1)``, which bounds both which keys are reported and the error of
-their estimates.
+sketches, so no value list is shuffled. Heavy keys are counted exactly.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,63 +64,16 @@ def approx_daily_active_accounts(loaded: DataFrame) -> DataFrame:
     )
 
 
-def _misra_gries(key: str, capacity: int):
-    """A task function: Misra-Gries counters of ``key`` over the task's rows, plus its row count.
-
-    NULL is counted as a value of its own (under a private marker).
-    """
-    null_marker = "\x00<null>"
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pandas
-
-        counts = pandas.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[key].astype(object).where(batch[key].notna(), null_marker)
-            rows += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0)
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        keys = pandas.Series(counts.index, dtype=object)
-        is_null = keys == null_marker
-        out = pandas.DataFrame(
-            {
-                "key": keys.where(~is_null, None),
-                "is_null": is_null.values,
-                "is_total": False,
-                "count": counts.values.astype("int64"),
-            }
-        )
-        total = pandas.DataFrame([{"key": None, "is_null": False, "is_total": True, "count": rows}])
-        yield pandas.concat([out, total], ignore_index=True)
-
-    return summarize
-
+def heavy_hitters(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """Keys held by at least ``share`` of the rows, with their row counts. NULL is a key too.
 
-def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, max_error: float = 0.001) -> DataFrame:
-    """Keys held by about ``share`` of the rows or more, with estimated row counts.
-
-    Every key with at least ``share * n`` rows is returned, no key with fewer than
-    ``share * n / 2``, and estimates are within ``max_error * n``. NULL is a key too.
-    The per-task summaries are bounded (``capacity`` rows each) and persisted, so
-    the total n and the candidates come from one pass over the data.
+    A grouped count combines map-side, so a heavy key costs one row per task; the counts are
+    exact.
     """
-    capacity = max(math.ceil(1 / max_error), math.ceil(2 / share))
-    schema = "key string, is_null boolean, is_total boolean, count long"
-    summaries = df.select(key).mapInPandas(_misra_gries(key, capacity), schema)
-    sketch = summaries.persist(StorageLevel.MEMORY_AND_DISK)
-    n = sketch.where("is_total").agg(F.sum("count")).first()[0] or 0
-    slack = n / (capacity + 1)
-    merged = (
-        sketch.where(~F.col("is_total"))
-        .groupBy("key", "is_null")
-        .agg(F.sum("count").cast("double").alias("estimated_rows"))
-        .where((F.col("estimated_rows") > 0) & (F.col("estimated_rows") >= F.lit(share * n - slack)))
+    counts = df.groupBy(key).agg(F.count("*").alias("rows"))
+    n = df.count()
+    return (
+        counts.where(F.col("rows") >= share * n)
+        .select(key, F.col("rows").cast("double").alias("estimated_rows"), (F.col("rows") / n).alias("estimated_share"))
+        .orderBy(F.desc("estimated_rows"))
     )
-    return merged.select(
-        F.col("key").alias(key),
-        "estimated_rows",
-        (F.col("estimated_rows") / F.lit(float(n) if n else 1.0)).alias("estimated_share"),
-    ).orderBy(F.desc("estimated_rows"))

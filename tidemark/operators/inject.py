@@ -7,8 +7,8 @@ row's identity, so the choice is the same for the same seed and input however th
 data is partitioned, and no random generator has to run in sequence. The k chosen
 keys (k is at most ``hi``) are broadcast back, so injection is one map-side pass.
 
-Row identity is the ``_row_key`` column: the source file name and the row's
-position in it (``with_row_key``), plus a copy number for appended copies.
+Row identity is the ``_row_key`` column: a digest of the row's content before any damage
+(``with_row_key``), plus a suffix for appended copies.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import datetime as dt
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROW_KEY = "_row_key"
@@ -56,9 +56,8 @@ ORPHAN_ACCOUNT = "A99999_ORPHAN"
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
-    """Add ``_row_key`` = source file name and row position; call on a fresh file scan."""
-    key = F.concat_ws("#", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
-    return df.select("*", key.alias(ROW_KEY))
+    """Add ``_row_key``, a digest of the row's content; equal rows share it."""
+    return df.select("*", F.md5(F.to_json(F.struct("*")).cast("binary")).alias(ROW_KEY))
 
 
 def _pick_hash(seed: int, issue: str) -> Column:
@@ -68,7 +67,8 @@ def _pick_hash(seed: int, issue: str) -> Column:
 def mark_rows(df: DataFrame, k: int, seed: int, issue: str, keys: DataFrame | None = None) -> DataFrame:
     """``df`` plus ``_hit`` (true on the k chosen rows) and ``_pick`` (their seeded hash).
 
-    The choice depends only on the row keys, so a chain of injections can pass the
+    The choice depends only on the rows' content, however they are stored: the k smallest
+    hashes win, and of equal rows as many are marked as were chosen. So a chain of injections can pass the
     key set it started from (``keys``) instead of re-reading every earlier step.
     """
     source = keys if keys is not None else df
@@ -76,10 +76,14 @@ def mark_rows(df: DataFrame, k: int, seed: int, issue: str, keys: DataFrame | No
         source.select(ROW_KEY, _pick_hash(seed, issue).alias(_HASH))
         .orderBy(_HASH, ROW_KEY)
         .limit(k)
-        .withColumn(_HIT, F.lit(True))
+        .groupBy(ROW_KEY, _HASH)
+        .agg(F.count("*").alias("_wanted"))
     )
     marked = df.join(F.broadcast(chosen), ROW_KEY, "left")
-    return marked.withColumn(_HIT, F.coalesce(F.col(_HIT), F.lit(False)))
+    # only the few rows with a chosen key are numbered; the others keep their place
+    copy = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(F.xxhash64(*df.columns)))
+    hit = marked.where("_wanted is not null").withColumn(_HIT, copy <= F.col("_wanted"))
+    return marked.where("_wanted is null").withColumn(_HIT, F.lit(False)).unionByName(hit).drop("_wanted")
 
 
 def _replace(

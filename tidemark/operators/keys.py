@@ -10,25 +10,23 @@ row of such a key to one task. Here a key is *hot* when it carries at least
 * drop a hot key's rows map-side before a shuffle (``drop_keys``) when those rows
   would be thrown away anyway.
 
-Key tables are checked before they are broadcast: ``checked_small`` materialises
-the table once and counts it, and only a table within ``tidemark.broadcast.maxRows``
-rows is broadcast; a larger one takes the salted shuffle path instead.
+Key tables are written to a new folder and read back before a join (``stored_keys``), so
+Spark knows their size in bytes. One within ``spark.sql.autoBroadcastJoinThreshold`` is
+broadcast by Spark itself; a larger one takes the salted shuffle path. Nothing stays
+cached, so a later run sees refreshed extracts.
 
 Adaptive execution's skew-join splitting stays on as a second line of defence.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import run_folder
+
 ROWS_PER_TASK_CONF = "tidemark.skew.rowsPerTask"
-MAX_BUCKETS_CONF = "tidemark.skew.maxBuckets"
-BROADCAST_ROWS_CONF = "tidemark.broadcast.maxRows"
 DEFAULT_ROWS_PER_TASK = 1_000_000
-DEFAULT_MAX_BUCKETS = 512
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 ROWS = "_rows"
 BUCKETS = "_buckets"
@@ -36,12 +34,9 @@ _HOT_KEY = "_hot_key"
 _SALT = "_salt"
 
 
-def skew_settings(df: DataFrame) -> tuple[int, int]:
-    """(rows per task, most salt buckets per key) from the session, with defaults."""
-    conf = df.sparkSession.conf
-    rows = int(conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
-    buckets = int(conf.get(MAX_BUCKETS_CONF, str(DEFAULT_MAX_BUCKETS)))
-    return max(rows, 2), max(buckets, 1)
+def rows_per_task_setting(df: DataFrame) -> int:
+    """Rows from which a key counts as hot, from the session."""
+    return max(int(df.sparkSession.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK))), 2)
 
 
 def key_counts(df: DataFrame, key: str) -> DataFrame:
@@ -55,11 +50,10 @@ def hot_keys(counts: DataFrame, key: str, rows_per_task: int | None = None) -> D
     Because every returned key holds ``rows_per_task`` rows or more, the result has
     at most ``n / rows_per_task`` rows: a proven bound that makes it safe to broadcast.
     """
-    default_rows, max_buckets = skew_settings(counts)
-    rows = max(int(rows_per_task or default_rows), 2)
+    rows = max(int(rows_per_task or rows_per_task_setting(counts)), 2)
     return counts.where(F.col(ROWS) >= rows).select(
         F.col(key),
-        F.least(F.ceil(F.col(ROWS) / F.lit(rows)) + F.lit(1), F.lit(max_buckets)).cast("int").alias(BUCKETS),
+        (F.ceil(F.col(ROWS) / F.lit(rows)) + F.lit(1)).cast("int").alias(BUCKETS),
     )
 
 
@@ -108,46 +102,37 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: DataFr
     return lf.join(rf, [key, _SALT], how).drop(_SALT)
 
 
-def checked_small(keys: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
-    """Materialise a key table once and say whether it may be broadcast.
-
-    The table is persisted (memory, spilling to disk) and its rows counted; it is
-    small when it has at most ``max_rows`` rows (``tidemark.broadcast.maxRows``).
-    The persisted copy then serves the join either way, so the table is computed
-    once; a lost executor's blocks are rebuilt from the lineage.
-    """
-    limit = max_rows or int(keys.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    stored = keys.persist(StorageLevel.MEMORY_AND_DISK)
-    return stored, stored.count() <= limit
+def stored_keys(keys: DataFrame) -> tuple[DataFrame, bool]:
+    """``keys`` written to a new folder and read back, and whether Spark will broadcast it."""
+    spark = keys.sparkSession
+    path = run_folder(spark, "keys")
+    keys.write.parquet(path)
+    stored = spark.read.schema(keys.schema).parquet(path)
+    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return stored, size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def drop_keys(df: DataFrame, keys: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     """Rows of ``df`` whose key is not in ``keys`` (a left anti join).
 
-    A small key set (checked, see ``checked_small``) is broadcast, so ``df`` is not
-    shuffled at all. Otherwise ``hot`` (which must be a subset of ``keys``) is
-    removed map-side by a broadcast anti join first, so the shuffle anti join that
-    follows sees no hot key.
+    With a small key set, ``df`` is not shuffled at all. Otherwise ``hot`` (which must be a
+    subset of ``keys``) is removed map-side by a broadcast anti join first, so the shuffle anti
+    join that follows sees no hot key.
     """
-    stored, small = checked_small(keys.select(key))
-    if small:
-        return df.join(F.broadcast(stored), key, "left_anti")
-    cold = df.join(F.broadcast(hot.select(key)), key, "left_anti")
+    stored, small = stored_keys(keys.select(key))
+    cold = df if small else df.join(F.broadcast(hot.select(key)), key, "left_anti")
     return cold.join(stored, key, "left_anti")
 
 
 def sized_join(df: DataFrame, other: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
     """Join ``df`` (the large side) to ``other`` on ``key``.
 
-    ``other`` is stored and counted first (``checked_small``): when small it is
-    broadcast and ``df`` is not shuffled; otherwise the join shuffles both sides
-    with ``df``'s hot keys salted (``skew_join``). ``how`` is left, inner,
+    A small ``other`` is broadcast by Spark and ``df`` is not shuffled; otherwise the join
+    shuffles both sides with ``df``'s hot keys salted (``skew_join``). ``how`` is left, inner,
     left_semi or left_anti.
     """
-    stored, small = checked_small(other)
-    if small:
-        return df.join(F.broadcast(stored), key, how)
-    return skew_join(df, stored, key, how, hot)
+    stored, small = stored_keys(other)
+    return df.join(stored, key, how) if small else skew_join(df, stored, key, how, hot)
 
 
 def flag_keys(df: DataFrame, keys: DataFrame, key: str, hot: DataFrame) -> DataFrame:

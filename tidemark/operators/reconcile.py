@@ -70,7 +70,7 @@ def reconcile_rows(source: DataFrame, target: DataFrame, key: str, compare: list
         target.select(*cols, F.lit(False).alias("_source"))
     )
     values = F.struct(*[F.col(c) for c in compare])
-    per_id = tagged.groupBy(key).agg(
+    per_id = tagged.repartition(key).groupBy(key).agg(
         F.count_if(F.col("_source")).alias("source_rows"),
         F.count_if(~F.col("_source")).alias("target_rows"),
         F.first(F.when(F.col("_source"), values), ignorenulls=True).alias("_s"),
@@ -101,7 +101,7 @@ def merge_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     tagged = source.select(*names, F.lit(True).alias("_source")).unionByName(
         target.select(*names, F.lit(False).alias("_source"))
     )
-    per_key = tagged.groupBy(key).agg(
+    per_key = tagged.repartition(key).groupBy(key).agg(
         F.count_if(F.col("_source")).alias("_ns"),
         F.first(F.when(F.col("_source"), row), ignorenulls=True).alias("_s"),
         F.first(F.when(~F.col("_source"), row), ignorenulls=True).alias("_t"),

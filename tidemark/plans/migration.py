@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import accounts, customers, integrate, mart, profile, transactions
 from tidemark.session import run_folder
-from tidemark.sources.sinks import read_month, replace_table, write_parquet_verified, write_partitioned
+from tidemark.sources.sinks import read_month, read_partitioned, replace_table, write_parquet_verified, write_partitioned
 from tidemark.sources.tables import read_raw, read_raw_tables
 from tidemark.functions import money_sum
 from tidemark.functions import sqltext as q
@@ -30,20 +30,40 @@ log = logging.getLogger(__name__)
 RAW_TABLES = ("customers_raw", "accounts_raw", "transactions_raw")
 
 
-def _committed(spark: SparkSession, location: str) -> bool:
+def committed(spark: SparkSession, location: str) -> bool:
+    """Whether a write to ``location`` has finished."""
     path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(location, "_SUCCESS"))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
 def stage(spark: SparkSession, df_factory, location: str, resume: bool = True, partition_by=None) -> DataFrame:
     """Store a layer unless a committed copy exists (when resuming); return the stored rows."""
-    if not (resume and _committed(spark, location)):
+    if not (resume and committed(spark, location)):
         df = df_factory()
         if partition_by == "year_month":
             write_partitioned(df, location)
         else:
             replace_table(df, location)
-    return spark.read.parquet(location)
+    return read_partitioned(spark, location) if partition_by == "year_month" else spark.read.parquet(location)
+
+
+def run_identity(spark: SparkSession, folder: str, as_of: AsOf) -> str:
+    """The as-of date and a digest of the raw extracts' files: path, size and time of change."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load([os.path.join(folder, f"{name}.parquet") for name in RAW_TABLES])
+        .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file"))
+    )
+    return f"{as_of} {files.agg(F.sum('file')).first()[0]}"
+
+
+def _noted(spark: SparkSession, location: str) -> str | None:
+    return spark.read.text(location).first()[0] if committed(spark, location) else None
+
+
+def _note(spark: SparkSession, location: str, value: str) -> None:
+    spark.range(1).select(F.lit(value).alias("value")).write.mode("overwrite").text(location)
 
 
 def in_parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -219,16 +239,21 @@ def migration_end_to_end(
 ) -> DataFrame:
     """Run every stage from the raw extracts and report the row count of each stored layer.
 
-    One ``as_of`` serves all stages. With ``resume`` a rerun into the same location
-    keeps the layers that committed and rebuilds the rest; without it every layer
-    is replaced. Repeated normalised parent keys are reported (logged and stored
+    One ``as_of`` serves all stages. With ``resume``, a run that stopped keeps the layers that
+    it committed when it is started again with the same ``as_of`` and unchanged extracts. In any
+    other case, every layer is replaced. Repeated normalised parent keys are reported (logged and stored
     under ``repeated_parent_keys``) before integrating, since they multiply rows.
     """
     as_of = as_of or transactions.DEFAULT_AS_OF
     root = location or run_folder(spark, "migration_end_to_end")
+
     def at(name: str) -> str:
         return os.path.join(root, name)
 
+    identity = run_identity(spark, folder, as_of)
+    resume = resume and _noted(spark, at("_started")) == identity != _noted(spark, at("_finished"))
+    if not resume:
+        _note(spark, at("_started"), identity)
     layers: dict[str, DataFrame] = in_parallel(
         {n: (lambda n=n: stage(spark, lambda: read_raw(spark, folder, n), at(n), resume)) for n in RAW_TABLES}
     )
@@ -262,6 +287,7 @@ def migration_end_to_end(
     )
     layers.update(third)
     layers["mart"] = stage(spark, lambda: mart.transaction_mart(layers["integrated"]), at("mart"), resume)
+    _note(spark, at("_finished"), identity)
     order = [
         *RAW_TABLES,
         "customers_quarantine",

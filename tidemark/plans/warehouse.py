@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import sqltext as q
 from tidemark.operators import accounts, mart, reconcile, reports, transactions, validate
-from tidemark.plans.migration import INTEGRATED_CTE, integrated_from_raw
+from tidemark.plans.migration import INTEGRATED_CTE, committed, integrated_from_raw
 from tidemark.schemas import INTEGRATED
 from tidemark.session import run_folder
 from tidemark.sources import staging
@@ -152,14 +153,17 @@ def warehouse_merge_load(
 ) -> DataFrame:
     """Upsert the integrated clean transactions into the warehouse table by transaction id.
 
-    The integrated rows are stored first (lineage cut), then merged with the
-    warehouse table in one grouped pass and stored as the table's next version.
-    Merging the same source into that version again gives the same rows.
+    The rows are merged in one grouped pass with the latest version of the table stored at
+    ``location`` (the folder's warehouse copy if there is none yet) and stored as its next
+    version, so daily loads add up and repeating one changes nothing.
     """
     root = location or run_folder(spark, "warehouse_merge_load")
-    source = replace_table(integrated_from_raw(spark, folder, root, as_of), os.path.join(root, "integrated"))
-    merged = reconcile.merge_by_key(_loaded(spark, folder), source, "transaction_id")
-    return replace_table(merged, os.path.join(root, "warehouse_merged"))
+    versions = count(1)
+    at = next(p for v in versions if not committed(spark, p := os.path.join(root, f"version-{v}")))
+    before = os.path.join(root, f"version-{int(at.rpartition('-')[2]) - 1}")
+    table = spark.read.parquet(before) if committed(spark, before) else _loaded(spark, folder)
+    merged = reconcile.merge_by_key(table, integrated_from_raw(spark, folder, root, as_of), "transaction_id")
+    return replace_table(merged, at)
 
 
 # Reconciliation between the clean layer and the warehouse copy.

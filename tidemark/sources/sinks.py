@@ -13,16 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.sources.tables import read_raw, read_raw_csv
+from tidemark.sources.tables import read_layer, read_raw, read_raw_csv
+
+
+# The columns of a partitioned dataset, needed to read one without files.
+PARTITIONED = (
+    "transaction_id string, account_id string, transaction_date date, transaction_type string, "
+    "amount double, year int, month int"
+)
 
 
 def replace_table(df: DataFrame, location: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Full refresh of the dataset at ``location``; returns the stored rows."""
+    """Full refresh of the dataset at ``location``; returns the stored rows.
+
+    A bare or dotted name (``lake.accounts_clean``) is a catalog table, as in ``read_layer``.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
-    return df.sparkSession.read.parquet(location)
+    if "/" in location or ":" in location:
+        writer.parquet(location)
+    else:
+        writer.format("parquet").saveAsTable(location)
+    return read_layer(df.sparkSession, location)
 
 
 def append_table(df: DataFrame, location: str) -> None:
@@ -60,12 +73,17 @@ def write_partitioned(clean_txn: DataFrame, location: str) -> DataFrame:
     """
     df = with_year_month(clean_txn).hint("rebalance", "year", "month")
     df.write.mode("overwrite").partitionBy("year", "month").parquet(location)
-    return clean_txn.sparkSession.read.parquet(location)
+    return read_partitioned(clean_txn.sparkSession, location)
+
+
+def read_partitioned(spark: SparkSession, location: str) -> DataFrame:
+    """A year/month-partitioned dataset of clean transactions, which may hold no rows at all."""
+    return spark.read.schema(PARTITIONED).parquet(location)
 
 
 def read_month(spark: SparkSession, location: str, year: int, month: int) -> DataFrame:
     """One month of a year/month-partitioned dataset; only that directory is read."""
-    return spark.read.parquet(location).where((F.col("year") == year) & (F.col("month") == month))
+    return read_partitioned(spark, location).where((F.col("year") == year) & (F.col("month") == month))
 
 
 def write_parquet_verified(df: DataFrame, location: str) -> tuple[DataFrame, int, StructType]:

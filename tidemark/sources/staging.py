@@ -230,7 +230,7 @@ def copy_into(spark: SparkSession, staged: str, target: str, schema: StructType
     pending = sorted(staged_files - loaded_files(spark, target, schema))
     if pending:
         before = _part_files(spark, target)
-        fresh = spark.read.parquet(*pending)
+        fresh = spark.read.option("mergeSchema", "true").parquet(*pending)
         append_table(by_name(fresh, schema, F.col("_metadata.file_path").alias(SOURCE_FILE)), target)
         _log_load(spark, target, pending, _part_files(spark, target) - before)
     return read_loaded(spark, target, schema)

@@ -41,15 +41,23 @@ def read_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(WAREHOUSE).parquet(table_path(folder, WAREHOUSE_TABLE))
 
 
-def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _csv(spark: SparkSession, path: str, name: str, header: bool, multi_line: bool = False) -> DataFrame:
+    """CSV text with doubled quotes inside quoted fields, every field as text."""
+    reader = spark.read.schema(RAW_SCHEMAS[name]).option("header", header).option("mode", "PERMISSIVE")
+    return reader.option("escape", '"').option("multiLine", multi_line).csv(path)
+
+
+def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """A comma-separated raw extract with one header line, every field as text.
 
+    ``multi_line`` allows line breaks inside quoted fields; each file is then read by one task.
+
     Spark's CSV reader turns empty fields into NULL; the extracts write a missing
     value as an empty field and a real NULL as ``\\N``, so empty text is restored
     and ``\\N`` becomes NULL.
     """
     schema = RAW_SCHEMAS[name]
-    df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    df = _csv(spark, path, name, True, multi_line)
     return df.select(
         *[
             F.when(F.coalesce(F.col(c), F.lit("")) == "\\N", F.lit(None))
@@ -66,9 +74,13 @@ def read_typed_transactions_csv(spark: SparkSession, path: str, header: bool = F
     Every field is read as text first (so nothing is lost to the reader), then the
     amount becomes DECIMAL(15,2) by ``typed_landing``; unreadable amounts are NULL.
     """
-    schema = RAW_SCHEMAS["transactions_raw"]
-    text = spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE").csv(path)
-    return typed_landing(text)
+    return typed_landing(_csv(spark, path, "transactions_raw", header))
+
+
+def read_typed_accounts_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """An account extract in CSV text with its balance as DECIMAL(15,2); unreadable ones are NULL."""
+    text = _csv(spark, path, "accounts_raw", header)
+    return text.withColumn("balance", parse_decimal("balance", 15, 2))
 
 
 def read_layer(spark: SparkSession, location: str) -> DataFrame:
