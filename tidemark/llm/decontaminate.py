@@ -153,9 +153,14 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         )
     )
     met = stored(met, "documents-with-fingerprints")
+    candidates = met.where(F.size("marks") > 0).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "marks"
+    )
+    # stored by themselves, the few candidates have a known size that may allow a broadcast
+    candidates = stored(candidates, "contamination-candidates")
     proven = (
         texts.join(
-            met.where(F.size("marks") > 0).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "marks"),
+            candidates,
             F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")),
         )
         .select(
