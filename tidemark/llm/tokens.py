@@ -27,6 +27,9 @@ class _Words(dict):
         self._parted = tokenizer.pre_tokenizer.pre_tokenize_str
         self._tokens = tokenizer.model.tokenize
         self._endings: dict[str, bytes] = {}
+        # how the tokenizer writes the blank before a word, and whether it lower-cases
+        self._blank = self._parted(self._normalized(" a"))[0][0][:-1]
+        self._lowers = self._normalized("A") == "a"
 
     def encoded(self, text: str) -> bytes:
         ids = [token.id for part, _ in self._parted(self._normalized(text)) for token in self._tokens(part)]
@@ -40,6 +43,10 @@ class _Words(dict):
             if ending not in self._endings:
                 self._endings[ending] = self.encoded(ending)
             ids = self[core] + self._endings[ending]
+        elif word.isascii() and word.isalpha():
+            # such a word is one part as it stands
+            tokens = self._tokens(self._blank + (word.lower() if self._lowers else word))
+            ids = np.array([token.id for token in tokens], "<u4").tobytes()
         else:
             ids = self.encoded(word if word.startswith("\n") else " " + word)
         if len(self) < _REMEMBERED:
