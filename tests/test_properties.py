@@ -70,13 +70,12 @@ def test_end_to_end_resumes_with_the_same_counts(spark, small, scratch_dir):
 
 
 def test_merge_is_idempotent(spark, small, scratch_dir):
-    from tidemark.operators import reconcile
     from tidemark.plans import warehouse
 
     merged = warehouse.warehouse_merge_load(spark, small, location=scratch_dir)
     assert merged.count() == merged.select("transaction_id").distinct().count()
-    source = spark.read.parquet(os.path.join(scratch_dir, "integrated"))
-    again = reconcile.merge_by_key(merged, source, "transaction_id")
+    again = warehouse.warehouse_merge_load(spark, small, location=scratch_dir)
+    assert again.inputFiles() != merged.inputFiles()
     assert as_bag(again.collect()) == as_bag(merged.collect())
 
 
