@@ -13,7 +13,8 @@ _RUNS = ("  ", " \n", "\n ", "\n\n")
 _OTHER_SPACE = re.compile(
     "[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f\u2060\u3000\ufeff]"
 )
-_REMEMBERED = 500_000
+# About 170 bytes each, in every Python process.
+_REMEMBERED = 1_000_000
 
 _encoders: dict[str, Encoder] = {}
 
