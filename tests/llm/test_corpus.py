@@ -188,6 +188,28 @@ def test_near_copies_share_a_group(spark, documents, no_documents):
     assert near_copies.near_copies(no_documents).count() == 0
 
 
+def test_variants_that_only_resemble_one_article_are_grouped_with_it(spark):
+    pick = np.random.default_rng(3)
+    article = [f"w{i}" for i in pick.integers(0, 5000, 300)]
+    rows = [(0, " ".join(article))]
+    for i in range(1, 2001):
+        at, added = pick.integers(0, 301), [f"w{x}" for x in pick.integers(0, 5000, 60)]
+        rows.append((i, " ".join(article[:at] + added + article[at:])))
+    groups = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    assert groups.where("group_id = 0").count() == len(rows)
+
+
+def test_pairs_at_the_least_similarity_nearly_always_meet():
+    pick = np.random.default_rng(4)
+    met = 0
+    for _ in range(100):
+        a = pick.integers(0, 5000, 300)
+        b = a.copy()
+        b[pick.choice(300, 60, replace=False)] += 5000
+        met += (near_copies.picks(" ".join(map(str, a))) == near_copies.picks(" ".join(map(str, b)))).any()
+    assert met >= 97
+
+
 def test_banded_alignment_is_edit_distance():
     pick = np.random.default_rng(2)
 
