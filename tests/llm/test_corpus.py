@@ -250,3 +250,14 @@ def test_models_hold_on_texts_they_have_not_seen(spark, data_root, documents, no
     und = language.with_language(documents, language.dictionaries(documents)).where("language.lang_pred = 'und'")
     assert und.count() == 3
     assert language.with_language(no_documents, {}).count() == 0
+
+
+def test_all_of_a_long_text_tells_its_language(spark):
+    # Two made-up languages, each with words of its own.
+    pick = np.random.default_rng(5)
+    words = {lang: ["".join(w) for w in pick.choice(list(letters), (3000, 7))] for lang, letters in (("aa", "abcdefgh"), ("bb", "efghijkl"))}
+    sample = {lang: " ".join(pick.choice(own, 130_000)) for lang, own in words.items()}
+    contents = {lang: text[-110_000:].encode() for lang, text in sample.items()}
+    rows = [(1, sample["bb"][:900_000]), (2, sample["aa"][:20_000] + sample["bb"][:900_000])]
+    found = language.with_language(spark.createDataFrame(rows, "doc_id long, text string"), contents)
+    assert {(r.lang_pred, r.certain) for r in found.select("language.*").collect()} == {("bb", True)}

@@ -1,8 +1,9 @@
 """Telling a text's language by compression.
 
 For each language, some of its texts become a zstandard dictionary of raw content. A text is
-compressed with every dictionary; the one that makes it smallest names the language. When
-the best two lie close together, the answer is marked as not certain.
+compressed with every dictionary; the one that makes it smallest names the language. Long
+texts are compressed in pieces that each start from the dictionary, so that every part of the
+text counts. When the best two lie close together, the answer is marked as not certain.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ DICTIONARY_BYTES = 110_000
 LEVEL = 6
 # The text length that the compressors' tables are sized for; longer texts work too.
 USUAL_BYTES = 3_000
+# A compressor forgets its dictionary after about 128 KB of text.
+PIECE_BYTES = 32_000
 # The best two sizes must differ by this share of the larger one for a certain answer.
 MARGIN = 0.01
 UNKNOWN = "und"
@@ -56,7 +59,8 @@ def identify(texts: pd.Series, compressors: dict[str, zstandard.ZstdCompressor])
             rows.append((UNKNOWN, 0.0, False))
             continue
         data = text.encode("utf-8", "replace")
-        sizes = sorted((len(c.compress(data)), lang) for lang, c in compressors.items())
+        pieces = [data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
+        sizes = sorted((sum(len(c.compress(piece)) for piece in pieces), lang) for lang, c in compressors.items())
         best = sizes[0][0]
         second = sizes[1][0] if len(sizes) > 1 else 2 * best
         rows.append((sizes[0][1], 1 - best / (2 * second), second - best >= MARGIN * second))
