@@ -237,6 +237,16 @@ def test_repeated_passages_stay_in_the_first_document_only(spark, no_documents):
     assert line_dedup.patience([1, 2, 3, 9, 4], [2, 7, 3, 4]) == [(1, 0), (2, 2), (4, 3)]
 
 
+def test_passages_go_though_each_line_has_another_first_document(spark):
+    long = [" ".join(WORDS[i : i + 17]) for i in range(3)]
+    short = "\n".join(" ".join(WORDS[i : i + 3]) for i in range(20, 28))
+    passage = "\n".join(long)
+    rows = [(1, long[0]), (2, long[1]), (3, long[2]), (10, passage), (11, "a\n" + short), (20, passage + "\nb"), (21, short + "\nc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs, 20).collect()}
+    assert got == dict(rows) | {20: "b", 21: "c"}
+
+
 def test_models_hold_on_texts_they_have_not_seen(spark, data_root, documents, no_documents):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))

@@ -1,11 +1,11 @@
 """Deleting passages that an earlier document already has, line by line.
 
-Lines of five words or more say which documents overlap: each such line leads from every
-document that has it to the first one (by id). Each pair found so is aligned line by line
-with patience diff, and blocks of common lines that hold at least ``MIN_WORDS`` words are
-deleted from the later document. The first document with a line never loses it, so nothing
-disappears from the corpus. A line that very many documents share costs one pair each, and
-a short stock line alone is never deleted.
+Runs of consecutive lines say which documents overlap: each shortest run that holds at least
+``MIN_WORDS`` words leads from every document that has it to the first one (by id). Such runs
+cover every passage of that many words, so its first holder is always found. Each pair found
+so is aligned line by line with patience diff, and blocks of common lines that hold at least
+``MIN_WORDS`` words are deleted from the later document. The first document with a passage
+never loses it, so nothing disappears from the corpus. A short stock line alone is never deleted.
 """
 
 from __future__ import annotations
@@ -14,16 +14,28 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import read_table, stored
+from tidemark.llm.words import rolling
 
-TELLING_WORDS = 5
 MIN_WORDS = 20
 
 
+def runs(lines: list[int], words: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the shortest runs of lines with ``min_words`` words, from every start and to every end."""
+    before = np.concatenate(([0], np.cumsum(np.asarray(words, np.int64))))
+    starts = np.arange(len(before))
+    ends = np.searchsorted(before, before + min_words, "left")
+    latest = np.searchsorted(before, before - min_words, "right") - 1
+    forward, backward = ends < len(before), latest >= 0
+    first, last = np.concatenate((starts[forward], latest[backward])), np.concatenate((ends[forward], starts[backward]))
+    return first, last, rolling(np.asarray(lines, np.int64).view(np.uint64))(first, last).view(np.int64)
+
+
 def _anchors(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """The longest series of lines that are unique in both texts and in the same order."""
     once_a, once_b = ({x for x, n in Counter(side).items() if n == 1} for side in (a, b))
@@ -90,19 +102,29 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """
     line = F.transform(
         F.split("text", "\n"),
-        lambda x: F.struct(F.xxhash64(F.trim(x)).alias("hash"), F.size(F.split(F.trim(x), r"\s+")).alias("words")),
+        lambda x: F.struct(
+            F.xxhash64(F.trim(x)).alias("hash"), F.size(F.filter(F.split(x, r"\s+"), lambda word: word != "")).alias("words")
+        ),
     )
     lined = stored(
         documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("hash"), line.alias("lines")).distinct(),
         "document-lines",
     )
-    telling = lined.select(
-        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "hash").alias("doc"), F.explode("lines").alias("line")
-    ).where(F.col("line.words") >= TELLING_WORDS)
-    first = telling.groupBy("line.hash").agg(F.min("doc").alias("first"), F.max("doc").alias("other")).where("first != other")
+
+    def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.unique(runs(x, w, min_words)[2]) for x, w in zip(batch["lines"], batch["words"], strict=True)]
+            yield batch[["doc_id", "hash"]].assign(runs=found)
+
+    telling = (
+        lined.select("doc_id", "hash", F.col("lines.hash").alias("lines"), F.col("lines.words").alias("words"))
+        .mapInPandas(find_runs, "doc_id long, hash long, runs array<long>")
+        .select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "hash").alias("doc"), F.explode("runs").alias("run"))
+    )
+    telling = stored(telling, "line-runs")
+    first = telling.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("other")).where("first != other")
     pairs = (
-        telling.select("doc", F.col("line.hash").alias("hash"))
-        .join(first.select("hash", "first"), "hash")
+        telling.join(first.select("run", "first"), "run")
         .where("doc != first")
         .select("doc.doc_id", "doc.hash", "first")
         .distinct()
