@@ -247,6 +247,21 @@ def test_passages_go_though_each_line_has_another_first_document(spark):
     assert got == dict(rows) | {20: "b", 21: "c"}
 
 
+def test_common_blocks_are_found_twice_and_in_any_order():
+    assert line_dedup.common_lines([1, 2, 7, 1, 2], [1, 2], [15, 15, 5, 15, 15], 20) == [0, 1, 3, 4]
+    assert line_dedup.common_lines([3, 4, 7, 1, 2], [1, 2, 8, 3, 4], [15, 15, 5, 15, 15], 20) == [0, 1, 3, 4]
+    pick = np.random.default_rng(6)
+    for _ in range(300):
+        later, earlier = pick.integers(0, 5, 12).tolist(), pick.integers(0, 5, 12).tolist()
+        words = [3 * x for x in later]
+        expected = set()
+        for a in range(12):
+            for b in range(a + 1, 13):
+                if sum(words[a:b]) >= 20 and any(earlier[k : k + b - a] == later[a:b] for k in range(12)):
+                    expected |= set(range(a, b))
+        assert set(line_dedup.common_lines(later, earlier, words, 20)) == expected
+
+
 def test_models_hold_on_texts_they_have_not_seen(spark, data_root, documents, no_documents):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))

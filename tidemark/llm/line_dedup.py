@@ -4,7 +4,8 @@ Runs of consecutive lines say which documents overlap: each shortest run that ho
 ``MIN_WORDS`` words leads from every document that has it to the first one (by id). Such runs
 cover every passage of that many words, so its first holder is always found. Each pair found
 so is aligned line by line with patience diff, and blocks of common lines that hold at least
-``MIN_WORDS`` words are deleted from the later document. The first document with a passage
+``MIN_WORDS`` words are deleted from the later document. One alignment cannot hold passages
+that stand there twice or in another order; common runs find those. The first document with a passage
 never loses it, so nothing disappears from the corpus. A short stock line alone is never deleted.
 """
 
@@ -76,7 +77,10 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
 
 def common_lines(later: list[int], earlier: list[int], words: list[int], min_words: int) -> list[int]:
-    """Places in ``later`` of the aligned blocks that hold at least ``min_words`` words."""
+    """Places in ``later`` of all blocks of lines that ``earlier`` has too and that hold at least ``min_words`` words.
+
+    ``words`` has the number of words of each line of ``later``.
+    """
     gone: list[int] = []
     block: list[int] = []
     previous = (-2, -2)
@@ -87,7 +91,13 @@ def common_lines(later: list[int], earlier: list[int], words: list[int], min_wor
             block = []
         block.append(i)
         previous = (i, j)
-    return gone
+    if len(gone) == len(later):
+        return gone
+    count = dict(zip(later, words, strict=True))
+    known = runs(earlier, [count.get(x, 0) for x in earlier], min_words)[2]
+    first, last, run = runs(later, words, min_words)
+    shared = np.isin(run, known)
+    return sorted({*gone, *(i for a, b in zip(first[shared], last[shared], strict=True) for i in range(a, b))})
 
 
 def _same_document(a: str, b: str) -> Column:
