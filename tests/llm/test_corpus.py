@@ -157,6 +157,15 @@ def test_repeated_bytes_go_and_nothing_else(documents, no_documents):
     assert repeats.without_repeats(no_documents).count() == 0
 
 
+def test_strings_around_frequent_grams_are_counted_by_all_tasks(spark, documents):
+    passage = prose(7, 60)
+    rows = [(i, prose(300 + i, 40) + passage + prose(400 + i, 40)) for i in range(30)]
+    docs = documents.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    compared = Counter(map(tuple, repeats.without_repeats(docs, crowd=1_000_000).collect()))
+    for crowd in (1, 10):
+        assert Counter(map(tuple, repeats.without_repeats(docs, crowd=crowd).collect())) == compared
+
+
 def test_shards_are_even_and_slots_gapless(documents, no_documents):
     rows = sharding.sharded(documents, shards=4).collect()
     assert len(rows) == len(ROWS)

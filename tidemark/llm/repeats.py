@@ -6,7 +6,8 @@ suffixes at *anchors* are compared: places whose 64-byte gram has the smallest h
 grams in some string of that length. Equal strings have equal anchors, so none is missed.
 Anchors are grouped by their gram; where it occurs once only, nothing around it repeats. In
 the other groups, each distinct surrounding is compared with the others string by string, by
-64-bit hashes. All repeated strings at an anchor contain it, so they cover one stretch.
+64-bit hashes. The strings around a gram that occurs very often are counted by all tasks
+together instead of compared in one. All repeated strings at an anchor contain it, so they cover one stretch.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ LENGTH = 200
 GRAM = 64
 # How far a string that holds the whole gram may begin before it.
 BEFORE = LENGTH - GRAM
+# A gram with more anchors than this is too much for one task.
+CROWD = 10_000
 
 
 def _sliding(least: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -53,6 +56,14 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, hashes[places].view(np.int64), around.view(np.int64)
 
 
+def _strings(gram: int, lead: int, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """How far before the anchor each string of a surrounding starts, and a hash of that, the string and the gram."""
+    begins = np.arange(max(0, min(lead, len(data) - LENGTH) + 1))
+    strings = rolling(np.frombuffer(data, np.uint8))(begins, begins + LENGTH)
+    back = lead - begins
+    return back, mixed(strings + back.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(gram & (1 << 64) - 1))
+
+
 def repeated_strings(rows: pd.DataFrame) -> pd.DataFrame:
     """For surroundings that hold repeated strings, how far the first and the last start before the anchor.
 
@@ -61,12 +72,10 @@ def repeated_strings(rows: pd.DataFrame) -> pd.DataFrame:
     """
     where, which, keys = [], [], []
     for i, (gram, lead, data) in enumerate(zip(rows["gram"], rows["lead"], rows["data"], strict=True)):
-        begins = np.arange(max(0, min(lead, len(data) - LENGTH) + 1))
-        strings = rolling(np.frombuffer(data, np.uint8))(begins, begins + LENGTH)
-        back = lead - begins
+        back, key = _strings(gram, lead, data)
         where.append(back)
         which.append(np.full(len(back), i))
-        keys.append(mixed(strings + back.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(gram & (1 << 64) - 1)))
+        keys.append(key)
     back, row, key = (np.concatenate(x) if x else np.empty(0, int) for x in (where, which, keys))
     order = np.argsort(key, kind="stable")
     same = key[order][1:] == key[order][:-1]
@@ -109,37 +118,68 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield repeated_strings(rest)
 
 
-def repeated_stretches(documents: DataFrame) -> DataFrame:
-    """Where every text holds repeated strings: ``text_hash`` and ``spans`` (byte ranges ``first`` to before ``end``)."""
+def _list_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), 1000):
+            part = batch.iloc[start : start + 1000]
+            found = [_strings(*x) for x in zip(part["gram"], part["lead"], part["data"], strict=True)]
+            sizes = [len(back) for back, _ in found]
+            yield pd.DataFrame(
+                {
+                    "around": np.repeat(part["around"].to_numpy(), sizes),
+                    "n": np.repeat(part["n"].to_numpy(), sizes),
+                    "back": np.concatenate([back for back, _ in found]),
+                    "string": np.concatenate([key for _, key in found]).view(np.int64),
+                }
+            )
+
+
+def _counted(surroundings: DataFrame) -> DataFrame:
+    """What ``repeated_strings`` finds, by counting each string over all tasks."""
+    strings = stored(surroundings, "crowded-surroundings").mapInPandas(_list_strings, "around long, n long, back int, string long")
+    repeated = strings.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1").select("string")
+    found = strings.join(stored(repeated, "crowded-strings"), "string")
+    return found.groupBy("around").agg(F.max("back").alias("most"), F.min("back").alias("fewest"))
+
+
+def repeated_stretches(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Where every text holds repeated strings: ``text_hash`` and ``spans`` (byte ranges ``first`` to before ``end``).
+
+    The strings around grams with more than ``crowd`` anchors are counted by all tasks together.
+    """
     texts = documents.where(F.octet_length("text") >= LENGTH).select(F.xxhash64("text").alias("text_hash"), "text")
     marked = texts.mapInPandas(_find_anchors, "text_hash long, at array<int>, gram array<long>, around array<long>")
     marked = stored(marked, "anchors").select("text_hash", F.explode(F.arrays_zip("at", "gram", "around")).alias("a"))
     marked = marked.select("text_hash", "a.*")
-    shared = marked.groupBy("gram").count().where("count > 1").select("gram")
+    shared = marked.groupBy("gram").count().where("count > 1").select("gram", (F.col("count") > crowd).alias("crowded"))
     marked = stored(marked.join(shared, "gram"), "shared-anchors")
-    one = F.min(F.struct("text_hash", "at", "gram")).alias("one")
+    one = F.min(F.struct("text_hash", "at", "gram", "crowded")).alias("one")
     wanted = marked.groupBy("around").agg(one, F.count("*").alias("n"))
-    wanted = wanted.groupBy("one.text_hash").agg(F.collect_list(F.struct("one.at", "one.gram", "around", "n")).alias("wanted"))
-    surroundings = (
-        texts.join(stored(wanted, "surroundings"), "text_hash")
-        .dropDuplicates(["text_hash"])
-        .select("text", "wanted")
-        .mapInPandas(_cut_surroundings, "gram long, around long, n long, lead int, data binary")
-    )
-    repeated = (
-        surroundings.repartition("gram").sortWithinPartitions("gram").mapInPandas(_compare, "around long, most int, fewest int")
+    wanted = wanted.groupBy("one.text_hash", "one.crowded").agg(
+        F.collect_list(F.struct("one.at", "one.gram", "around", "n")).alias("wanted")
     )
+    wanted = stored(wanted, "surroundings")
+
+    def surroundings(of: DataFrame) -> DataFrame:
+        found = texts.join(of, "text_hash").dropDuplicates(["text_hash"]).select("text", "wanted")
+        return found.mapInPandas(_cut_surroundings, "gram long, around long, n long, lead int, data binary")
+
+    apart = surroundings(wanted.where("not crowded")).repartition("gram").sortWithinPartitions("gram")
+    repeated = apart.mapInPandas(_compare, "around long, most int, fewest int")
+    crowded = wanted.where("crowded")
+    if not crowded.isEmpty():
+        repeated = repeated.unionByName(_counted(surroundings(crowded)))
     span = F.struct((F.col("at") - F.col("most")).alias("first"), (F.col("at") - F.col("fewest") + LENGTH).alias("end"))
     return marked.join(stored(repeated, "repeated-strings"), "around").groupBy("text_hash").agg(F.collect_set(span).alias("spans"))
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     """One row per row of ``documents``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
 
     ``kept`` holds the bytes that stay; a cut may part a character. NULL counts as empty, and
     repeated rows repeat each other's bytes.
     """
-    spans = stored(repeated_stretches(documents), "repeated-stretches")
+    spans = stored(repeated_stretches(documents, crowd), "repeated-stretches")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
