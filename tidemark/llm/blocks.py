@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import stored
 from tidemark.llm.words import rolling
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 32 << 20
 NO_ID = (1 << 63) - 1
 _SLICE = 1 << 20
@@ -73,22 +73,35 @@ class Block:
         size = np.frombuffer(row.size, np.int64)
         self.starts = np.cumsum(size + 1) - size - 1
         self.ends = self.starts + size
-        found, at = [], 0
-        while at < len(self.data):
-            cut = _GAP.search(self.data, at + _SLICE)
-            end = cut.start() if cut else len(self.data)
-            found.append(_words(self.data[at:end], letters, at))
-            at = end
-        self.first, self.last, self.hash = (np.concatenate(x) for x in zip(*found, strict=True))
+        self.first, self.last, self.hash = words_of(self.data, letters)
         self.doc = np.searchsorted(self.starts, self.first, "right") - 1
 
     def text(self, i: int) -> bytes:
         return self.data[self.starts[i] : self.ends[i]]
 
 
-def _words(data: bytes, letters: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First bytes, ends and hashes of the words of ``data``, whose own first byte is ``at``."""
-    values = letters[np.frombuffer(data, np.uint8)]
-    inside = np.concatenate(([False], values >= 0, [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return edges[::2] + at, edges[1::2] + at, rolling(values)(edges[::2], edges[1::2])
+def words_of(data: bytes, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First bytes, ends and hashes of the words of ``data``, taken in slices of bounded size."""
+    found, at = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))], 0
+    while at < len(data):
+        cut = _GAP.search(data, at + _SLICE)
+        end = cut.start() if cut else len(data)
+        values = letters[np.frombuffer(data[at:end], np.uint8)]
+        inside = np.concatenate(([False], values >= 0, [False]))
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        found.append((edges[::2] + at, edges[1::2] + at, rolling(values)(edges[::2], edges[1::2])))
+        at = end
+    first, last, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+    return first, last, hashes
+
+
+def by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+    """One row per bucket with the stretch of each column that belongs to it; ``bucket`` ascends."""
+    found, at = np.unique(bucket, return_index=True)
+    parts = {name: [x.tobytes() for x in np.split(values, at[1:])][: len(found)] for name, values in columns.items()}
+    return pd.DataFrame({"bucket": found.astype(np.int32), **parts})
+
+
+def joined(column: pd.Series, kind: type) -> np.ndarray:
+    """The arrays that ``column`` holds, one after the other."""
+    return np.frombuffer(b"".join(column), kind)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import NO_ID, Block, buckets_for, packed
+from tidemark.llm.blocks import NO_ID, Block, buckets_for, by_bucket, joined, packed
 from tidemark.llm.tables import read_table
 from tidemark.llm.words import grams, mixed
 
@@ -58,17 +58,6 @@ class _Runs:
         return at, mixed(a * _ODD + b), _bucket(mixed(b * _ODD ^ a), self.buckets)
 
 
-def _by_bucket(bucket: np.ndarray, block: int, **columns: np.ndarray) -> pd.DataFrame:
-    """One row per bucket with the stretch of each column that belongs to it; ``bucket`` ascends."""
-    found, at = np.unique(bucket, return_index=True)
-    parts = {name: [x.tobytes() for x in np.split(values, at[1:])] for name, values in columns.items()}
-    return pd.DataFrame({"bucket": found.astype(np.int32), "block": block, **parts} if len(found) else {"bucket": [], "block": [], **dict.fromkeys(columns, [])})
-
-
-def _joined(column: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind)
-
-
 def without_repeated_passages(documents: DataFrame, words: int = WORDS) -> DataFrame:
     """One row per row of ``documents``: ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the words that stay with a space between.
 
@@ -90,11 +79,12 @@ def without_repeated_passages(documents: DataFrame, words: int = WORDS) -> DataF
                 key = key[same]
                 marks = twice * np.uint64(2) | ~key & np.uint64(1)
                 key >>= np.uint64(1)
-                yield _by_bucket(key >> np.uint64(_KEY_BITS), row.block, keys=((key & _KEY) << np.uint64(2) | marks).astype(np.uint32))
+                keys = ((key & _KEY) << np.uint64(2) | marks).astype(np.uint32)
+                yield by_bucket(key >> np.uint64(_KEY_BITS), keys=keys).assign(block=row.block)
 
     def find_anchors(rows: pd.DataFrame) -> pd.DataFrame:
         """The keys of each block that some anchor has and that occur more than once."""
-        keys = np.sort(_joined(rows["keys"], np.uint32))
+        keys = np.sort(joined(rows["keys"], np.uint32))
         same = np.flatnonzero(np.diff(keys >> 2, prepend=np.uint32((1 << 32) - 1)))
         times, anchor = np.add.reduceat(1 + (keys >> 1 & 1), same), np.bitwise_or.reduceat(keys & 1, same)
         shared = (keys[same] >> 2)[(times > 1) & (anchor > 0)]
@@ -118,15 +108,14 @@ def without_repeated_passages(documents: DataFrame, words: int = WORDS) -> DataF
             at, key, bucket = at[order], key[order], bucket[order]
             same = np.flatnonzero(np.diff(key, prepend=~key[:1]) | np.diff(bucket, prepend=bucket[:1]))
             twice = np.diff(same, append=len(key)) > 1
-            parts.append(
-                _by_bucket(bucket[same], row.block, keys=key[same], twice=twice, doc_id=runs.block.doc_id[runs.block.doc[at[same]]])
-            )
+            doc_id = runs.block.doc_id[runs.block.doc[at[same]]]
+            parts.append(by_bucket(bucket[same], keys=key[same], twice=twice, doc_id=doc_id).assign(block=row.block))
         return pd.concat(parts)
 
     def find_first(rows: pd.DataFrame) -> pd.DataFrame:
         """The keys of each block whose first run is elsewhere, and those that it holds first and again."""
         rows = rows.sort_values("block")
-        key, doc_id, twice = _joined(rows["keys"], np.uint64), _joined(rows["doc_id"], np.int64), _joined(rows["twice"], bool)
+        key, doc_id, twice = joined(rows["keys"], np.uint64), joined(rows["doc_id"], np.int64), joined(rows["twice"], bool)
         size = rows["keys"].str.len().to_numpy() // 8
         owner = np.repeat(np.arange(len(rows)), size)
         order = np.lexsort((owner, doc_id, key))
@@ -143,8 +132,8 @@ def without_repeated_passages(documents: DataFrame, words: int = WORDS) -> DataF
             runs = _Runs(row, words, buckets)
             block = runs.block
             at, key, _ = runs.whole()
-            goes = np.isin(key, _joined(found["gone"], np.uint64))
-            again = np.flatnonzero(np.isin(key, _joined(found["again"], np.uint64)))
+            goes = np.isin(key, joined(found["gone"], np.uint64))
+            again = np.flatnonzero(np.isin(key, joined(found["again"], np.uint64)))
             goes[again] = True
             goes[again[np.unique(key[again], return_index=True)[1]]] = False
             change = np.zeros(len(block.doc) + 1, np.int64)
@@ -167,7 +156,7 @@ def without_repeated_passages(documents: DataFrame, words: int = WORDS) -> DataF
                 )
             )
             parts[-1].loc[block.missing, "doc_id"] = pd.NA
-        return pd.concat(parts) if parts else pd.DataFrame({"doc_id": [], "n_words": [], "n_removed": [], "text": []})
+        return pd.concat(parts)
 
     runs = blocks.mapInPandas(list_runs, "bucket int, block long, keys binary")
     hits = runs.groupBy("bucket").applyInPandas(find_anchors, "bucket int, block long, hits binary")
