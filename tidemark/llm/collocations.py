@@ -38,10 +38,10 @@ _LAST = np.uint64(1)
 
 
 class _Known:
-    """The phrases that have reached the threshold, as a set of bits."""
+    """The phrases that have reached the threshold, as a compressed set of bits."""
 
     def __init__(self, bits: bytes):
-        self.bits = np.frombuffer(bits, np.uint8)
+        self.bits = np.frombuffer(zstandard.decompress(bits), np.uint8)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         at = keys >> np.uint64(64 - _BITS)
@@ -97,7 +97,7 @@ def _count_all(blocks: DataFrame, min_count: int) -> tuple[DataFrame, bytes]:
     """``key`` and ``n`` of all phrases that occur ``min_count`` times, and their bits but for the longest ones."""
     spark = blocks.sparkSession
     power = (buckets_for(blocks) - 1).bit_length()
-    none = bytes(1 << (_BITS - 3))
+    none = zstandard.compress(bytes(1 << (_BITS - 3)), 1)
     steps, reached = [], []
 
     def after(step: int) -> bytes:
@@ -132,14 +132,18 @@ def _count_all(blocks: DataFrame, min_count: int) -> tuple[DataFrame, bytes]:
         rows = rows.withColumn("new", F.lit(True))
         for earlier in steps[1 - SHARDS :]:
             rows = rows.union(earlier.select("bucket", "keys", "counts", F.lit(False)))
-        return stored(rows.groupBy("bucket").applyInPandas(merge, "bucket int, keys binary, counts binary, bits binary"), "phrase-counts")
+        merged = rows.groupBy("bucket").applyInPandas(merge, "bucket int, keys binary, counts binary, bits binary")
+        counted = stored(merged, "phrase-counts")
+        now.destroy()
+        done.destroy()
+        return counted
 
     while len(steps) < SHARDS or after(len(steps) - 1) != after(len(steps) - 1 - SHARDS):
         steps.append(count(len(steps)))
-        bits, size = np.frombuffer(after(len(steps) - 2), np.uint8).copy(), 1 << (_BITS - 3 - power)
+        bits, size = _Known(after(len(steps) - 2)).bits.copy(), 1 << (_BITS - 3 - power)
         for bucket, part in steps[-1].select("bucket", "bits").collect():
             bits[bucket * size : (bucket + 1) * size] |= np.frombuffer(zstandard.decompress(part), np.uint8)
-        reached.append(bits.tobytes())
+        reached.append(zstandard.compress(bits.tobytes(), 1))
 
     def frequent(rows: pd.DataFrame) -> pd.DataFrame:
         keys, total, _ = _totals(rows.assign(new=False))
