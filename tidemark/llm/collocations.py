@@ -35,6 +35,7 @@ _LETTERS = np.where(np.isin(np.arange(256), [*_BREAKS, *b" \t"]), -1, np.frombuf
 _IS_BREAK = np.isin(np.arange(256), _BREAKS)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LAST = np.uint64(1)
+_COUNTS = "bucket int, keys binary, counts binary, blocks binary"
 
 
 class _Known:
@@ -83,18 +84,20 @@ class _Phrases:
         return b" ".join(self.data[self.first[i] : self.last[i]] for i in range(at, at + length)).decode()
 
 
-def _totals(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each key of ``rows`` once, with all that was counted and what was counted in the newest shard."""
+def _totals(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each key of ``rows`` once, with all that was counted, what was counted in the newest shard, and any block that has it."""
     keys, counts = joined(rows["keys"], np.uint64), joined(rows["counts"], np.int64)
     new = np.repeat(rows["new"].to_numpy(bool), rows["keys"].str.len() // 8)
     order = np.argsort(keys)
     keys, counts, new = keys[order], counts[order], new[order]
     at = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[at], np.add.reduceat(counts, at), np.add.reduceat(counts * new, at)
+    # the key itself picks one of its blocks, so that no block has to name most phrases
+    chosen = order[at + (keys[at] >> _LAST).astype(np.int64) % np.diff(at, append=len(keys))]
+    return keys[at], np.add.reduceat(counts, at), np.add.reduceat(counts * new, at), joined(rows["blocks"], np.int64)[chosen]
 
 
 def _count_all(blocks: DataFrame, min_count: int) -> tuple[DataFrame, bytes]:
-    """``key`` and ``n`` of all phrases that occur ``min_count`` times, and their bits but for the longest ones."""
+    """``key``, ``n`` and a ``block`` of each phrase that occurs ``min_count`` times, and their bits but for the longest ones."""
     spark = blocks.sparkSession
     power = (buckets_for(blocks) - 1).bit_length()
     none = zstandard.compress(bytes(1 << (_BITS - 3)), 1)
@@ -115,24 +118,25 @@ def _count_all(blocks: DataFrame, min_count: int) -> tuple[DataFrame, bytes]:
                     keys = np.sort(np.concatenate(found))
                     at = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
                     keys, counts = keys[at], np.diff(at, append=len(keys))
-                    yield by_bucket(keys >> np.uint64(32) >> np.uint64(32 - power), keys=keys, counts=counts)
+                    yield by_bucket(keys >> np.uint64(32) >> np.uint64(32 - power), keys=keys, counts=counts, blocks=np.full(len(keys), row.block))
 
         def merge(rows: pd.DataFrame) -> pd.DataFrame:
-            keys, total, newest = _totals(rows)
+            keys, total, newest, blocks = _totals(rows)
             bucket = rows["bucket"].iloc[0]
             often = keys[(total >= min_count) & (keys & _LAST == 0)]
             bits = np.zeros(1 << (_BITS - power), np.uint8)
             bits[(often >> np.uint64(64 - _BITS)).astype(np.int64) - (int(bucket) << (_BITS - power))] = 1
             bits = zstandard.compress(np.packbits(bits, bitorder="little").tobytes(), 1)
             here = newest > 0
-            return pd.DataFrame([[bucket, keys[here].tobytes(), newest[here].tobytes(), bits]], columns=["bucket", "keys", "counts", "bits"])
+            arrays = {"keys": keys, "counts": newest, "blocks": blocks}
+            return pd.DataFrame({"bucket": [bucket], **{name: [x[here].tobytes()] for name, x in arrays.items()}, "bits": [bits]})
 
         shard = blocks.where(F.pmod(F.hash("block"), F.lit(SHARDS)) == step % SHARDS)
-        rows = shard.select("lang", "texts").mapInPandas(count_block, "bucket int, keys binary, counts binary")
+        rows = shard.select("block", "lang", "texts").mapInPandas(count_block, _COUNTS)
         rows = rows.withColumn("new", F.lit(True))
         for earlier in steps[1 - SHARDS :]:
-            rows = rows.union(earlier.select("bucket", "keys", "counts", F.lit(False)))
-        merged = rows.groupBy("bucket").applyInPandas(merge, "bucket int, keys binary, counts binary, bits binary")
+            rows = rows.union(earlier.select("bucket", "keys", "counts", "blocks", F.lit(False)))
+        merged = rows.groupBy("bucket").applyInPandas(merge, _COUNTS + ", bits binary")
         counted = stored(merged, "phrase-counts")
         now.destroy()
         done.destroy()
@@ -146,13 +150,13 @@ def _count_all(blocks: DataFrame, min_count: int) -> tuple[DataFrame, bytes]:
         reached.append(zstandard.compress(bits.tobytes(), 1))
 
     def frequent(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, total, _ = _totals(rows.assign(new=False))
-        return pd.DataFrame({"key": keys.view(np.int64), "n": total})[total >= min_count]
+        keys, total, _, blocks = _totals(rows.assign(new=False))
+        return pd.DataFrame({"key": keys.view(np.int64), "n": total, "block": blocks})[total >= min_count]
 
-    rows = steps[0].select("bucket", "keys", "counts")
+    rows = steps[0].drop("bits")
     for step in steps[1:]:
-        rows = rows.union(step.select("bucket", "keys", "counts"))
-    return stored(rows.groupBy("bucket").applyInPandas(frequent, "key long, n long"), "frequent-phrases"), reached[-1]
+        rows = rows.union(step.drop("bits"))
+    return stored(rows.groupBy("bucket").applyInPandas(frequent, "key long, n long, block long"), "frequent-phrases"), reached[-1]
 
 
 def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,7 +177,7 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 tails = np.stack([keys[length - k][at + k] for k in range(1, length)], 1)
                 inside = [keys[m][at + i] for m in range(2, length) for i in range(length - m + 1)]
                 inside = np.stack(inside, 1) if inside else np.zeros((len(at), 0), np.int64)
-                yield rows[["lang", "phrase"]].assign(key=keys[length][at], heads=list(heads), tails=list(tails), inside=list(inside))
+                yield rows.assign(key=keys[length][at], heads=list(heads), tails=list(tails), inside=list(inside))
 
 
 def collocations(documents: DataFrame, min_count: int = MIN_COUNT, most: int = MOST) -> DataFrame:
@@ -189,23 +193,29 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, most: int = M
     frequent, bits = _count_all(blocks, min_count)
     known = documents.sparkSession.sparkContext.broadcast(bits)
 
-    def list_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        often = _Known(known.value)
-        for batch in batches:
-            for row in batch.itertuples():
-                phrases = _Phrases(zstandard.decompress(row.texts), [row.lang])
-                texts, words = [None], len(phrases.words)
-                for length, at, keys, _ in phrases.grown(often):
-                    if length > 1:
-                        seen = often(keys) | (length == LONGEST)
-                        texts += [phrases.text(i, length) for i in at[seen][np.unique(keys[seen], return_index=True)[1]]]
-                yield pd.DataFrame({"lang": row.lang, "phrase": texts, "words": [words] + [0] * (len(texts) - 1)})
-
-    listed = blocks.select("lang", "texts").mapInPandas(list_phrases, "lang string, phrase string, words long")
-    listed = stored(listed.groupBy("lang", "phrase").agg(F.sum("words").alias("n")), "phrases")
-    shape = "lang string, phrase string, key long, heads array<long>, tails array<long>, inside array<long>"
-    found = listed.where("phrase is not null").select("lang", "phrase").mapInPandas(_parts, shape)
-    found = stored(found.join(frequent.withColumnRenamed("n", "a"), "key"), "frequent-phrases")
+    def name_phrases(left: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        """The texts of the frequent phrases that this block has to name, and a row with its number of words."""
+        often, parts = _Known(known.value), []
+        for row in left.itertuples():
+            phrases = _Phrases(zstandard.decompress(row.texts), [row.lang])
+            parts.append(pd.DataFrame({"lang": [row.lang], "phrase": None, "a": len(phrases.words)}))
+            for length, at, keys, _ in phrases.grown(often):
+                if length > 1:
+                    key, first = np.unique(keys.view(np.int64), return_index=True)
+                    _, mine, here = np.intersect1d(wanted["key"], key, assume_unique=True, return_indices=True)
+                    texts = [phrases.text(i, length) for i in at[first[here]]]
+                    parts.append(pd.DataFrame({"lang": row.lang, "phrase": texts, "a": wanted["n"].to_numpy()[mine]}))
+        return pd.concat(parts)
+
+    named = (
+        blocks.select("block", "lang", "texts")
+        .groupBy("block")
+        .cogroup(frequent.groupBy("block"))
+        .applyInPandas(name_phrases, "lang string, phrase string, a long")
+    )
+    named = stored(named, "phrases")
+    shape = "lang string, phrase string, a long, key long, heads array<long>, tails array<long>, inside array<long>"
+    found = stored(named.where("phrase is not null").mapInPandas(_parts, shape), "phrase-parts")
 
     longer = found.select("a", F.explode("inside").alias("key")).groupBy("key").agg(F.max("a").alias("longer"))
     whole = found.join(longer, "key", "left").where("longer is null or longer < a")
@@ -215,7 +225,7 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, most: int = M
     # products of counts may pass 64 bits, so they are decimals
     chance = "cast(l as decimal(19, 0)) * cast(r as decimal(19, 0))"
     score = F.expr(f"cast(1000 as decimal(4, 0)) * cast(a as decimal(17, 0)) * cast(n as decimal(17, 0)) div ({chance})")
-    totals = listed.where("phrase is null").select("lang", "n")
+    totals = named.where("phrase is null").groupBy("lang").agg(F.sum("a").alias("n"))
     scored = cuts.join(F.broadcast(totals), "lang").select("*", score.alias("score"))
     lowest = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "pos", "a", "l", "r", "n")).alias("cut"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
