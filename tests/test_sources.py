@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -27,7 +28,10 @@ def test_csv_keeps_empty_text_apart_from_null(spark, scratch_dir):
 def test_inventory_skips_hidden_files_and_recurses(spark, scratch_dir):
     os.makedirs(os.path.join(scratch_dir, "sub"))
     os.makedirs(os.path.join(scratch_dir, "_tmp"))
-    for name, size in (("a.parquet", 3), ("sub/B.parquet", 5), (".hidden", 1), ("_SUCCESS", 0), ("_tmp/x", 2)):
+    os.makedirs(os.path.join(scratch_dir, "_year=2024"))
+    os.makedirs(os.path.join(scratch_dir, "sub", ".year=2024"))
+    hidden = [(".hidden", 1), ("_SUCCESS", 0), ("_tmp/x", 2), ("_year=2024/f", 4), ("sub/.year=2024/f", 4)]
+    for name, size in [("a.parquet", 3), ("sub/B.parquet", 5), *hidden]:
         with open(os.path.join(scratch_dir, name), "wb") as handle:
             handle.write(b"x" * size)
     got = sorted(tuple(r) for r in staging.list_staged_files(spark, scratch_dir).collect())
@@ -59,6 +63,20 @@ def test_copy_into_matches_names_and_skips_loaded_files(spark, small, scratch_di
     assert loaded.where(F.col("amount").isNull()).count() == 2 * staged.where(F.col("AMOUNT").isNull()).count()
 
 
+def test_copy_into_takes_files_with_odd_names(spark, small, scratch_dir):
+    stage, target = os.path.join(scratch_dir, "stage 1"), os.path.join(scratch_dir, "target")
+    os.makedirs(os.path.join(stage, "_a=1"))
+    names = ["daily load 1.parquet", "50%.parquet", "a+b%20c.parquet", "[x]{y}*.parquet", "ü.parquet", "_a=1/hidden.parquet"]
+    for name in names:
+        shutil.copy(table_path(small, "warehouse_transactions"), os.path.join(stage, name))
+    rows = (len(names) - 1) * spark.read.parquet(table_path(small, "warehouse_transactions")).count()
+    assert staging.copy_into(spark, stage, target).count() == rows
+    assert staging.copy_into(spark, stage, target).count() == rows
+    unlogged = os.path.join(scratch_dir, "unlogged")
+    shutil.copytree(target, unlogged, ignore=shutil.ignore_patterns(staging.LOAD_LOG))
+    assert staging.copy_into(spark, stage, unlogged).count() == rows
+
+
 def test_month_read_prunes_partitions(spark, small, scratch_dir):
     from tidemark.plans.quality import clean_transactions
 
@@ -97,6 +115,20 @@ def test_typed_csv_reader(spark, scratch_dir):
     assert str(rows["T1"]) == "12.35" and rows["T2"] is None and str(rows["T3"]) == "1000.00"
 
 
+def test_typed_csv_readers_keep_empty_text_apart_from_null(spark, scratch_dir):
+    from tidemark.sources.tables import read_typed_accounts_csv, read_typed_transactions_csv
+
+    accounts, transactions = os.path.join(scratch_dir, "accounts.csv"), os.path.join(scratch_dir, "transactions.csv")
+    with open(accounts, "w", encoding="utf-8") as handle:  # made-up extracts without a header line
+        handle.write("A1,,Loan,2.005,\\N\n\\N,C1,,,Active\n")
+    with open(transactions, "w", encoding="utf-8") as handle:
+        handle.write("T1,,\\N,Deposit,\n")
+    found = {r.account_id: tuple(r) for r in read_typed_accounts_csv(spark, accounts).collect()}
+    assert found["A1"] == ("A1", "", "Loan", Decimal("2.01"), None)
+    assert found[None] == (None, "C1", "", None, "Active")
+    assert [tuple(r) for r in read_typed_transactions_csv(spark, transactions).collect()] == [("T1", "", None, "Deposit", None)]
+
+
 def test_copy_into_recovers_a_load_that_was_not_logged(spark, small, scratch_dir):
     stage = os.path.join(scratch_dir, "stage")
     os.makedirs(stage)

@@ -15,11 +15,14 @@ from tidemark.functions.banking import (
 )
 from tidemark.functions.dates import month_start, parse_date
 from tidemark.functions.numbers import (
+    add_totals,
     is_plain_decimal,
     money_avg,
     money_sum,
+    money_total,
     parse_decimal,
     parse_number,
+    total_value,
 )
 from tidemark.functions.text import is_blank, not_blank
 
@@ -27,6 +30,7 @@ __all__ = [
     "AMOUNT_HIGH",
     "AMOUNT_MEDIUM",
     "VALID_TYPES",
+    "add_totals",
     "amount_category",
     "direction",
     "is_blank",
@@ -34,10 +38,12 @@ __all__ = [
     "is_valid_type",
     "money_avg",
     "money_sum",
+    "money_total",
     "month_start",
     "net_amount",
     "not_blank",
     "parse_date",
     "parse_decimal",
     "parse_number",
+    "total_value",
 ]

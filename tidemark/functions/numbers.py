@@ -1,5 +1,7 @@
 """Parsing money text and summing money exactly."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -38,12 +40,28 @@ def is_plain_decimal(c: Column | str) -> Column:
     return F.trim(_col(c)).rlike(PLAIN_DECIMAL)
 
 
-def money_sum(c: Column | str) -> Column:
-    """Sum of non-NULL amounts, exact below 1e20, as double; NULL when there are none."""
+def money_total(c: Column | str) -> Column:
+    """Sum of non-NULL amounts that can be added up further without loss: see ``add_totals`` and ``total_value``."""
     exact = _col(c).try_cast(MONEY_SUM_TYPE)
     huge = F.sum(F.when(exact.isNull(), _col(c).cast("double")))
-    total = F.sum(exact).cast("double")
-    return F.coalesce(total + huge, total, huge)
+    return F.struct(F.sum(exact).alias("exact"), huge.alias("huge"))
+
+
+def add_totals(c: Column | str, over: Callable[[Column], Column] = lambda total: total) -> Column:
+    """Sum of totals that ``money_total`` gave; ``over`` may turn each sum into a window function."""
+    total = _col(c)
+    return F.struct(over(F.sum(total["exact"])).alias("exact"), over(F.sum(total["huge"])).alias("huge"))
+
+
+def total_value(total: Column) -> Column:
+    """A total as double; NULL when it has no amounts."""
+    exact = total["exact"].cast("double")
+    return F.coalesce(exact + total["huge"], exact, total["huge"])
+
+
+def money_sum(c: Column | str) -> Column:
+    """Sum of non-NULL amounts, exact below 1e20, as double; NULL when there are none."""
+    return total_value(money_total(c))
 
 
 def money_avg(c: Column | str) -> Column:

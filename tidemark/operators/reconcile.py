@@ -59,11 +59,13 @@ def reconcile_totals(
     )
 
 
-def reconcile_rows(source: DataFrame, target: DataFrame, key: str, compare: list[str]) -> DataFrame:
+def reconcile_rows(
+    source: DataFrame, target: DataFrame, key: str, compare: list[str], show: str | None = None
+) -> DataFrame:
     """Ids that do not match: extra, missing, duplicated (several target rows) or changed.
 
     ``compare`` columns are compared NULL-safely and exactly; ids with one equal row
-    on each side are left out.
+    on each side are left out. The compared column ``show`` is added, from the source if it has the id.
     """
     cols = [key, *compare]
     tagged = source.select(*cols, F.lit(True).alias("_source")).unionByName(
@@ -83,7 +85,8 @@ def reconcile_rows(source: DataFrame, target: DataFrame, key: str, compare: list
         .when(F.col("target_rows") > 1, "duplicated")
         .when((F.col("source_rows") == 1) & ~equal, "changed")
     )
-    return per_id.select(key, status.alias("status"), "source_rows", "target_rows").where(
+    shown = [F.coalesce(F.col(f"_s.{show}"), F.col(f"_t.{show}")).alias(show)] if show else []
+    return per_id.select(key, status.alias("status"), "source_rows", "target_rows", *shown).where(
         F.col("status").isNotNull()
     )
 

@@ -58,7 +58,7 @@ def is_valid_row(as_of: dt.date | str | None = None) -> Column:
     return F.coalesce(rule, F.lit(False))
 
 
-def _clean_projection(df: DataFrame) -> DataFrame:
+def clean_projection(df: DataFrame) -> DataFrame:
     return df.select(
         "transaction_id",
         "account_id",
@@ -135,7 +135,7 @@ def clean_transactions_of_accounts(
     # Hot accounts are counted on the raw key column alone: raw counts bound the
     # valid rows' counts from above, and the scan reads one column with no parsing.
     kept = keep_keys(unique, clean_ids, ACCOUNT, heavy_keys(raw_txn.select(ACCOUNT), ACCOUNT))
-    return _clean_projection(kept)
+    return clean_projection(kept)
 
 
 def classify_transactions(
@@ -155,13 +155,13 @@ def classify_transactions(
     ).withColumn("_quarantine_reason", quarantine_reason(F.col("_account_known"), as_of))
 
 
-def transaction_rejection_audit(
+def judge_rejected(
     raw_txn: DataFrame,
     raw_accounts: DataFrame,
     raw_customers: DataFrame,
     as_of: dt.date | str | None = None,
 ) -> DataFrame:
-    """Every raw row that is not clean, with exactly one reason."""
+    """Every raw row that is not clean, with ``rejection_reason``, ``_repeated`` and ``_account_clean``."""
     rows = classify_transactions(raw_txn, raw_accounts, raw_customers, as_of).where(~F.col("_is_clean"))
     reason = F.coalesce(
         F.col("_quarantine_reason"),
@@ -172,7 +172,17 @@ def transaction_rejection_audit(
         F.when(parse_date("transaction_date").isNull(), "MALFORMED_DATE"),
         F.lit("REJECTED_ACCOUNT"),
     )
-    return rows.select(*TRANSACTION_COLUMNS, reason.alias("rejection_reason"))
+    return rows.select(*TRANSACTION_COLUMNS, reason.alias("rejection_reason"), "_repeated", "_account_clean")
+
+
+def transaction_rejection_audit(
+    raw_txn: DataFrame,
+    raw_accounts: DataFrame,
+    raw_customers: DataFrame,
+    as_of: dt.date | str | None = None,
+) -> DataFrame:
+    """Every raw row that is not clean, with exactly one reason."""
+    return judge_rejected(raw_txn, raw_accounts, raw_customers, as_of).select(*TRANSACTION_COLUMNS, "rejection_reason")
 
 
 def normalize_transactions(clean: DataFrame) -> DataFrame:

@@ -28,6 +28,20 @@ AsOf = dt.date | str | None
 log = logging.getLogger(__name__)
 
 RAW_TABLES = ("customers_raw", "accounts_raw", "transactions_raw")
+LAYERS = (
+    *RAW_TABLES,
+    "customers_quarantine",
+    "accounts_quarantine",
+    "transactions_quarantine",
+    "customers_clean",
+    "accounts_clean",
+    "transactions_clean",
+    "transactions_partitioned",
+    "integrated",
+    "mart",
+)
+# Stores the rows that a function gives as a layer of some name, and returns them as stored.
+Store = Callable[..., DataFrame]
 
 
 def committed(spark: SparkSession, location: str) -> bool:
@@ -112,14 +126,13 @@ def build_clean_layers(
     spark: SparkSession, c: DataFrame, a: DataFrame, t: DataFrame, root: str, as_of: AsOf, resume: bool = False
 ) -> dict[str, DataFrame]:
     """Store clean customers, then accounts of stored clean customers, then their transactions."""
-    cc = stage(spark, lambda: customers.clean_customers(c), os.path.join(root, "customers_clean"), resume)
-    ca = stage(spark, lambda: accounts.clean_accounts_of_owners(a, cc), os.path.join(root, "accounts_clean"), resume)
-    ct = stage(
-        spark,
-        lambda: transactions.clean_transactions_of_accounts(t, ca, as_of),
-        os.path.join(root, "transactions_clean"),
-        resume,
-    )
+    return _clean_chain(c, a, t, as_of, lambda name, rows: stage(spark, rows, os.path.join(root, name), resume))
+
+
+def _clean_chain(c: DataFrame, a: DataFrame, t: DataFrame, as_of: AsOf, store: Store) -> dict[str, DataFrame]:
+    cc = store("customers_clean", lambda: customers.clean_customers(c))
+    ca = store("accounts_clean", lambda: accounts.clean_accounts_of_owners(a, cc))
+    ct = store("transactions_clean", lambda: transactions.clean_transactions_of_accounts(t, ca, as_of))
     return {"customers_clean": cc, "accounts_clean": ca, "transactions_clean": ct}
 
 
@@ -254,54 +267,48 @@ def migration_end_to_end(
     resume = resume and _noted(spark, at("_started")) == identity != _noted(spark, at("_finished"))
     if not resume:
         _note(spark, at("_started"), identity)
+    layers = build_layers(
+        spark, folder, as_of, lambda name, rows, partition_by=None: stage(spark, rows, at(name), resume, partition_by)
+    )
+    _note(spark, at("_finished"), identity)
+    counts = profile.row_counts({name: layers[name] for name in LAYERS})
+    return counts.withColumnRenamed("table_name", "layer")
+
+
+def build_layers(spark: SparkSession, folder: str, as_of: AsOf, store: Store) -> dict[str, DataFrame]:
+    """Build and store every layer from the raw extracts; independent ones as concurrent jobs."""
     layers: dict[str, DataFrame] = in_parallel(
-        {n: (lambda n=n: stage(spark, lambda: read_raw(spark, folder, n), at(n), resume)) for n in RAW_TABLES}
+        {n: (lambda n=n: store(n, lambda: read_raw(spark, folder, n))) for n in RAW_TABLES}
     )
     c, a, t = (layers[n] for n in RAW_TABLES)
     # quarantine tables and the parents-first clean chain only depend on the raw layers
     second = in_parallel(
         {
-            "customers_quarantine": lambda: stage(spark, lambda: customers.quarantine_customers(c), at("customers_quarantine"), resume),
-            "accounts_quarantine": lambda: stage(spark, lambda: accounts.quarantine_accounts(a, c), at("accounts_quarantine"), resume),
-            "transactions_quarantine": lambda: stage(
-                spark, lambda: transactions.quarantine_transactions(t, a, as_of), at("transactions_quarantine"), resume
+            "customers_quarantine": lambda: store("customers_quarantine", lambda: customers.quarantine_customers(c)),
+            "accounts_quarantine": lambda: store("accounts_quarantine", lambda: accounts.quarantine_accounts(a, c)),
+            "transactions_quarantine": lambda: store(
+                "transactions_quarantine", lambda: transactions.quarantine_transactions(t, a, as_of)
             ),
-            "clean": lambda: build_clean_layers(spark, c, a, t, root, as_of, resume),
+            "clean": lambda: _clean_chain(c, a, t, as_of, store),
         }
     )
     clean = second.pop("clean")
     layers.update(second)
     layers.update(clean)
     cc, ca, ct = layers["customers_clean"], layers["accounts_clean"], layers["transactions_clean"]
-    repeats = stage(spark, lambda: repeated_parent_keys(ca, cc), at("repeated_parent_keys"), resume)
+    repeats = store("repeated_parent_keys", lambda: repeated_parent_keys(ca, cc))
     repeated = repeats.count()
     if repeated:
         log.warning("%d normalised parent keys repeat; integrated rows multiply for them", repeated)
     third = in_parallel(
         {
-            "transactions_partitioned": lambda: stage(
-                spark, lambda: ct, at("transactions_partitioned"), resume, partition_by="year_month"
-            ),
-            "integrated": lambda: stage(spark, lambda: integrate.integrate(ct, ca, cc), at("integrated"), resume),
+            "transactions_partitioned": lambda: store("transactions_partitioned", lambda: ct, partition_by="year_month"),
+            "integrated": lambda: store("integrated", lambda: integrate.integrate(ct, ca, cc)),
         }
     )
     layers.update(third)
-    layers["mart"] = stage(spark, lambda: mart.transaction_mart(layers["integrated"]), at("mart"), resume)
-    _note(spark, at("_finished"), identity)
-    order = [
-        *RAW_TABLES,
-        "customers_quarantine",
-        "accounts_quarantine",
-        "transactions_quarantine",
-        "customers_clean",
-        "accounts_clean",
-        "transactions_clean",
-        "transactions_partitioned",
-        "integrated",
-        "mart",
-    ]
-    counts = profile.row_counts({name: layers[name] for name in order})
-    return counts.withColumnRenamed("table_name", "layer")
+    layers["mart"] = store("mart", lambda: mart.transaction_mart(layers["integrated"]))
+    return layers
 
 
 # Reference statements (DuckDB) over the raw extracts, used by tests.

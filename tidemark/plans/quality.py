@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import month_start, parse_date
 from tidemark.functions import sqltext as q
 from tidemark.operators import accounts, customers, profile, transactions, validate
-from tidemark.sources.tables import read_raw, read_raw_tables, typed_landing
+from tidemark.sources.tables import read_raw, read_raw_tables, typed_accounts, typed_landing
 
 AsOf = dt.date | str | None
 
@@ -80,6 +80,11 @@ def typed_landing_read(spark: SparkSession, folder: str) -> DataFrame:
     return typed_landing(read_raw(spark, folder, "transactions_raw"))
 
 
+def typed_accounts_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The account extract with the balance as a two-decimal number; unreadable balances become NULL."""
+    return typed_accounts(read_raw(spark, folder, "accounts_raw"))
+
+
 # Quarantine, clean layers and audits.
 
 

@@ -9,11 +9,12 @@ also after a crash (a row is only visible once its write job committed).
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -29,22 +30,34 @@ def _qualified(spark: SparkSession, folder: str) -> str:
     return fs.makeQualified(jvm_path).toString().rstrip("/")
 
 
+def _one_form(path: Column) -> Column:
+    """A file's path as plain text, whether it came from a listing or, percent-encoded, from a row's metadata."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
+def _decoded(path: Column) -> Column:
+    # a plus sign stands for itself in a file's URI
+    return _one_form(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))))
+
+
+def _listing(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """(path, name, size) of the files under ``folder``, the name relative to it; hidden files and folders left out."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+    prefix = _qualified(spark, folder) + "/"
+    path = F.col("path")
+    name = F.when(path.startswith(prefix), path.substr(len(prefix) + 1, 1 << 30)).otherwise(path)
+    listed = reader.load(folder).select(_one_form(path).alias("path"), name.alias("name"), F.col("length").alias("size"))
+    # Spark's own listing keeps folders such as _year=2024
+    return listed.where(~F.col("name").rlike("(^|/)[._]"))
+
+
 def list_staged_files(spark: SparkSession, folder: str) -> DataFrame:
     """(name, size) of every file under ``folder``; names relative, '/' separated.
 
-    Files and folders whose names start with '.' or '_' are skipped (Spark's file
-    listing leaves them out). Only the listing is read, never file contents.
+    Files and folders whose names start with '.' or '_' are skipped. Only the listing is read,
+    never file contents.
     """
-    prefix = _qualified(spark, folder) + "/"
-    listing = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path", "length")
-    )
-    return listing.select(
-        F.when(F.col("path").startswith(prefix), F.col("path").substr(len(prefix) + 1, 1 << 30))
-        .otherwise(F.col("path"))
-        .alias("name"),
-        F.col("length").cast("long").alias("size"),
-    )
+    return _listing(spark, folder).select("name", "size")
 
 
 _ARROW_TO_SPARK = {
@@ -168,51 +181,36 @@ def read_loaded(spark: SparkSession, target: str, schema: StructType = INTEGRATE
 LOAD_LOG = "_loaded"
 
 
-def _part_files(spark: SparkSession, target: str) -> set[str]:
-    """The table's Parquet part files (hidden folders such as the load log skipped)."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(target)
-        .select("path")
-    )
-    return {r[0] for r in listing.collect()}
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def _log_load(spark: SparkSession, target: str, staged: list[str], parts: set[str]) -> None:
-    """Record one committed load: the staged files it took and the part files it wrote."""
-    rows = [("staged", p) for p in staged] + [("part", p) for p in sorted(parts)]
-    entry = os.path.join(target, LOAD_LOG, uuid.uuid4().hex)
-    spark.createDataFrame(rows, "kind string, path string").coalesce(1).write.parquet(entry)
+def _load_log(spark: SparkSession, target: str) -> DataFrame:
+    """(kind, path) of all logged loads: the ``staged`` files they took and the ``part`` files they wrote."""
+    location, shape = os.path.join(target, LOAD_LOG), "kind string, path string"
+    if not _exists(spark, location):
+        return spark.createDataFrame([], shape)
+    return spark.read.schema(shape).option("recursiveFileLookup", "true").parquet(location)
 
 
-def loaded_files(spark: SparkSession, target: str, schema: StructType = INTEGRATED) -> set[str]:
-    """Staged files already in ``target``.
+def _literal(path: str) -> str:
+    """``path`` for a reader that would take brackets and stars as patterns."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def _unlogged(spark: SparkSession, target: str, log: DataFrame) -> DataFrame:
+    parts = log.where("kind = 'part'").select("path")
+    return _listing(spark, target, "*.parquet").select("path").join(parts, "path", "left_anti")
 
-    Read from the load log; only part files no log entry covers (a load that
-    committed its rows but stopped before logging) have their lineage column read.
-    """
-    logged_staged: set[str] = set()
-    logged_parts: set[str] = set()
-    if _exists(spark, os.path.join(target, LOAD_LOG)):
-        log = (
-            spark.read.schema("kind string, path string")
-            .option("recursiveFileLookup", "true")
-            .parquet(os.path.join(target, LOAD_LOG))
-        )
-        for kind, path in log.collect():
-            (logged_staged if kind == "staged" else logged_parts).add(path)
-    unlogged = sorted(_part_files(spark, target) - logged_parts)
-    if unlogged:
-        lineage = spark.read.schema(with_lineage(schema)).parquet(*unlogged).select(SOURCE_FILE).distinct()
-        logged_staged |= {r[0] for r in lineage.collect() if r[0] is not None}
-    return logged_staged
+
+def _recovered(spark: SparkSession, target: str, log: DataFrame, schema: StructType) -> DataFrame:
+    """Staged files of loads that committed their rows but stopped before logging, from the lineage column of their parts."""
+    unlogged = [_literal(r[0]) for r in _unlogged(spark, target, log).collect()]
+    if not unlogged:
+        return spark.createDataFrame([], "path string")
+    lineage = spark.read.schema(with_lineage(schema)).parquet(*unlogged)
+    return lineage.select(_decoded(F.col(SOURCE_FILE)).alias("path")).where("path is not null").distinct()
 
 
 def copy_into(spark: SparkSession, staged: str, target: str, schema: StructType = INTEGRATED) -> DataFrame:
@@ -221,16 +219,22 @@ def copy_into(spark: SparkSession, staged: str, target: str, schema: StructType
     The target is created empty with the fixed schema when missing. Files are told
     apart by path; their rows keep duplicates exactly as staged. Each load is
     recorded in a small log next to the data (hidden from readers of the table),
-    so deciding what is already loaded does not scan the table.
+    so deciding what is already loaded does not scan the table. The log and the
+    listings are compared as tables; only the paths still to load reach the driver.
     """
     if not _exists(spark, target):
         create_empty(spark, with_lineage(schema), target)
-    staged_df = spark.read.parquet(staged)
-    staged_files = {r[0] for r in staged_df.select(F.col("_metadata.file_path")).distinct().collect()}
-    pending = sorted(staged_files - loaded_files(spark, target, schema))
+    log = _load_log(spark, target)
+    recovered = _recovered(spark, target, log, schema)
+    loaded = log.where("kind = 'staged'").select("path").union(recovered)
+    waiting = _listing(spark, staged).select("path").join(loaded, "path", "left_anti")
+    pending = sorted(r[0] for r in waiting.collect())
     if pending:
-        before = _part_files(spark, target)
-        fresh = spark.read.option("mergeSchema", "true").parquet(*pending)
+        fresh = spark.read.option("mergeSchema", "true").parquet(*map(_literal, pending))
         append_table(by_name(fresh, schema, F.col("_metadata.file_path").alias(SOURCE_FILE)), target)
-        _log_load(spark, target, pending, _part_files(spark, target) - before)
+        taken = spark.createDataFrame([(path,) for path in pending], "path string").union(recovered)
+        entry = taken.select(F.lit("staged").alias("kind"), "path").union(
+            _unlogged(spark, target, log).select(F.lit("part").alias("kind"), "path")
+        )
+        entry.coalesce(1).write.parquet(os.path.join(target, LOAD_LOG, uuid.uuid4().hex))
     return read_loaded(spark, target, schema)

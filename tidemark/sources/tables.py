@@ -47,8 +47,10 @@ def _csv(spark: SparkSession, path: str, name: str, header: bool, multi_line: bo
     return reader.option("escape", '"').option("multiLine", multi_line).csv(path)
 
 
-def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
-    """A comma-separated raw extract with one header line, every field as text.
+def read_raw_csv(
+    spark: SparkSession, path: str, name: str, multi_line: bool = False, header: bool = True
+) -> DataFrame:
+    """A comma-separated raw extract, by default with one header line, every field as text.
 
     ``multi_line`` allows line breaks inside quoted fields; each file is then read by one task.
 
@@ -57,7 +59,7 @@ def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = F
     and ``\\N`` becomes NULL.
     """
     schema = RAW_SCHEMAS[name]
-    df = _csv(spark, path, name, True, multi_line)
+    df = _csv(spark, path, name, header, multi_line)
     return df.select(
         *[
             F.when(F.coalesce(F.col(c), F.lit("")) == "\\N", F.lit(None))
@@ -74,13 +76,12 @@ def read_typed_transactions_csv(spark: SparkSession, path: str, header: bool = F
     Every field is read as text first (so nothing is lost to the reader), then the
     amount becomes DECIMAL(15,2) by ``typed_landing``; unreadable amounts are NULL.
     """
-    return typed_landing(_csv(spark, path, "transactions_raw", header))
+    return typed_landing(read_raw_csv(spark, path, "transactions_raw", header=header))
 
 
 def read_typed_accounts_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """An account extract in CSV text with its balance as DECIMAL(15,2); unreadable ones are NULL."""
-    text = _csv(spark, path, "accounts_raw", header)
-    return text.withColumn("balance", parse_decimal("balance", 15, 2))
+    return typed_accounts(read_raw_csv(spark, path, "accounts_raw", header=header))
 
 
 def read_layer(spark: SparkSession, location: str) -> DataFrame:
@@ -109,10 +110,22 @@ def typed_landing(raw_txn: DataFrame) -> DataFrame:
     )
 
 
-# Reference statement (DuckDB) over the raw extract, used by tests.
+def typed_accounts(raw_accounts: DataFrame) -> DataFrame:
+    """Accounts in the typed landing layer: text kept, balance as DECIMAL(15,2) by the same rules."""
+    return raw_accounts.withColumn("balance", parse_decimal("balance", 15, 2))
 
-TYPED_LANDING_SQL = r"""
+
+# Reference statements (DuckDB) over the raw extracts, used by tests.
+
+_CENTS = r"""CASE WHEN regexp_full_match(trim({0}), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(trim({0}) AS DECIMAL(15,2)) END AS {0}"""
+
+TYPED_LANDING_SQL = f"""
 SELECT transaction_id, account_id, transaction_date, transaction_type,
-       CASE WHEN regexp_full_match(trim(amount), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-            THEN TRY_CAST(trim(amount) AS DECIMAL(15,2)) END AS amount
+       {_CENTS.format("amount")}
 FROM transactions_raw"""
+
+TYPED_ACCOUNTS_SQL = f"""
+SELECT account_id, customer_id, account_type,
+       {_CENTS.format("balance")}, status
+FROM accounts_raw"""
