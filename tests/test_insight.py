@@ -8,8 +8,8 @@ import math
 from pyspark.sql import functions as F
 
 from conftest import as_bag
-from tidemark.operators import customer_base, history, summaries
-from tidemark.plans import insight, quality
+from tidemark.operators import customer_base, history, masking, summaries
+from tidemark.plans import insight, migration, quality
 from tidemark.sources.tables import read_raw, read_warehouse
 
 TRANSACTIONS = "transaction_id string, account_id string, transaction_date date, transaction_type string, amount double"
@@ -76,6 +76,29 @@ def test_profiles_count_a_transaction_once_for_each_owner(spark):
     assert numbers == {"C1": (2, 3.0, 1, 7.0), "C2": (1, 5.0, 1, 7.0), "C3": (0, 0.0, 0, 0.0)}
 
 
+def test_masked_copies_keep_defects_and_links(spark, odd, scratch_dir):
+    found = insight.masked_extract_copy(spark, odd, "made-up secret", scratch_dir)
+    names = ("customers_raw", "accounts_raw", "transactions_raw")
+    originals = [read_raw(spark, odd, name) for name in names]
+    expected = masking.linked_rows(*originals)
+    counts = ["city", "segment", "account_rows", "transaction_rows"]
+    assert as_bag(found.select(*counts).collect()) == as_bag(expected.select(*counts).collect())
+    assert as_bag(quality.raw_quality_profile(spark, scratch_dir).collect()) == as_bag(quality.raw_quality_profile(spark, odd).collect())
+    assert as_bag(migration.migration_end_to_end(spark, scratch_dir).collect()) == as_bag(migration.migration_end_to_end(spark, odd).collect())
+    for name, original in zip(names, originals, strict=True):
+        copy = read_raw(spark, scratch_dir, name)
+        for column in set(masking.MASKED) & set(copy.columns):
+            shown = copy.select(F.trim(column).alias("x")).where("x != ''").join(original.select(F.trim(column).alias("x")), "x", "left_semi")
+            assert shown.isEmpty() and copy.select(column).distinct().count() == original.select(column).distinct().count()
+    assert as_bag(insight.masked_extract_copy(spark, odd, "made-up secret").collect()) == as_bag(found.collect())
+
+
+def test_stand_ins_keep_white_space(spark):
+    texts = spark.createDataFrame([(x,) for x in (" \tAnn Lee \n", "Ann Lee", "ann lee", " ", "", None)], "customer_name string")
+    shown = [r[0] for r in texts.select(masking.stand_in("customer_name", "k")).collect()]
+    assert shown[0] == f" \t{shown[1]} \n" and shown[1] != shown[2] and shown[3:] == [" ", "", None]
+
+
 def test_rolling_activity_stays_within_its_error_bounds(spark, data_root):
     folder = f"{data_root}/sf0.01"
     rows = [(r.TRANSACTION_DATE, r.ACCOUNT_ID, r.AMOUNT) for r in read_warehouse(spark, folder).collect()]

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import money_sum
+from tidemark.functions import money_sum, not_blank
 
 
 def stage_metrics(df: DataFrame, key: str = "transaction_id", amount: str = "amount", by: tuple[str, ...] = ()) -> DataFrame:
@@ -91,6 +91,31 @@ def reconcile_rows(
     )
 
 
+def audit_trail(rejected: DataFrame, clean: DataFrame, loaded: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """One row per id of three layers: its outcome, the reasons of its rejected rows, and its rows before and after.
+
+    Blank ids share the row of the empty text. Everything is counted in one grouped pass over the ids.
+    """
+    none = F.lit(None).cast("string")
+    sides = rejected.select(key, F.col("rejection_reason").alias("reason"), F.lit("rejected").alias("side"))
+    for side, rows in (("clean", clean), ("loaded", loaded)):
+        sides = sides.union(rows.select(key, none, F.lit(side)))
+    found = sides.groupBy(F.when(not_blank(key), F.col(key)).otherwise("").alias(key)).agg(
+        F.count_if(F.col("side") != "loaded").alias("raw_rows"),
+        F.count_if(F.col("side") == "loaded").alias("warehouse_rows"),
+        F.bool_or(F.col("side") == "clean").alias("clean"),
+        F.collect_set("reason").alias("reasons"),
+    )
+    there = F.col("warehouse_rows") > 0
+    outcome = (
+        F.when(F.col("clean"), F.when(there, "loaded").otherwise("not_loaded"))
+        .when(F.col("raw_rows") == 0, "unknown")
+        .otherwise(F.when(there, "loaded_though_rejected").otherwise("rejected"))
+    )
+    reasons = F.when(F.size("reasons") > 0, F.concat_ws(",", F.sort_array("reasons")))
+    return found.select(key, outcome.alias("outcome"), reasons.alias("rejection_reasons"), "raw_rows", "warehouse_rows")
+
+
 def merge_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Upsert ``source`` into ``target`` by ``key``: one row per distinct key.
 

@@ -183,8 +183,35 @@ def reconcile_stage_rows(spark: SparkSession, folder: str, as_of: AsOf = None) -
     return reconcile.reconcile_rows(_clean_txn(spark, folder, as_of), _loaded(spark, folder), "transaction_id", compare)
 
 
+def migration_audit_trail(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Where every transaction id of the extract and the warehouse copy ended, and why."""
+    c, a, t = read_raw_tables(spark, folder)
+    rejected = transactions.transaction_rejection_audit(t, a, c, as_of)
+    return reconcile.audit_trail(rejected, _clean_txn(spark, folder, as_of), _loaded(spark, folder))
+
+
 # Reference statements (DuckDB), used by tests.
 
+MIGRATION_AUDIT_TRAIL_SQL = f"""
+WITH {q.clean_ctes()},
+rejected AS ({transactions.TRANSACTION_REJECTION_AUDIT_SQL}),
+sides AS (
+    SELECT transaction_id, NULL AS reason, 0 AS clean, 1 AS raw, 0 AS loaded FROM transactions_raw
+    UNION ALL SELECT transaction_id, rejection_reason, 0, 0, 0 FROM rejected
+    UNION ALL SELECT transaction_id, NULL, 1, 0, 0 FROM clean_transactions
+    UNION ALL SELECT TRANSACTION_ID, NULL, 0, 0, 1 FROM warehouse_transactions
+),
+ids AS (
+    SELECT CASE WHEN {q.blank('transaction_id')} THEN '' ELSE transaction_id END AS id, SUM(raw) AS raw, SUM(loaded) AS loaded,
+           MAX(clean) AS clean, string_agg(DISTINCT reason, ',' ORDER BY reason) AS reasons
+    FROM sides GROUP BY 1
+)
+SELECT id AS transaction_id,
+       CASE WHEN clean = 1 AND loaded > 0 THEN 'loaded' WHEN clean = 1 THEN 'not_loaded' WHEN raw = 0 THEN 'unknown'
+            WHEN loaded > 0 THEN 'loaded_though_rejected' ELSE 'rejected' END AS outcome,
+       reasons AS rejection_reasons, CAST(raw AS BIGINT) AS raw_rows, CAST(loaded AS BIGINT) AS warehouse_rows
+FROM ids"""
+
 _WAREHOUSE_LOWER = ", ".join(f"{f.name.upper()} AS {f.name}" for f in INTEGRATED.fields)
 
 WAREHOUSE_COPY_INTO_SQL = f"SELECT {_WAREHOUSE_LOWER} FROM warehouse_transactions"
