@@ -30,7 +30,7 @@ PIECE_BYTES = 32_000
 MARGIN = 0.01
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
 _SCHEMA = "lang_pred string, score double, certain boolean"
 
 
@@ -51,11 +51,16 @@ def dictionaries(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[s
     return {lang: text for lang, text in texts.items() if text}
 
 
+def has_letter(text: str) -> bool:
+    """Whether ``text`` has a letter; signs such as ½ and ² are none."""
+    return any(found[0].isalpha() for found in _LETTER_OR_NUMBER.finditer(text))
+
+
 def identify(texts: pd.Series, compressors: dict[str, zstandard.ZstdCompressor]) -> pd.DataFrame:
     """Language, confidence from 0 to 1 and certainty of each text; ``und`` for texts without letters."""
     rows = []
     for text in texts:
-        if not compressors or text is None or not _LETTER.search(text):
+        if not compressors or text is None or not has_letter(text):
             rows.append((UNKNOWN, 0.0, False))
             continue
         data = text.encode("utf-8", "replace")

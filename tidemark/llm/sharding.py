@@ -1,17 +1,18 @@
 """Splitting documents into shards of nearly equal bytes, equal texts together.
 
 Texts fall into 16,384 groups by hash; a group is never divided. A group larger than an
-even share gets a shard of its own. The others, in order of their hash, are cut into
+even share gets a shard of its own. The others are put in some order and cut into
 contiguous runs: a binary search finds the smallest capacity for which filling one shard
 after the other suffices, and the cuts are then placed as near to even as that capacity
-allows. The search reads one number per group, so its input has the same small size for
+allows. Of ``ORDERS`` random orders, the one with the most even shards is taken. The search reads one number per group, so its input has the same small size for
 any corpus; documents themselves are grouped, placed and numbered by Spark.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from random import Random
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tidemark.llm.tables import read_table, stored
 SHARDS = 16
 GROUPS = 1 << 14
 CELLS = 1 << 10
+ORDERS = 64
 
 
 def smallest_capacity(ends: list[int], shards: int) -> int:
@@ -69,22 +71,26 @@ def cut_evenly(ends: list[int], shards: int) -> list[int]:
     return cuts
 
 
-def place_groups(sizes: dict[int, int], shards: int) -> tuple[list[int], list[int]]:
-    """(groups with a shard of their own, first group of each further shard but the first).
-
-    Groups with their own shard come first; the others follow in order.
-    """
-    rest, own = dict(sorted(sizes.items())), []
+def place_groups(sizes: dict[int, int], shards: int) -> dict[int, int]:
+    """The shard of each group. Groups too large to share one come first, each in a shard of its own."""
+    rest, placed = dict(sorted(sizes.items())), {}
     for group in sorted(sizes, key=lambda g: (-sizes[g], g)):
-        left = shards - len(own)
+        left = shards - len(placed)
         if left == 1 or sizes[group] * left <= sum(rest.values()):
             break
-        own.append(group)
+        placed[group] = len(placed)
         del rest[group]
-    if not rest:
-        return own, []
-    order = [*rest, GROUPS]
-    return own, [order[i] for i in cut_evenly(list(accumulate(rest.values())), shards - len(own))]
+    best, spread = {}, None
+    for seed in range(ORDERS):
+        order = list(rest)
+        Random(seed).shuffle(order)
+        ends = list(accumulate(rest[group] for group in order))
+        cuts = cut_evenly(ends, shards - len(placed)) if order else []
+        parts = [b - a for a, b in pairwise([0, *[ends[cut - 1] if cut else 0 for cut in cuts], *ends[-1:]])]
+        if spread is None or max(parts, default=0) - min(parts, default=0) < spread:
+            spread = max(parts, default=0) - min(parts, default=0)
+            best = {group: len(placed) + bisect_right(cuts, at) for at, group in enumerate(order)}
+    return placed | best
 
 
 def sharded(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -106,12 +112,9 @@ def sharded(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
         "document-sizes",
     )
     sizes = {r.group: r.bytes for r in rows.groupBy("group").agg(F.sum("size").alias("bytes")).collect()}
-    own, firsts = place_groups(sizes, shards)
-    shard = F.lit(len(own))
-    for first in firsts:
-        shard += (F.col("group") >= first).cast("int")
-    for i, group in enumerate(own):
-        shard = F.when(F.col("group") == group, i).otherwise(shard)
+    placed = place_groups(sizes, shards)
+    # one number per group, so the list is as short for any corpus
+    shard = F.element_at(F.lit([placed.get(group, 0) for group in range(GROUPS)]), F.col("group") + 1)
     rows = rows.withColumn("shard", shard)
     # slots are counted cell by cell, so that no task numbers a whole shard
     cells = rows.groupBy("shard", "cell").agg(F.count("*").alias("n"))

@@ -60,14 +60,14 @@ class Encoder:
 
     Both kinds of tokenizer in use split a text before white space that follows something
     else and encode the words independently, so a word's ids can be remembered. Texts with
-    runs of white space or unusual kinds of it are encoded whole. Names of special tokens in a
-    text are ordinary text.
+    runs of white space or unusual kinds of it are encoded whole, and so are those that hold the
+    name of a special token, which stands for that token.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._words = _Words(self._tokenizer)
 
     @classmethod
@@ -82,7 +82,7 @@ class Encoder:
         last = b"" if end is None else end.to_bytes(4, "little")
         if not text:
             return last
-        if any(run in text for run in _RUNS) or _OTHER_SPACE.search(text):
+        if any(x in text for x in (*_RUNS, *self._special)) or _OTHER_SPACE.search(text):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() + last
         first, *words = text.replace("\n", " \n").split(" ")
         return b"".join((self._words.encoded(first), *map(self._words.__getitem__, words), last))
