@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -45,6 +46,7 @@ def no_documents(spark):
 def test_remembered_words_give_the_tokenizers_own_ids(name):
     encoder, plain = Encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
     odd = ["a  b\n\n c", "\n x", "x \n", "it's I'll ÄÖ ΟΔΟΣ. 12,5. a.b.,", "tab\tb", "., a", "x.\n'll", "½. ²,", "中文。", "é a"]
+    odd += ["a<|endoftext|> b", "<|startoftext|>", "<|endoftext|", " <|EndOfText|> x"]
     for text in odd + [r[1] or "" for r in ROWS]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
@@ -176,6 +178,21 @@ def test_shards_are_even_and_slots_gapless(documents, no_documents):
     assert sharding.sharded(no_documents).count() == 0
 
 
+def test_shards_report_is_whole_and_even(spark, small):
+    rows = sharding.sharding_report(spark, small).collect()
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    assert {r.doc_id: (r.size, r.text_crc32, r.law, r.grown_shard) for r in rows} == {
+        i: (len(text) + 1, crc32(text), "bytes", None) for i, text in texts.items()
+    }
+    sizes, groups = Counter(), Counter()
+    for r in rows:
+        sizes[r.shard] += r.size
+        groups[texts[r.doc_id]] += r.size
+    assert set(sizes) == set(range(16))
+    even = sum(sizes.values()) / 16
+    assert max(sizes.values()) <= max(1.1 * even, *groups.values())
+
+
 def test_smallest_capacity_is_the_best_of_all_cuts():
     sizes = [5, 1, 9, 3, 3, 7, 2]
     ends = list(np.cumsum(sizes))
@@ -187,6 +204,11 @@ def test_smallest_capacity_is_the_best_of_all_cuts():
     assert max(sum(sizes[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)) == best
 
 
+def test_signs_are_not_letters():
+    assert not any(language.has_letter(text) for text in ("", "½ ²", "12 ١ _ — 😀"))
+    assert all(language.has_letter(text) for text in ("½ a", "é", "中", "ª"))
+
+
 def test_near_copies_share_a_group(spark, documents, no_documents):
     groups = {r.doc_id: r.group_id for r in near_copies.near_copies(documents).collect()}
     assert groups[100] == groups[101] == groups[3] == 3 and groups[102] == groups[4] == 4
