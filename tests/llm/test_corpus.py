@@ -303,6 +303,9 @@ def test_models_hold_on_texts_they_have_not_seen(spark, data_root, documents, no
     assert found.where("lang_pred = lang").count() >= 0.95 * found.count()
     unlabelled = quality.train(documents, labels.limit(0))
     assert {r[0] for r in quality.scored(documents, unlabelled).select("quality_score").collect()} == {0.5}
+    clashing = documents.withColumn("quality_score", F.lit("mine"))
+    kept = quality.good_documents(clashing, labels)
+    assert kept.columns == clashing.columns and kept.where("quality_score != 'mine'").isEmpty()
     und = language.with_language(documents, language.dictionaries(documents)).where("language.lang_pred = 'und'")
     assert und.count() == 3
     assert language.with_language(no_documents, {}).count() == 0

@@ -2,10 +2,10 @@
 
 A text's features are the byte trigrams that occur in it, hashed into 2^16 places, and how
 often a word repeats the one before it, in powers of two. Each is
-scaled by the log ratio of its frequency in good and in bad texts, counted over all labelled
-documents; a linear model with hinge loss is then fitted to the scaled features by dual
-coordinate descent. The fit uses at most ``FIT_ROWS`` labelled documents, chosen by a hash
-of their id; the model is one weight per place, whatever the size of the corpus.
+scaled by the log ratio of its frequency in good and in bad texts; a linear model with hinge
+loss is then fitted to the scaled features by dual coordinate descent. Both learn from at most
+``FIT_ROWS`` labelled documents, chosen by a hash of their id, so that texts are never shuffled
+to meet their labels. The model is one weight per place, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_table, stored
+from tidemark.llm.tables import read_table
 
 PLACES = 1 << 16
 # The first places say that at least 1, 2, 4, ... words, or this share of all, repeat the word before.
@@ -84,19 +84,24 @@ def descend(rows: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, cost:
     return weights, bias
 
 
-def _count_and_sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Feature counts by label of one task's documents, and the features of the sampled ones."""
-    seen, counts = np.zeros(PLACES, bool), np.zeros((2, PLACES), np.int64)
+def _packed(found: np.ndarray) -> bytes:
+    """Places in at most ``PLACES / 8`` bytes: a list of them, or one bit for each place there is."""
+    if 16 * len(found) < PLACES:
+        return found.astype(np.uint16).tobytes()
+    bits = np.zeros(PLACES, bool)
+    bits[found] = True
+    return np.packbits(bits).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    whole = 8 * len(data) == PLACES
+    return np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8))) if whole else np.frombuffer(data, np.uint16).astype(np.int64)
+
+
+def _list_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    seen = np.zeros(PLACES, bool)
     for batch in batches:
-        rows = []
-        for text, label, chosen in zip(batch["text"], batch["label"], batch["chosen"], strict=True):
-            found = features(text, seen)
-            counts[label][found] += 1
-            if chosen:
-                rows.append((None, None, None, label, found.tobytes()))
-        yield pd.DataFrame(rows, columns=["place", "bad", "good", "label", "features"])
-    found = np.flatnonzero(counts.any(axis=0))
-    yield pd.DataFrame({"place": found, "bad": counts[0][found], "good": counts[1][found], "label": None, "features": None})
+        yield batch[["doc_id", "label"]].assign(features=[_packed(features(text, seen)) for text in batch["text"]])
 
 
 def train(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
@@ -109,35 +114,34 @@ def train(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
         .groupBy("doc_id")
         .agg(F.min("quality").cast("int").alias("label"))
-        .withColumn("draw", F.xxhash64("doc_id"))
-    )
-    last = known.orderBy("draw").limit(fit_rows).agg(F.max("draw")).first()[0]
-    learned = (
-        documents.where(~held_out())
-        .select("doc_id", "text")
-        .join(known.withColumn("chosen", F.col("draw") <= F.lit(last)), "doc_id")
-        .select("text", "label", "chosen")
-        .mapInPandas(_count_and_sample, "place int, bad long, good long, label int, features binary")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(fit_rows)
     )
-    learned = stored(learned, "quality-features")
-    counted = learned.where("place is not null").groupBy("place").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    sample = learned.where("features is not null").select("label", "features").toPandas()
+    texts = documents.where(~held_out()).select("doc_id", "text")
+    # at most ``fit_rows`` short rows
+    learned = texts.join(F.broadcast(known), "doc_id").mapInPandas(_list_features, "doc_id long, label int, features binary")
+    # one text for each id, and the same order in every run
+    sample = learned.groupBy("doc_id").agg(F.min(F.struct("label", "features")).alias("row")).select("doc_id", "row.*")
+    sample = sample.toPandas().sort_values("doc_id")
     if sample["label"].nunique() < 2:
         return Model(np.zeros(PLACES), 0.0, 1.0)
-    counted = counted.toPandas()
+    rows = [_unpacked(data) for data in sample["features"]]
     frequency = np.ones((2, PLACES))
-    frequency[0][counted["place"]] += counted["bad"]
-    frequency[1][counted["place"]] += counted["good"]
+    for label, found in zip(sample["label"], rows, strict=True):
+        frequency[label][found] += 1
     ratios = np.log(frequency[1] / frequency[1].sum()) - np.log(frequency[0] / frequency[0].sum())
-    rows = [np.frombuffer(f, np.int32) for f in sample["features"]]
     weights, bias = descend(rows, sample["label"].to_numpy() * 2 - 1, ratios)
     return Model((weights * ratios).astype(np.float32), bias, 4.0)
 
 
+def text_score(model: Model) -> Column:
+    """The score of the column ``text``."""
+    return F.pandas_udf(lambda texts: pd.Series(model.scores(texts)), "double")("text")
+
+
 def scored(documents: DataFrame, model: Model) -> DataFrame:
-    """``documents`` with the column ``quality_score`` appended (and no other change)."""
-    score = F.pandas_udf(lambda texts: pd.Series(model.scores(texts)), "double")
-    return documents.withColumn("quality_score", score("text"))
+    """``documents`` with the column ``quality_score`` appended, or replaced if there is one."""
+    return documents.withColumn("quality_score", text_score(model))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,5 +158,4 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` with a quality score of at least one half, columns as they are."""
-    model = train(documents, labels)
-    return scored(documents, model).where("quality_score >= 0.5").drop("quality_score")
+    return documents.where(text_score(train(documents, labels)) >= 0.5)
