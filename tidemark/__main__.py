@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from tidemark.plans import estimates, injection, migration, quality, streams, warehouse
+from tidemark.plans import catalog, estimates, injection, insight, migration, quality, repair, streams, warehouse
 from tidemark.session import build_session
 
-JOB_MODULES = (quality, migration, warehouse, injection, estimates, streams)
+JOB_MODULES = (quality, migration, warehouse, injection, estimates, streams, repair, insight, catalog)
 
 
 def available_jobs() -> dict:
