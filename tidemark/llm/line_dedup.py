@@ -20,12 +20,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_table, stored
+from tidemark.llm.tables import parted, read_table, stored
 from tidemark.llm.words import rolling
 
 MIN_WORDS = 20
-# A bit set of 2 MB tells apart most texts that keep all lines.
-BITS = 1 << 24
 
 
 def runs(lines: list[int], words: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,24 +161,6 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     )
 
 
-def _parted(documents: DataFrame, gone: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``documents`` whose text may have the hash of one in ``gone``, and those whose text surely has not.
-
-    The hashes become bits in a table that is small for any corpus and so can be broadcast.
-    """
-    place = F.pmod(F.col("hash"), F.lit(BITS))
-    bits = gone.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    place = F.pmod(F.xxhash64(documents["text"]), F.lit(BITS))
-    bits = F.broadcast(bits.select(F.struct("bucket", "bits").alias("_set")))
-    found = documents.join(bits, F.bitmap_bucket_number(place) == F.col("_set.bucket"), "left")
-    at = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring(F.col("_set.bits"), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    known = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
-    return found.where(known).drop("_set"), found.where(~known).drop("_set")
-
-
 def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with repeated passages deleted, and ``lines_deleted`` appended.
 
@@ -189,7 +169,7 @@ def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
     """
     gone = stored(repeated_lines(documents, min_words), "repeated-lines")
     # texts that keep all lines are not shuffled
-    documents, whole = _parted(documents, gone)
+    documents, whole = parted(documents, gone.select("hash"), F.xxhash64(documents["text"]))
     gone = gone.select(F.struct("doc_id", "hash", "gone").alias("_gone"))
     same = documents["doc_id"].eqNullSafe(F.col("_gone.doc_id")) & (F.xxhash64(documents["text"]) == F.col("_gone.hash"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone.gone", i))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemark.session import run_folder
 
+# A bit set of 2 MB tells apart most texts that a job leaves as they are.
+BITS = 1 << 24
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -30,6 +32,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def parted(rows: DataFrame, hashes: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` may be among the 64-bit ``hashes`` (one column), and those whose key surely is not.
+
+    The hashes become bits in a table that is small for any corpus and so can be broadcast.
+    """
+    place = F.pmod(F.col(hashes.columns[0]), F.lit(BITS))
+    bits = hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    place = F.pmod(key, F.lit(BITS))
+    bits = F.broadcast(bits.select(F.struct("bucket", "bits").alias("_set")))
+    found = rows.join(bits, F.bitmap_bucket_number(place) == F.col("_set.bucket"), "left")
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(F.col("_set.bits"), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return found.where(known).drop("_set"), found.where(~known).drop("_set")
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     return F.translate(text, UPPER, UPPER.lower())
