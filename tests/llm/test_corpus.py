@@ -241,6 +241,35 @@ def test_pairs_at_the_least_similarity_nearly_always_meet():
     assert met >= 97
 
 
+def test_word_bits_never_rule_out_near_copies():
+    pick = np.random.default_rng(5)
+    for edits in range(0, 60, 3):
+        a = pick.integers(0, 400, 300).astype(np.uint64)
+        b = np.delete(a, pick.choice(300, edits, replace=False))
+        b[pick.choice(len(b), edits, replace=False)] += np.uint64(1000)
+        bits = [np.unpackbits(near_copies.word_bits(x).view(np.uint8)).astype(bool) for x in (a, b)]
+        assert (bits[0] & ~bits[1]).sum() <= 2 * edits and (bits[1] & ~bits[0]).sum() <= edits
+    assert not near_copies.word_bits(np.empty(0, np.uint64)).any()
+
+
+def test_groups_of_texts_with_a_common_passage_equal_all_pairs(spark):
+    """Many unlike texts share half of their words; only the planted variants are near copies."""
+    pick = np.random.default_rng(6)
+    passage = [f"p{i}" for i in range(40)]
+    texts = [[f"w{x}" for x in pick.integers(0, 9000, 40)] for _ in range(120)]
+    texts += [[*text[:10], "changed", *text[12:]] for text in texts[:30]]
+    texts = [passage + text for text in texts]
+    codes = {word: i for i, word in enumerate(sorted({word for text in texts for word in text}))}
+    coded = [np.array([codes[word] for word in text], np.uint32) for text in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in np.flatnonzero(near_copies.similar([coded[i]] * i, coded[:i])) if i else ():
+            group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
+
+
 def test_banded_alignment_is_edit_distance():
     pick = np.random.default_rng(2)
 
