@@ -287,6 +287,16 @@ def test_banded_alignment_is_edit_distance():
     assert near_copies.similar(a, b).tolist() == expected
 
 
+def test_strings_around_a_crowded_gram_are_never_broadcast(spark):
+    shared, own = prose(1, 60).encode(), [prose(i, 40).encode() for i in range(2, 6)]
+    sizes = [(1, 336), (1, 336), (3, 250), (2, 199)]
+    rows = [(7, i, n, 100, (own[i][:100] + shared)[:size]) for i, (n, size) in enumerate(sizes)]
+    around = spark.createDataFrame(rows, "gram long, around long, n long, lead int, data binary")
+    found = repeats._counted(around)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == sorted(repeats.repeated_strings(around.toPandas()).itertuples(index=False, name=None))
+
+
 def test_repeated_passages_stay_in_the_first_document_only(spark, no_documents):
     passage = "\n".join(" ".join(WORDS[i : i + 9]) for i in range(5))
     rows = [(1, "first one here\n" + passage), (2, passage + "\nlast line of two"), (3, "footer line with five words\nx"), (4, "y\nfooter line with five words"), (5, None), (5, ""), (None, passage)]

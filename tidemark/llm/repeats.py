@@ -135,11 +135,20 @@ def _list_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _counted(surroundings: DataFrame) -> DataFrame:
-    """What ``repeated_strings`` finds, by counting each string over all tasks."""
-    strings = stored(surroundings, "crowded-surroundings").mapInPandas(_list_strings, "around long, n long, back int, string long")
-    repeated = strings.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1").select("string")
-    found = strings.join(stored(repeated, "crowded-strings"), "string")
-    return found.groupBy("around").agg(F.max("back").alias("most"), F.min("back").alias("fewest"))
+    """What ``repeated_strings`` finds, by counting each string over all tasks.
+
+    Every string of a surrounding that occurs more than once is repeated, so only those of the others are looked up.
+    """
+    listed = "around long, n long, back int, string long"
+    held = stored(surroundings, "crowded-surroundings")
+    repeated = held.mapInPandas(_list_strings, listed).groupBy("string").agg(F.sum("n").alias("times")).where("times > 1")
+    repeated = stored(repeated.select("string"), "crowded-strings")
+    # a surrounding lists up to 137 strings, which its table's size on disk doesn't tell: they must not be broadcast
+    single = held.where("n = 1").mapInPandas(_list_strings, listed).hint("merge").join(repeated, "string")
+    found = single.groupBy("around").agg(F.max("back").alias("most"), F.min("back").alias("fewest"))
+    fewest = F.greatest(F.lit(0), F.col("lead") + LENGTH - F.octet_length("data")).alias("fewest")
+    several = held.where((F.col("n") > 1) & (F.octet_length("data") >= LENGTH))
+    return found.unionByName(several.select("around", F.col("lead").alias("most"), fewest))
 
 
 def repeated_stretches(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
