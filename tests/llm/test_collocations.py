@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from corpus_rows import COLUMNS, WORDS, texts
 
@@ -58,6 +59,14 @@ def test_phrases_match_a_count_of_all(spark, monkeypatch, min_count, most):
     assert sorted(map(tuple, found)) == brute_force([r[1:] for r in rows], min_count, most)
 
 
+def test_a_shared_bit_does_not_end_a_count_early():
+    """The bit of "a b" is set by another phrase before "a" is known, so "a b c" is not counted yet."""
+    phrases = collocations._Phrases(b"a b c\n", ["en"])
+    late = phrases.words[0]
+    grown = phrases.grown(lambda keys: np.ones(len(keys), bool), lambda keys: keys != late, longest=4)
+    assert {length: new.tolist() for length, _, _, new in grown} == {1: [True] * 3, 2: [True, False], 3: [True], 4: []}
+
+
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], COLUMNS)).count() == 0
 

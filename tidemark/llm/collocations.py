@@ -65,20 +65,24 @@ class _Phrases:
         self.words = mixed(hashes ^ (seed[self.piece] if len(seed) > 1 else seed)) & ~_LAST
 
     def grown(self, known, done=None, longest: int = LONGEST) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length: places and keys of the phrases whose parts are ``known``, and which of them weren't ``done`` yet."""
+        """For each length: places and keys of the phrases whose parts are ``known``, and which of them weren't ``done`` yet.
+
+        A part is done only if its own parts are: a bit it shares may have been set before they were known.
+        """
         count = len(self.words)
-        at, keys = np.arange(count), self.words
+        at, keys, new = np.arange(count), self.words, np.zeros(count, bool)
         yield 1, at, keys, np.ones(count, bool)
         for length in range(2, longest + 1):
             key, part, old = np.zeros(count, np.uint64), np.zeros(count + 1, bool), np.zeros(count + 1, bool)
             key[at], part[at] = keys, known(keys)
             if done is not None:
-                old[at] = done(keys)
+                old[at] = done(keys) & ~new
             at = np.flatnonzero(part[:-1] & part[1:])
             at = at[at + length <= count]
             at = at[self.piece[at] == self.piece[at + length - 1]]
             keys = mixed(key[at] * _ODD + self.words[at + length - 1]) & ~_LAST | np.uint64(length == longest)
-            yield length, at, keys, ~(old[at] & old[at + 1])
+            new = ~(old[at] & old[at + 1])
+            yield length, at, keys, new
 
     def text(self, at: int, length: int) -> str:
         return b" ".join(self.data[self.first[i] : self.last[i]] for i in range(at, at + length)).decode()
