@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_bag
-from tidemark.operators import causes, corrections, suggest, transactions
+from tidemark.operators import causes, corrections, profile, suggest, transactions
 from tidemark.plans import catalog, quality, repair
 from tidemark.plans.migration import LAYERS
 
@@ -115,3 +115,13 @@ def test_publishing_twice_replaces_every_table(spark, small, odd):
     month = spark.sql("select count(*) from published_twice.transactions_partitioned where year = 2026 and month = 1")
     clean = quality.clean_transactions(spark, small).where("transaction_date between '2026-01-01' and '2026-01-31'")
     assert month.first()[0] == clean.count() > 0
+
+
+def test_ids_are_never_broadcast_in_all_their_spellings(spark):
+    # made-up ids
+    known = spark.createDataFrame([("A1",), ("A2",), ("B77",), (None,), (" ",)], "account_id string")
+    txn = spark.createDataFrame([("A3",), ("A3",), ("A1",), (" ",), (None,)], "account_id string")
+    unknown = profile.orphan_account_refs(txn, known)
+    found = suggest.one_edit_suggestions(unknown, known, "account_id", "transaction_count")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("account_id", "A3", "A1", 2, 2), ("account_id", "A3", "A2", 2, 2)]

@@ -43,7 +43,8 @@ def one_edit_suggestions(unknown: DataFrame, known: DataFrame, key: str, count:
     left = left.withColumn("_near", F.explode(_filed_under("orphan_id", "x", "y")))
     right = known.select(F.col(key).alias("suggested_id")).where(not_blank("suggested_id")).distinct()
     right = right.withColumn("_near", F.explode(_filed_under("suggested_id", "y", "x")))
-    pairs = left.join(right, "_near").drop("_near").distinct()
+    # an id is filed some 25 times, which Spark's estimate of the table leaves out: it must not be broadcast
+    pairs = left.join(right.hint("merge"), "_near").drop("_near").distinct()
     found = F.count(F.lit(1)).over(Window.partitionBy("orphan_id"))
     return pairs.select(F.lit(key).alias("key_column"), "orphan_id", "suggested_id", "reference_count", found.alias("suggestion_count"))
 
