@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_bag
-from tidemark.operators import approx
+from tidemark.operators import approx, integrate
 from tidemark.operators.keys import ROWS_PER_TASK_CONF, drop_keys, heavy_keys, key_counts, skew_join
+from tidemark.plans import quality
 
 
 @pytest.fixture()
@@ -122,3 +123,18 @@ def test_repeated_id_sets_take_both_paths(spark, small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset(ROWS_PER_TASK_CONF)
+
+
+def test_transactions_are_not_shuffled_for_their_owners(spark, small):
+    layers = [getattr(quality, f"clean_{name}")(spark, small) for name in ("transactions", "accounts", "customers")]
+    expected = as_bag(integrate.integrate(*layers).collect())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = integrate.integrate(*layers)
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("\n")
+        found = as_bag(joined.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == expected
+    assert not [below for line, below in zip(plan, plan[1:]) if "hashpartitioning(customer_id" in line and "transaction_id" in below]
