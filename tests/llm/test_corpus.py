@@ -270,6 +270,40 @@ def test_groups_of_texts_with_a_common_passage_equal_all_pairs(spark):
     assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
 
 
+def test_near_copies_of_which_one_resembles_the_hub_are_linked(spark):
+    """Texts 1 and 2 meet in one set only, whose hub, text 0, resembles text 1 but not text 2."""
+    words = [f"w{i}" for i in range(50)]
+    texts = [words, [*words[:42], *"abcdefgh"], [*words[:34], *"ijklmnop", *"abcdefgh"]]
+    texts = [" ".join(text) for text in texts]
+    bits = [near_copies.word_bits(near_copies.word_hashes(text)).tolist() for text in texts]
+    waiting = [(7, i, 50, 3 - i, i) for i in range(3)]
+    links = near_copies._links(
+        spark.createDataFrame(waiting, "pick long, node long, words int, weight long, label long"),
+        spark.createDataFrame(list(enumerate(bits)), "node long, bits array<long>"),
+        spark.createDataFrame(list(enumerate(texts)), "node long, text string"),
+    )
+    assert {(r.node, r.hub) for r in links.collect()} == {(1, 0), (2, 1)}
+
+
+@pytest.mark.parametrize("block", [6, 4096])
+def test_blocks_of_a_set_give_every_likely_pair(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "_BLOCK", block)
+    pick = np.random.default_rng(8)
+    texts = [pick.choice(60, 50, replace=False).astype(np.uint64) for _ in range(40)]
+    bits = [near_copies.word_bits(text) for text in texts]
+    label = pick.integers(0, 9, 40).tolist()
+    shared = [[np.bitwise_count(a.view(np.uint64) & b.view(np.uint64)).sum() for b in bits] for a in bits]
+    expected = {
+        (j, i) for i in range(40) for j in range(i) if label[i] != label[j] and max(shared[i][i], shared[j][j]) - shared[i][j] <= 10
+    }
+    pairs = near_copies._likely(
+        spark.createDataFrame([(7, i, 50, i, label[i]) for i in range(40)], "pick long, node long, words int, weight long, label long"),
+        spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(bits)], "node long, bits array<long>"),
+        None,
+    )
+    assert expected and sorted((r.node, r.hub) for r in pairs.collect()) == sorted(expected)
+
+
 def test_banded_alignment_is_edit_distance():
     pick = np.random.default_rng(2)
 

@@ -7,8 +7,9 @@ distance, not only to shared words. With 48 tables, two texts of 300 words that
 fifth of them share a pick in about 99 of 100 cases. Every text is first compared with one hub,
 the heaviest text of most of its sets, which lies in the middle of its near copies; this
 connects most of a group at a cost of one comparison a text. In sets that still hold unconnected
-texts, those are compared with new hubs, until none is left. Sketches of their words rule out
-most unlike pairs before any text is read, and never a near copy. A comparison aligns the two
+texts, sketches of their words are compared in blocks of fixed size; they rule out most unlike
+pairs before any text is read, and never a near copy. Every pair that they leave is compared,
+unless its texts are connected by then. A comparison aligns the two
 word sequences within a band as wide as the allowed edits; texts are near copies when the edit
 distance is at most a fifth of the longer one's words. Groups are the
 connected components of these links.
@@ -18,12 +19,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import parted, read_table, stored
@@ -40,6 +40,9 @@ _CELLS = 1 << 15
 _LARGEST = np.uint64(2**64 - 1)
 _SKETCH_LONGS = 16
 _FAR = 1 << 28
+# Texts of one set whose sketches a task holds at once, and pairs of them.
+_BLOCK = 4096
+_PAIRS = 1 << 20
 
 
 def picks(text: str | None) -> np.ndarray:
@@ -143,76 +146,137 @@ def _with_picks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def _lacking(one: str, other: str) -> Column:
-    """How many of the word bits of ``one`` are not in ``other``; never more than the edits between the texts."""
-    return reduce(add, (F.bit_count(F.col(one)[i].bitwiseAND(F.bitwise_not(F.col(other)[i]))) for i in range(_SKETCH_LONGS)))
-
-
 def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         a, b = ([word_hashes(text).astype(np.uint32) for text in batch[side]] for side in ("text", "hub_text"))
         yield batch.loc[similar(a, b), ["node", "hub", "label", "hub_label"]]
 
 
+def _with_hubs(waiting: DataFrame) -> DataFrame:
+    """Each text with one hub: the heaviest text of most of its sets, if their lengths allow it."""
+    hubs = waiting.groupBy("pick").agg(F.max(F.struct("weight", "node", "words", "label")).alias("hub"))
+    longer, shorter = F.greatest("words", "hub.words"), F.least("words", "hub.words")
+    pairs = (
+        waiting.join(stored(hubs, "hubs"), "pick")
+        .where((F.col("node") != F.col("hub.node")) & (longer - shorter <= (1 - SIMILARITY) * longer + 1e-9))
+        .groupBy("node", F.col("hub.node").alias("hub"))
+        .agg(F.count("*").alias("sets"), F.any_value("label").alias("label"), F.any_value("hub.label").alias("hub_label"))
+    )
+    nearest = F.max(F.struct("sets", "hub", "label", "hub_label")).alias("nearest")
+    return pairs.groupBy("node").agg(nearest).select("node", "nearest.hub", "nearest.label", "nearest.hub_label")
+
+
+def likely_pairs(rows: pd.DataFrame, most: int | None) -> Iterator[pd.DataFrame]:
+    """Pairs with different labels in each block of ``rows`` that lengths and word bits don't tell apart.
+
+    The rows of a ``block`` follow each other, the heaviest first. Texts without the block's
+    commonest label are compared with all others; each gives its ``most`` heaviest pairs.
+    """
+    block, second, words, label = (rows[name].to_numpy() for name in ("block", "second", "words", "label"))
+    bits = np.stack(rows["bits"].to_numpy()).view(np.uint64)
+    total = np.bitwise_count(bits).sum(axis=1, dtype=np.int32)
+    edges = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True])))
+    found, count = [], 0
+    for first, end in zip(edges[:-1], edges[1:], strict=True):
+        labels, sizes = np.unique(label[first:end], return_counts=True)
+        rare = first + np.flatnonzero(label[first:end] != labels[sizes.argmax()])
+        # a block of two parts of a set is for the pairs between them
+        between, at_once = second[first:end].any(), max(1, _PAIRS // (end - first))
+        for start in range(0, len(rare), at_once):
+            left = rare[start : start + at_once, None]
+            longer = np.maximum(words[left], words[first:end])
+            allowed = np.floor((1 - SIMILARITY) * longer + 1e-9)
+            likely = (label[left] != label[first:end]) & (np.abs(words[left] - words[first:end]) <= allowed)
+            if between:
+                likely &= second[left] != second[first:end]
+            if not likely.any():
+                continue
+            common = np.zeros(likely.shape, np.int32)
+            for one in bits.T:
+                common += np.bitwise_count(one[left] & one[first:end])
+            likely &= np.maximum(total[left], total[first:end]) - common <= allowed
+            if most:
+                likely &= np.cumsum(likely, axis=1) <= most
+            one, other = np.nonzero(likely)
+            found.append(np.sort(np.stack((left[one, 0], first + other)), axis=0))
+            count += len(one)
+            if count > _PAIRS:
+                yield _named(rows, found)
+                found, count = [], 0
+    if found:
+        yield _named(rows, found)
+
+
+def _named(rows: pd.DataFrame, found: list[np.ndarray]) -> pd.DataFrame:
+    """Pairs of places in ``rows``, the heavier text first, as nodes and labels."""
+    hub, node = np.concatenate(found, axis=1)
+    nodes, labels = rows["node"].to_numpy(), rows["label"].to_numpy()
+    return pd.DataFrame({"node": nodes[node], "hub": nodes[hub], "label": labels[node], "hub_label": labels[hub]})
+
+
+def _of_blocks(batches: Iterator[pd.DataFrame], most: int | None) -> Iterator[pd.DataFrame]:
+    """``likely_pairs`` of one task's rows, in runs of whole blocks."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        last = rows["block"] == rows["block"].iloc[-1] if len(rows) else np.zeros(0, bool)
+        rest = rows[last]
+        if len(whole := rows[~last]):
+            yield from likely_pairs(whole, most)
+    if rest is not None and len(rest):
+        yield from likely_pairs(rest, most)
+
+
+def _likely(waiting: DataFrame, sketches: DataFrame, most: int | None) -> DataFrame:
+    """Pairs of unconnected texts in the same set that may be near copies; the ``most`` heaviest of a text in a block.
+
+    Large sets are dealt into parts, and each two parts are a block of their own.
+    """
+    # near copies have lengths in one class or in neighbouring ones, so each pair of classes is a set of its own
+    length = F.floor(F.log("words") / math.log(1.01 / SIMILARITY))
+    sets = waiting.withColumn("length", F.explode(F.array(length, length + 1)))
+    sets = sets.withColumn("pick", F.xxhash64("pick", "length"))
+    every = Window.partitionBy("pick")
+    parts = F.ceil(2 * F.count("*").over(every) / _BLOCK).cast("int")
+    sets = sets.withColumns({"parts": parts, "mixed": F.min("label").over(every) != F.max("label").over(every)}).where("mixed")
+    sets = sets.withColumn("mine", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    sets = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    block = F.xxhash64("pick", F.least("mine", "other"), F.greatest("mine", "other")).alias("block")
+    rows = sets.select(block, (F.col("mine") > F.col("other")).alias("second"), "node", "words", "weight", "label")
+    rows = rows.join(sketches, "node").repartition("block").sortWithinPartitions("block", F.desc("weight"), F.desc("node"))
+    pairs = rows.drop("weight").mapInPandas(partial(_of_blocks, most=most), "node long, hub long, label long, hub_label long")
+    return pairs.distinct()
+
+
 def _links(waiting: DataFrame, sketches: DataFrame, each: DataFrame) -> DataFrame:
     """Pairs of near copies, ``node`` and ``hub``, that connect the texts in every set of equal picks.
 
     ``waiting`` has a row for each text of each set: ``pick``, ``node``, ``words``, ``weight`` (the
     heaviest becomes hub) and ``label`` (texts with the same one are known to be connected);
-    ``sketches`` has the word ``bits`` and ``each`` the ``text`` of every ``node``. At first every text is compared with one hub only,
-    that of most of its sets; this connects the bulk of each group. In each later step a set has
-    one hub for each of its heaviest labels. Once compared, the texts that are connected with a hub
-    leave the set. Each step takes more hubs than the one before, so the steps grow with the
-    logarithm of the number of groups in a set.
+    ``sketches`` has the word ``bits`` and ``each`` the ``text`` of every ``node``. At first every
+    text is compared with one hub only, then with the heaviest that it may be a near copy of. This
+    connects nearly all of each group. The last step compares all pairs that are left in a set, so
+    no near copies that share a pick stay apart.
     """
-    order = Window.partitionBy("pick").orderBy(F.desc("hub"))
     texts, hub_texts = each.select("node", "text"), each.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
-    links = compared = None
-    hubs_per_set = 0
-    while not waiting.isEmpty():
-        # texts that differ in too many words are told apart where they meet, before their texts are read
-        bits = ["bits"] if hubs_per_set else []
-        hubs = waiting.groupBy("pick", "label").agg(F.max(F.struct("weight", "node", "words", *bits)).alias("hub"))
-        hubs = hubs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max(hubs_per_set, 1))
-        hubs = stored(hubs.select("pick", F.col("label").alias("hub_label"), "hub"), "hubs")
-        longer, shorter = F.greatest("words", "hub.words"), F.least("words", "hub.words")
-        allowed = (1 - SIMILARITY) * longer + 1e-9
-        near = longer - shorter <= allowed
-        if bits:
-            near = near & (_lacking("bits", "hub.bits") <= allowed) & (_lacking("hub.bits", "bits") <= allowed)
-        pairs = (
-            waiting.join(hubs, "pick")
-            .where((F.col("label") != F.col("hub_label")) & (F.struct("weight", "node") < F.struct("hub.weight", "hub.node")))
-            .where(near)
-            .groupBy("node", F.col("hub.node").alias("hub"))
-            .agg(F.count("*").alias("sets"), F.any_value("label").alias("label"), F.any_value("hub_label").alias("hub_label"))
-        )
-        if not hubs_per_set:
-            nearest = F.max(F.struct("sets", "hub", "label", "hub_label")).alias("nearest")
-            pairs = pairs.groupBy("node").agg(nearest).select("node", "nearest.*")
-        if compared is not None:
-            pairs = pairs.join(compared, ["node", "hub"], "left_anti")
-        pairs = stored(pairs.select("node", "hub", "label", "hub_label"), "candidates")
+    links = each.select("node", F.col("node").alias("hub")).limit(0)
+    compared = None
+    for most in (0, 1, None):
+        if waiting.isEmpty():
+            break
+        pairs = _with_hubs(waiting) if compared is None else _likely(waiting, sketches, most).join(compared, ["node", "hub"], "left_anti")
+        pairs = stored(pairs, "candidates")
         compared = pairs.select("node", "hub") if compared is None else compared.unionByName(pairs.select("node", "hub"))
-        found = pairs.join(texts, "node").join(hub_texts, "hub").mapInPandas(_verified, pairs.schema)
-        found = stored(found, "near-copies")
-        links = found if links is None else links.unionByName(found)
-        joined = found.select(F.col("label").alias("node"), F.col("hub_label").alias("hub"))
-        joined = (joined.withColumnRenamed("hub", "component") if found.isEmpty() else components(joined)).withColumnRenamed("node", "label")
-        waiting = _relabelled(waiting, joined, "label")
-        if hubs_per_set:
-            seen = _relabelled(hubs.select("pick", F.col("hub_label").alias("label")), joined, "label")
-            waiting = waiting.join(seen, ["pick", "label"], "left_anti")
-        else:
-            mixed_sets = waiting.groupBy("pick").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-            waiting = waiting.join(mixed_sets.where("least != most").select("pick"), "pick").join(sketches, "node")
-            # near copies have lengths in one class or in neighbouring ones, so each pair of classes is a set of its own
-            length = F.floor(F.log("words") / math.log(1.01 / SIMILARITY))
-            waiting = waiting.withColumn("length", F.explode(F.array(length, length + 1)))
-            waiting = waiting.withColumn("pick", F.xxhash64("pick", "length")).drop("length")
-        waiting = stored(waiting, "waiting")
-        hubs_per_set = min(16 * hubs_per_set, 1000) or 1
-    return each.select("node", F.col("node").alias("hub")).limit(0) if links is None else links.select("node", "hub")
+        found = stored(pairs.join(texts, "node").join(hub_texts, "hub").mapInPandas(_verified, pairs.schema), "near-copies")
+        links = links.unionByName(found.select("node", "hub"))
+        if most is None:
+            break
+        if not found.isEmpty():
+            joined = components(found.select(F.col("label").alias("node"), F.col("hub_label").alias("hub")))
+            waiting = _relabelled(waiting, joined.withColumnRenamed("node", "label"), "label")
+        mixed_sets = waiting.groupBy("pick").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+        waiting = stored(waiting.join(mixed_sets.where("least != most").select("pick"), "pick"), "waiting")
+    return links
 
 
 def _relabelled(rows: DataFrame, joined: DataFrame, label: str) -> DataFrame:
