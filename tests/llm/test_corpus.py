@@ -209,6 +209,18 @@ def test_signs_are_not_letters():
     assert all(language.has_letter(text) for text in ("½ a", "é", "中", "ª"))
 
 
+def test_texts_without_benchmark_passages_are_never_shuffled(spark, documents):
+    """Even where no table may be broadcast, a few bits tell which texts have to meet their passages."""
+    benchmark = documents.select(F.col("doc_id").alias("item_id"), "text").limit(3)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for job in (decontaminate.contamination, decontaminate.without_contaminated):
+            assert "BroadcastHashJoin" in job(documents, benchmark)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_near_copies_share_a_group(spark, documents, no_documents):
     groups = {r.doc_id: r.group_id for r in near_copies.near_copies(documents).collect()}
     assert groups[100] == groups[101] == groups[3] == 3 and groups[102] == groups[4] == 4

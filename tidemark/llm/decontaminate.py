@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import let, lower_ascii, read_table, stored
+from tidemark.llm.tables import let, lower_ascii, parted, read_table, stored
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
@@ -158,8 +158,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     # stored by themselves, the few candidates have a known size that may allow a broadcast
     candidates = stored(candidates, "contamination-candidates")
+    # where they can't be broadcast, texts without fingerprints still are not shuffled
+    marked_texts, _ = parted(texts, candidates.select("_hash"), F.col("text_hash"))
     proven = (
-        texts.join(
+        marked_texts.join(
             candidates,
             F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")),
         )
@@ -229,5 +231,8 @@ def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFram
         .select(F.col("doc_id").alias("_hit_id"), F.col("text_hash").alias("_hit_hash"))
         .distinct()
     )
-    same = documents["doc_id"].eqNullSafe(F.col("_hit_id")) & (F.xxhash64(documents["text"]) == F.col("_hit_hash"))
-    return documents.join(stored(hit, "contaminated"), same, "left_anti")
+    hit = stored(hit, "contaminated")
+    text_hash = F.xxhash64(documents["text"])
+    doubtful, clean = parted(documents, hit.select("_hit_hash"), text_hash)
+    same = documents["doc_id"].eqNullSafe(F.col("_hit_id")) & (text_hash == F.col("_hit_hash"))
+    return doubtful.join(hit, same, "left_anti").unionByName(clean)
