@@ -2,7 +2,8 @@
 
 A delivery can make rows untrusted that were clean before: a customer sent again drops out, and
 takes accounts and transactions along. So each delivery names the ids that it may have changed,
-parents first, and only their rows are judged again, over everything received so far.
+parents first, and only their rows are judged again, over everything received so far. The first
+delivery has nothing to compare with, so its rows are simply cleaned.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import accounts, customers, transactions
-from tidemark.operators.keys import drop_keys, heavy_keys, keep_keys
+from tidemark.operators.keys import heavy_keys, keep_keys, sized_join
 from tidemark.plans.migration import RAW_TABLES, AsOf, committed
 from tidemark.schemas import CLEAN_ACCOUNTS, CLEAN_CUSTOMERS, CLEAN_TRANSACTIONS
 from tidemark.sources.sinks import replace_table
@@ -77,25 +78,65 @@ def apply_delivery(
     now = os.path.join(root, str(count))
     spark.range(1).select(F.lit(name).alias("value")).write.mode("overwrite").text(os.path.join(now, "name"))
     new = [replace_table(rows, os.path.join(now, table)) for table, rows in zip(RAW_TABLES, delivery, strict=True)]
+    changes = _update(spark, root, done, now, new, as_of) if done else _first_layers(now, new, as_of)
+    return replace_table(changes, os.path.join(now, "changes"))
+
+
+def _first_layers(now: str, new: list[DataFrame], as_of: AsOf) -> DataFrame:
+    """Store the clean layers of the first delivery; every row of theirs is an added one."""
+    new_customers, new_accounts, new_txn = new
+
+    def store(layer: str, rows: DataFrame) -> DataFrame:
+        return replace_table(rows, os.path.join(now, f"{layer}_clean"))
+
+    clean_customers = store("customers", customers.clean_customers(new_customers))
+    clean_accounts = store("accounts", accounts.clean_accounts_of_owners(new_accounts, clean_customers))
+    clean_txn = store("transactions", transactions.clean_transactions_of_accounts(new_txn, clean_accounts, as_of))
+    added = [
+        rows.groupBy(F.lit(layer).alias("layer"), F.col(key).alias("record_id"), F.lit("added").alias("change")).agg(
+            F.count(F.lit(1)).alias("row_count")
+        )
+        for layer, key, rows in (
+            ("customers", "customer_id", clean_customers),
+            ("accounts", "account_id", clean_accounts),
+            ("transactions", "transaction_id", clean_txn),
+        )
+    ]
+    return added[0].unionByName(added[1]).unionByName(added[2])
+
+
+def _update(spark: SparkSession, root: str, done: list[str], now: str, new: list[DataFrame], as_of: AsOf) -> DataFrame:
+    """Store the clean layers with the rows that a further delivery touches judged again; what changed."""
     new_customers, new_accounts, new_txn = new
-    raw_customers, raw_accounts, raw_txn = (
-        spark.read.schema(rows.schema).parquet(*[os.path.join(path, table) for path in [*done, now]])
+    old_customers, old_accounts, old_txn = (
+        spark.read.schema(rows.schema).parquet(*[os.path.join(path, table) for path in done])
         for table, rows in zip(RAW_TABLES, new, strict=True)
     )
+    raw_customers, raw_accounts = old_customers.unionByName(new_customers), old_accounts.unionByName(new_accounts)
     old = {layer: clean_layer(spark, root, layer) for layer in LAYERS}
 
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        return replace_table(rows, os.path.join(now, name))
+
     def update(layer: str, touched: DataFrame, key: str, fresh: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Put ``fresh`` in place of the rows with ``touched`` keys; the old, the new and all rows."""
-        fresh = replace_table(fresh, os.path.join(now, f"{layer}_judged"))
-        kept = drop_keys(old[layer], touched, key, heavy_keys(touched, key))
-        return _having(old[layer], touched, key), fresh, replace_table(kept.unionByName(fresh), os.path.join(now, f"{layer}_clean"))
+        fresh = store(fresh, f"{layer}_judged")
+
+        def matched(how: str) -> DataFrame:
+            # ids of clean customers and transactions are unique, but one owner may have very many accounts
+            if layer == "accounts":
+                return sized_join(old[layer], touched, key, how, heavy_keys(old[layer], key))
+            return old[layer].join(touched, key, how)
 
-    ids = _ids(new_customers, "customer_id")
+        clean = matched("left_anti").unionByName(fresh)
+        return matched("left_semi"), fresh, store(clean, f"{layer}_clean")
+
+    ids = store(_ids(new_customers, "customer_id"), "touched_customers")
     before, after, clean = update("customers", ids, "customer_id", customers.clean_customers(_having(raw_customers, ids, "customer_id")))
     changes = _changes(before, after, "customers", "customer_id")
 
     owners = _flipped(before, after, "customer_id").union(_ids(new_accounts, "customer_id")).distinct()
-    owners = replace_table(owners, os.path.join(now, "touched_owners"))
+    owners = store(owners, "touched_owners")
     judged = accounts.clean_accounts_of_owners(_having(raw_accounts, owners, "customer_id"), clean)
     before, after, clean = update("accounts", owners, "customer_id", judged)
     changes = changes.unionByName(_changes(before, after, "accounts", "account_id"))
@@ -103,9 +144,9 @@ def apply_delivery(
     # an account id may stay clean by another owner's row
     seen = _ids(before.unionByName(after), "account_id")
     moved = _flipped(_having(old["accounts"], seen, "account_id"), _having(clean, seen, "account_id"), "account_id")
-    ids = _ids(_having(raw_txn, moved, "account_id"), "transaction_id").union(_ids(new_txn, "transaction_id")).distinct()
-    ids = replace_table(ids, os.path.join(now, "touched_transactions"))
-    judged = transactions.clean_transactions_of_accounts(_having(raw_txn, ids, "transaction_id"), clean, as_of)
+    # Other rows with the id of one of these are repeats, which are never clean, so they need no judging.
+    touched = store(_having(old_txn, moved, "account_id"), "moved_transactions").unionByName(new_txn)
+    ids = store(_ids(touched, "transaction_id"), "touched_transactions")
+    judged = transactions.clean_transactions_of_accounts(touched, clean, as_of, received=old_txn.unionByName(new_txn))
     before, after, _ = update("transactions", ids, "transaction_id", judged)
-    changes = changes.unionByName(_changes(before, after, "transactions", "transaction_id"))
-    return replace_table(changes, os.path.join(now, "changes"))
+    return changes.unionByName(_changes(before, after, "transactions", "transaction_id"))
