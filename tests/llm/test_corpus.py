@@ -316,6 +316,23 @@ def test_blocks_of_a_set_give_every_likely_pair(spark, monkeypatch, block):
     assert expected and sorted((r.node, r.hub) for r in pairs.collect()) == sorted(expected)
 
 
+def test_a_large_group_is_not_repeated_for_each_of_its_texts(spark, monkeypatch):
+    """One text beside a connected group that fills many blocks goes to each block, the group's texts to one."""
+    monkeypatch.setattr(near_copies, "_BLOCK", 20)
+    bits = near_copies.word_bits(np.arange(50, dtype=np.uint64)).tolist()
+    waiting = [(pick, i, 50, i, int(i == 7)) for pick in range(3) for i in range(200)]
+    waiting = spark.createDataFrame(waiting, "pick long, node long, words int, weight long, label long")
+    sketches = spark.createDataFrame([(i, bits) for i in range(200)], "node long, bits array<long>")
+    blocks = near_copies._dealt(waiting, sketches).where("not guest")
+    assert blocks.count() <= 3 * (200 + 20)
+    texts = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(50))) for i in range(200)], "node long, text string")
+    seen = []
+    monkeypatch.setattr(near_copies, "stored", lambda df, name: seen.append(df) or df)
+    assert near_copies._all_linked(waiting, sketches, texts).count() == 0
+    partners = [{r.node, other} for r in seen[0].collect() for other in r.partners]
+    assert sorted(map(sorted, partners)) == sorted(sorted((7, i)) for i in range(200) if i != 7)
+
+
 def test_banded_alignment_is_edit_distance():
     pick = np.random.default_rng(2)
 

@@ -8,8 +8,8 @@ fifth of them share a pick in about 99 of 100 cases. Every text is first compare
 the heaviest text of most of its sets, which lies in the middle of its near copies; this
 connects most of a group at a cost of one comparison a text. In sets that still hold unconnected
 texts, sketches of their words are compared in blocks of fixed size; they rule out most unlike
-pairs before any text is read, and never a near copy. Every pair that they leave is compared,
-unless its texts are connected by then. A comparison aligns the two
+pairs before any text is read, and never a near copy. Every pair that they leave is compared
+in one of its sets, unless its texts are connected by then. A comparison aligns the two
 word sequences within a band as wide as the allowed edits; texts are near copies when the edit
 distance is at most a fifth of the longer one's words. Groups are the
 connected components of these links.
@@ -17,13 +17,14 @@ connected components of these links.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import parted, read_table, stored
@@ -43,6 +44,10 @@ _FAR = 1 << 28
 # Texts of one set whose sketches a task holds at once, and pairs of them.
 _BLOCK = 4096
 _PAIRS = 1 << 20
+# So many texts are aligned with as many others in one go.
+_TILE = 128
+# Classes of words whose counts tell most unlike texts apart before they are aligned.
+_COUNTS = 1024
 
 
 def picks(text: str | None) -> np.ndarray:
@@ -166,86 +171,197 @@ def _with_hubs(waiting: DataFrame) -> DataFrame:
     return pairs.groupBy("node").agg(nearest).select("node", "nearest.hub", "nearest.label", "nearest.hub_label")
 
 
-def likely_pairs(rows: pd.DataFrame, most: int | None) -> Iterator[pd.DataFrame]:
-    """Pairs with different labels in each block of ``rows`` that lengths and word bits don't tell apart.
+def _met_before(rows: pd.DataFrame) -> np.ndarray:
+    """Bits for the sets of smaller ``pick`` that rows of a block share, the largest first; two rows with a common bit met there."""
+    picks = rows["picks"].to_list()
+    owner, pick = np.repeat(np.arange(len(picks)), [len(x) for x in picks]), np.concatenate(picks)
+    earlier = pick < rows["pick"].iloc[0]
+    _, place, sizes = np.unique(pick[earlier], return_inverse=True, return_counts=True)
+    rank = np.empty(len(sizes), np.int64)
+    rank[np.argsort(-sizes, kind="stable")] = np.arange(len(sizes))
+    shared = sizes[place] > 1
+    owner, rank = owner[earlier][shared], rank[place[shared]]
+    met = np.zeros((-(-(sizes > 1).sum() // 64), len(rows)), np.uint64)
+    np.bitwise_or.at(met, (rank // 64, owner), np.uint64(1) << (rank % 64).astype(np.uint64))
+    return met
+
 
-    The rows of a ``block`` follow each other, the heaviest first. Texts without the block's
-    commonest label are compared with all others; each gives its ``most`` heaviest pairs.
+def _likely_places(rows: pd.DataFrame, most: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of ``left`` and ``right`` texts of one block that lengths and word bits don't tell apart.
+
+    The rows come the heaviest first; each left text gives its ``most`` heaviest pairs. With
+    ``picks``, pairs that also meet in a set of smaller ``pick`` are left to that set.
     """
-    block, second, words, label = (rows[name].to_numpy() for name in ("block", "second", "words", "label"))
+    words, label, guest, rare = (rows[name].to_numpy() for name in ("words", "label", "guest", "rare"))
+    lefts, right = np.flatnonzero(rows["left"]), np.flatnonzero(rows["right"])
+    if not len(lefts) or not len(right):
+        return
     bits = np.stack(rows["bits"].to_numpy()).view(np.uint64)
     total = np.bitwise_count(bits).sum(axis=1, dtype=np.int32)
-    edges = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True])))
-    found, count = [], 0
-    for first, end in zip(edges[:-1], edges[1:], strict=True):
-        labels, sizes = np.unique(label[first:end], return_counts=True)
-        rare = first + np.flatnonzero(label[first:end] != labels[sizes.argmax()])
-        # a block of two parts of a set is for the pairs between them
-        between, at_once = second[first:end].any(), max(1, _PAIRS // (end - first))
-        for start in range(0, len(rare), at_once):
-            left = rare[start : start + at_once, None]
-            longer = np.maximum(words[left], words[first:end])
-            allowed = np.floor((1 - SIMILARITY) * longer + 1e-9)
-            likely = (label[left] != label[first:end]) & (np.abs(words[left] - words[first:end]) <= allowed)
-            if between:
-                likely &= second[left] != second[first:end]
-            if not likely.any():
-                continue
-            common = np.zeros(likely.shape, np.int32)
-            for one in bits.T:
-                common += np.bitwise_count(one[left] & one[first:end])
-            likely &= np.maximum(total[left], total[first:end]) - common <= allowed
-            if most:
-                likely &= np.cumsum(likely, axis=1) <= most
-            one, other = np.nonzero(likely)
-            found.append(np.sort(np.stack((left[one, 0], first + other)), axis=0))
-            count += len(one)
-            if count > _PAIRS:
-                yield _named(rows, found)
-                found, count = [], 0
-    if found:
-        yield _named(rows, found)
+    met, at_once = None, max(1, _PAIRS // len(right))
+    for start in range(0, len(lefts), at_once):
+        left = lefts[start : start + at_once, None]
+        allowed = np.floor((1 - SIMILARITY) * np.maximum(words[left], words[right]) + 1e-9)
+        likely = (label[left] != label[right]) & (np.abs(words[left] - words[right]) <= allowed)
+        # two texts that both are left ones somewhere, or both guests, meet in another place too
+        likely &= ~(rare[right] & (right > left)) & ~(guest[left] & guest[right])
+        if not likely.any():
+            continue
+        common = np.zeros(likely.shape, np.int32)
+        for one in bits.T:
+            common += np.bitwise_count(one[left] & one[right])
+        likely &= np.maximum(total[left], total[right]) - common <= allowed
+        if most:
+            likely &= np.cumsum(likely, axis=1) <= most
+        one, other = np.nonzero(likely)
+        one, other = left[one, 0], right[other]
+        if "picks" in rows and len(one):
+            met = _met_before(rows) if met is None else met
+            for sets in met:
+                new = (sets[one] & sets[other]) == 0
+                one, other = one[new], other[new]
+        if len(one):
+            yield one, other
 
 
-def _named(rows: pd.DataFrame, found: list[np.ndarray]) -> pd.DataFrame:
-    """Pairs of places in ``rows``, the heavier text first, as nodes and labels."""
-    hub, node = np.concatenate(found, axis=1)
+def likely_pairs(rows: pd.DataFrame, most: int | None) -> Iterator[pd.DataFrame]:
+    """Likely pairs of one block as nodes and labels, the heavier text as ``hub``."""
     nodes, labels = rows["node"].to_numpy(), rows["label"].to_numpy()
-    return pd.DataFrame({"node": nodes[node], "hub": nodes[hub], "label": labels[node], "hub_label": labels[hub]})
+    for found in _likely_places(rows, most):
+        hub, node = np.sort(np.stack(found), axis=0)
+        yield pd.DataFrame({"node": nodes[node], "hub": nodes[hub], "label": labels[node], "hub_label": labels[hub]})
 
 
-def _of_blocks(batches: Iterator[pd.DataFrame], most: int | None) -> Iterator[pd.DataFrame]:
-    """``likely_pairs`` of one task's rows, in runs of whole blocks."""
-    rest = None
-    for batch in batches:
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        last = rows["block"] == rows["block"].iloc[-1] if len(rows) else np.zeros(0, bool)
-        rest = rows[last]
-        if len(whole := rows[~last]):
-            yield from likely_pairs(whole, most)
-    if rest is not None and len(rest):
-        yield from likely_pairs(rest, most)
+def _partners(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The texts of one block that are in likely pairs, each with the nodes of its ``partners``.
+
+    The pairs of every ``_TILE`` texts with as many others become a ``block`` of their own, as comparing them takes long.
+    """
+    found = list(_likely_places(rows, None))
+    if not found:
+        return
+    one, other = (np.concatenate(x) for x in zip(*found, strict=True))
+    tile = one // _TILE * len(rows) + other // _TILE
+    order = np.lexsort((one, tile))
+    one, other, tile = one[order], other[order], tile[order]
+    nodes, edges = rows["node"].to_numpy(), np.flatnonzero(np.concatenate(([True], tile[1:] != tile[:-1], [True])))
+    for first, end in zip(edges[:-1], edges[1:], strict=True):
+        places = np.union1d(one[first:end], other[first:end])
+        partners = np.split(nodes[other[first:end]], np.searchsorted(one[first:end], places[1:]))
+        block = mixed(rows["block"].to_numpy()[:1].view(np.uint64) + tile[first : first + 1].astype(np.uint64)).view(np.int64)[0]
+        yield rows.iloc[places][["node", "label"]].assign(block=block, partners=partners)
+
+
+def _word_counts(words: np.ndarray) -> np.ndarray:
+    """How many words fall into each of ``_COUNTS`` classes, 255 at most."""
+    return np.minimum(np.bincount((mixed(words) % np.uint64(_COUNTS)).astype(np.int64), minlength=_COUNTS), 255).astype(np.uint8)
+
+
+def linked(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Near copies among the likely pairs of one block that connect all its texts that any of them connects.
+
+    Pairs of texts that are connected by then are not compared. Of each two groups, first one
+    pair is compared, then twice as many each time.
+    """
+    nodes, partners = rows["node"].to_numpy(), rows["partners"].to_list()
+    order = np.argsort(nodes)
+    a = np.repeat(np.arange(len(nodes)), [len(x) for x in partners])
+    b = order[np.searchsorted(nodes, np.concatenate(partners), sorter=order)]
+    hashes = [word_hashes(text) for text in rows["text"]]
+    counts = np.stack([_word_counts(words) for words in hashes])
+    total, size = counts.sum(axis=1, dtype=np.int64), np.array([len(words) for words in hashes])
+    words = [x.astype(np.uint32) for x in hashes]
+    group = np.unique(rows["label"], return_inverse=True)[1]
+    at_once = 1
+    while len(a):
+        one, other = np.minimum(group[a], group[b]), np.maximum(group[a], group[b])
+        order = np.lexsort((other, one))
+        order = order[one[order] != other[order]]
+        a, b, key = a[order], b[order], one[order] * len(nodes) + other[order]
+        first = np.arange(len(key)) - np.searchsorted(key, key) < at_once
+        now, then, a, b = a[first], b[first], a[~first], b[~first]
+        for start in range(0, len(now), _BLOCK):
+            x, y = now[start : start + _BLOCK], then[start : start + _BLOCK]
+            common = np.minimum(counts[x], counts[y]).sum(axis=1, dtype=np.int64)
+            alike = np.maximum(total[x], total[y]) - common <= np.floor((1 - SIMILARITY) * np.maximum(size[x], size[y]) + 1e-9)
+            x, y = x[alike], y[alike]
+            near = similar([words[i] for i in x], [words[i] for i in y]) if len(x) else alike[:0]
+            for i, j in zip(x[near], y[near], strict=True):
+                group[group == group[i]] = group[j]
+            yield pd.DataFrame({"node": nodes[x[near]], "hub": nodes[y[near]]})
+        at_once *= 2
+
+
+def _of_blocks(batches: Iterator[pd.DataFrame], find: Callable[[pd.DataFrame], Iterator[pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+    """What ``find`` gives for each block of one task's rows; those of a ``block`` follow each other."""
+    rest, found, size = [], [], 0
+    for batch in itertools.chain(batches, (None,)):
+        blocks = [] if batch is None else [rows for _, rows in batch.groupby("block", sort=False)]
+        if rest and (not blocks or blocks[0]["block"].iloc[0] != rest[0]["block"].iloc[0]):
+            blocks, rest = [pd.concat(rest, ignore_index=True), *blocks], []
+        elif rest:
+            blocks[0], rest = pd.concat([*rest, blocks[0]], ignore_index=True), []
+        if batch is not None and blocks:
+            rest = [blocks.pop()]
+        for rows in blocks:
+            for some in find(rows.reset_index(drop=True)):
+                found.append(some)
+                size += len(some)
+                if size > _PAIRS:
+                    yield pd.concat(found, ignore_index=True)
+                    found, size = [], 0
+    if found:
+        yield pd.concat(found, ignore_index=True)
+
+
+def _dealt(waiting: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Sets that hold unconnected texts, dealt into blocks of bounded size, with ``sketches``.
+
+    In each set, texts without its commonest label (``rare``) are compared with all others. Both
+    are dealt into parts, and each two parts are a block, where a text is a ``left`` one, a
+    ``right`` one or both. So the texts of a large connected group are not repeated for each other.
+    """
+    # near copies have lengths in one class or in neighbouring ones, so each class of a large set and the one below it are a set
+    length = F.floor(F.log("words") / math.log(1.01 / SIMILARITY)).cast("int")
+    large = F.count("*").over(Window.partitionBy("pick")) > _BLOCK
+    sets = waiting.withColumns({"length": length, "large": large})
+    sets = sets.withColumn("class", F.explode(F.when(F.col("large"), F.array("length", F.col("length") + 1)).otherwise(F.array(F.lit(-1)))))
+    every = Window.partitionBy("pick", "class")
+    sets = sets.withColumns({"guest": F.col("class") > F.col("length"), "rare": F.col("label") != F.mode("label").over(every)})
+    parts = {"lefts": F.count_if("rare").over(every), "rights": F.count("*").over(every)}
+    sets = sets.withColumns({name: F.ceil(2 * rows / _BLOCK).cast("int") for name, rows in parts.items()}).where("lefts > 0")
+    sets = sets.withColumns({name[:-1]: F.pmod(F.xxhash64("node"), name).cast("int") for name in parts})
+
+    def place(i: Column, j: Column, left: Column, right: Column) -> Column:
+        return F.struct(F.xxhash64("pick", "class", i, j).alias("block"), left.alias("left"), right.alias("right"))
+
+    yes, no, left, right, rare = F.lit(True), F.lit(False), F.col("left"), F.col("right"), F.col("rare")
+    as_right = F.transform(F.sequence(F.lit(0), F.col("lefts") - 1), lambda i: place(i, right, rare & (i == left), yes))
+    others = F.filter(F.sequence(F.lit(0), F.col("rights") - 1), lambda j: rare & (j != right))
+    places = F.explode(F.concat(as_right, F.transform(others, lambda j: place(left, j, yes, no)))).alias("place")
+    rows = sets.select(places, "pick", "node", "words", "weight", "label", "guest", "rare").select("place.*", "*").drop("place")
+    return rows.join(sketches, "node").repartition("block").sortWithinPartitions("block", F.desc("weight"), F.desc("node"))
 
 
 def _likely(waiting: DataFrame, sketches: DataFrame, most: int | None) -> DataFrame:
-    """Pairs of unconnected texts in the same set that may be near copies; the ``most`` heaviest of a text in a block.
+    """Pairs of unconnected texts in the same set that may be near copies; the ``most`` heaviest of a text in a block."""
+    find = partial(_of_blocks, find=partial(likely_pairs, most=most))
+    return _dealt(waiting, sketches).mapInPandas(find, "node long, hub long, label long, hub_label long").distinct()
+
+
+def _all_linked(waiting: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between all unconnected near copies in the same set. Each likely pair is compared in one of its sets.
 
-    Large sets are dealt into parts, and each two parts are a block of their own.
+    A text is sent once to each block that compares it, not once for each pair.
     """
-    # near copies have lengths in one class or in neighbouring ones, so each pair of classes is a set of its own
-    length = F.floor(F.log("words") / math.log(1.01 / SIMILARITY))
-    sets = waiting.withColumn("length", F.explode(F.array(length, length + 1)))
-    sets = sets.withColumn("pick", F.xxhash64("pick", "length"))
-    every = Window.partitionBy("pick")
-    parts = F.ceil(2 * F.count("*").over(every) / _BLOCK).cast("int")
-    sets = sets.withColumns({"parts": parts, "mixed": F.min("label").over(every) != F.max("label").over(every)}).where("mixed")
-    sets = sets.withColumn("mine", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    sets = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    block = F.xxhash64("pick", F.least("mine", "other"), F.greatest("mine", "other")).alias("block")
-    rows = sets.select(block, (F.col("mine") > F.col("other")).alias("second"), "node", "words", "weight", "label")
-    rows = rows.join(sketches, "node").repartition("block").sortWithinPartitions("block", F.desc("weight"), F.desc("node"))
-    pairs = rows.drop("weight").mapInPandas(partial(_of_blocks, most=most), "node long, hub long, label long, hub_label long")
-    return pairs.distinct()
+    picks = waiting.groupBy("node").agg(F.collect_list("pick").alias("picks"))
+    found = _dealt(waiting, sketches.join(picks, "node")).mapInPandas(
+        partial(_of_blocks, find=_partners), "block long, node long, label long, partners array<long>"
+    )
+    # little data can be much work, so the tasks are not merged by their size
+    tasks = int(waiting.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = stored(found, "candidates").join(texts, "node").repartition(tasks, "block").sortWithinPartitions("block")
+    return stored(blocks.mapInPandas(partial(_of_blocks, find=linked), "node long, hub long"), "near-copies")
 
 
 def _links(waiting: DataFrame, sketches: DataFrame, each: DataFrame) -> DataFrame:
@@ -260,23 +376,18 @@ def _links(waiting: DataFrame, sketches: DataFrame, each: DataFrame) -> DataFram
     """
     texts, hub_texts = each.select("node", "text"), each.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
     links = each.select("node", F.col("node").alias("hub")).limit(0)
-    compared = None
-    for most in (0, 1, None):
+    for first in (True, False):
         if waiting.isEmpty():
-            break
-        pairs = _with_hubs(waiting) if compared is None else _likely(waiting, sketches, most).join(compared, ["node", "hub"], "left_anti")
-        pairs = stored(pairs, "candidates")
-        compared = pairs.select("node", "hub") if compared is None else compared.unionByName(pairs.select("node", "hub"))
+            return links
+        pairs = stored(_with_hubs(waiting) if first else _likely(waiting, sketches, 1), "candidates")
         found = stored(pairs.join(texts, "node").join(hub_texts, "hub").mapInPandas(_verified, pairs.schema), "near-copies")
         links = links.unionByName(found.select("node", "hub"))
-        if most is None:
-            break
         if not found.isEmpty():
             joined = components(found.select(F.col("label").alias("node"), F.col("hub_label").alias("hub")))
             waiting = _relabelled(waiting, joined.withColumnRenamed("node", "label"), "label")
         mixed_sets = waiting.groupBy("pick").agg(F.min("label").alias("least"), F.max("label").alias("most"))
         waiting = stored(waiting.join(mixed_sets.where("least != most").select("pick"), "pick"), "waiting")
-    return links
+    return links if waiting.isEmpty() else links.unionByName(_all_linked(waiting, sketches, texts))
 
 
 def _relabelled(rows: DataFrame, joined: DataFrame, label: str) -> DataFrame:
