@@ -82,6 +82,18 @@ def test_causes_of_repeated_accounts_and_customers_count_once(spark):
     )
 
 
+def test_rejected_transactions_are_traced_in_one_pass(spark):
+    # made-up audits: an account without a known cause, no account at all, and no reason
+    rejected = [("T1", "A1", "5", "REJECTED_ACCOUNT"), ("T2", None, "6", "REJECTED_ACCOUNT"), ("T3", "A1", "7", None), (None, None, None, "MISSING_ACCOUNT_ID")]
+    found = causes.rejection_root_causes(
+        spark.createDataFrame(rejected, "transaction_id string, account_id string, amount string, rejection_reason string"),
+        spark.createDataFrame([(None, "C1", "MISSING_ACCOUNT_ID")], "account_id string, customer_id string, rejection_reason string"),
+        spark.createDataFrame([], "customer_id string, rejection_reason string"),
+    )
+    assert as_bag(found.collect()) == [("transactions", "MISSING_ACCOUNT_ID", 1, 0.0)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [transaction_id") == 1
+
+
 def test_suggestions_are_one_edit_away(spark):
     known = ["A12", "A122", "B12", "A1", "A21", "a12", " A12", "é12", "A", "AA12", ""]
     unknown = spark.createDataFrame([("A12 ", 3), ("AA1", 1), ("12", 2), ("x", 1)], "id string, n long")

rejection_root_causes: run the transaction audit once, not once per kind of cause

Symptom: the report took 1511 CPU seconds per GB of input; two equal stages over all transactions took most of it.
Evidence: transactions rejected for a reason of their own and those rejected for their account were two branches of a union, and each branch ran the joins and rules of the transaction audit again.
Fix: all rejected transactions, already summed by reason and account, go through one left join to the causes of their accounts; the reason then decides which causes count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 886 -> 592 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 446 -> 446 MB; at 6 GB of input CPU 4003 -> 2496 s, shuffle 8.11 -> 8.11 GB, spill 0.65 -> 0.65 GB, read 2.98 -> 2.98 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 927 -> 592 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 412 -> 412 MB.

@@ -44,10 +44,12 @@ def rejection_root_causes(rejected_txn: DataFrame, rejected_accounts: DataFrame,
     lost = rejected_txn.groupBy("rejection_reason", account.alias("account_id")).agg(
         F.count(F.lit(1)).alias("n"), money_total(F.when(amount > 0, amount)).alias("lost")
     )
-    direct = lost.where(F.col("rejection_reason") != ACCOUNT).select(F.array(_cause("transactions")).alias("causes"), "n", "lost")
-    traced = lost.where(F.col("rejection_reason") == ACCOUNT).select("account_id", "n", "lost")
-    traced = traced.join(account_causes(rejected_accounts, rejected_customers), "account_id").select("causes", "n", "lost")
-    each = direct.unionByName(traced).select(F.explode("causes").alias("cause"), "n", "lost")
+    # one join for all reasons: the audit behind ``lost`` is costly, and two branches would each run it again
+    traced = lost.join(account_causes(rejected_accounts, rejected_customers), "account_id", "left")
+    found = F.when(F.col("rejection_reason") == ACCOUNT, F.col("causes")).when(
+        F.col("rejection_reason") != ACCOUNT, F.array(_cause("transactions"))
+    )
+    each = traced.select(F.explode(found).alias("cause"), "n", "lost")
     return each.groupBy("cause.entity", "cause.rejection_reason").agg(
         F.sum("n").alias("transaction_count"), F.coalesce(total_value(add_totals("lost")), F.lit(0.0)).alias("lost_amount")
     )
