@@ -104,3 +104,37 @@ def test_run_writes_tables_and_manifest(spark, small, scratch_dir):
         stored.collect()
     )
     assert as_bag(again.collect()) == as_bag(manifest.collect())
+
+
+def test_steps_of_a_chain_read_the_rows_once(spark):
+    df = inject.with_row_key(spark.createDataFrame([("C1", "Paris"), ("C1", "Paris"), ("C2", None)], "id string, city string"))
+    out = df
+    for issue in "abcde":
+        out = inject.inject_blanks(out, "city", 1, issue=issue, keys=df.select(inject.ROW_KEY))
+    # the rows themselves, and their keys for each of the five choices
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 6
+
+
+def test_run_hits_the_same_rows_as_steps_over_whole_tables(spark, small, scratch_dir):
+    # made-up accounts: one row comes 3,000 times, others have nulls or empty texts
+    rows = [("A1", "C1", "Savings", "5.00", "Active")] * 3000
+    rows += [(f"A{i}", None if i % 3 else "", None, str(i), "Active") for i in range(2, 40)] + [(None,) * 5] * 2
+    source, target = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    raw = spark.createDataFrame(rows, read_raw(spark, small, "accounts_raw").schema)
+    raw.write.parquet(os.path.join(source, "accounts_raw.parquet"))
+    read_raw(spark, small, "customers_raw").limit(0).write.parquet(os.path.join(source, "customers_raw.parquet"))
+    read_raw(spark, small, "transactions_raw").write.parquet(os.path.join(source, "transactions_raw.parquet"))
+    injection.defect_injection_run(spark, source, location=target)
+
+    n = len(rows)
+    expected = inject.with_row_key(raw)
+    expected = inject.inject_blanks(expected, "customer_id", inject.BLANK_QUOTA.rows(n), issue="missing_customer_id")
+    k = inject.BAD_BALANCE_QUOTA.rows(n)
+    expected = inject.inject_bad_values(expected, "balance", inject.BAD_BALANCES, k, issue="invalid_balance")
+    k = inject.CUSTOMER_ORPHAN_QUOTA.rows(n)
+    expected = inject.inject_orphans(
+        expected, "customer_id", inject.ORPHAN_CUSTOMER, k, issue="orphan_customer_reference"
+    )
+    stored = spark.read.parquet(os.path.join(target, "accounts_raw"))
+    assert as_bag(stored.collect()) == as_bag(expected.drop(inject.ROW_KEY).collect())
+    assert spark.read.parquet(os.path.join(target, "customers_raw")).count() == 0

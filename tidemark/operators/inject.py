defect_injection_run: inject defects into the few rows they may hit, and copy the rest once

Symptom: the run read 51.8 million rows to damage tables of 2.5 million, at 5974 CPU seconds per GB of input.
Evidence: each defect split its table into two branches, and both read the result of the defect before; with five defects on the transactions, the last plan ran 32 copies of the first one.
Fix: one pass finds the row keys with low hashes for all defects of a table, and these few rows are stored; the defects are injected into them in one chain, and all other rows are copied in one pass. The same rows are hit in the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2558 -> 606 s, shuffle 0.89 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 0.70 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 168 -> 302 MB; at 6 GB of input CPU 11767 -> 1901 s, shuffle 5.35 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.00 -> 4.21 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 168 -> 302 MB; with hot keys, at 1 GB of input CPU 2350 -> 527 s, shuffle 0.89 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 0.69 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 168 -> 302 MB.

@@ -46,6 +46,13 @@ ACCOUNT_ORPHAN_QUOTA = Quota(0.0002, 10, 30)
 FUTURE_DATE_QUOTA = Quota(0.0003, 10, 50)
 DUPLICATE_QUOTA = Quota(0.001, 50, 100)
 CONFLICT_QUOTA = Quota(0.0005, 10, 50)
+MOST_HIT = max(
+    quota.hi
+    for quota in (
+        BLANK_QUOTA, BAD_BALANCE_QUOTA, BAD_VALUE_QUOTA, CUSTOMER_ORPHAN_QUOTA,
+        ACCOUNT_ORPHAN_QUOTA, FUTURE_DATE_QUOTA, DUPLICATE_QUOTA, CONFLICT_QUOTA,
+    )
+)
 
 # Replacement values of the standard plan.
 BAD_AMOUNTS = ("-100.00", "-5000.00", "0", "-1.00")
@@ -60,16 +67,29 @@ def with_row_key(df: DataFrame) -> DataFrame:
     return df.select("*", F.md5(F.to_json(F.struct("*")).cast("binary")).alias(ROW_KEY))
 
 
-def _pick_hash(seed: int, issue: str) -> Column:
+def _pick_hash(seed: int, issue: Column | str) -> Column:
     return F.xxhash64(F.lit(seed), F.lit(issue), F.col(ROW_KEY))
 
 
+def low_keys(df: DataFrame, issues: tuple[str, ...], seed: int, share: float) -> DataFrame:
+    """Row keys in the lowest ``share`` of all hashes for an issue: (issue, _row_key, _rows), read in one pass for all issues.
+
+    Every issue takes the rows with the smallest hashes, so it finds all of its rows under these keys
+    if they have as many rows as it needs.
+    """
+    limit = int(share * 2**64) - 2**63 - 1
+    keys = df.select(ROW_KEY, F.explode(F.array(*[F.lit(i) for i in issues])).alias("issue"))
+    low = keys.where(_pick_hash(seed, F.col("issue")) <= F.lit(limit))
+    return low.groupBy("issue", ROW_KEY).agg(F.count(F.lit(1)).alias("_rows"))
+
+
 def mark_rows(df: DataFrame, k: int, seed: int, issue: str, keys: DataFrame | None = None) -> DataFrame:
     """``df`` plus ``_hit`` (true on the k chosen rows) and ``_pick`` (their seeded hash).
 
     The choice depends only on the rows' content, however they are stored: the k smallest
     hashes win, and of equal rows as many are marked as were chosen. So a chain of injections can pass the
-    key set it started from (``keys``) instead of re-reading every earlier step.
+    key set it started from (``keys``) instead of re-reading every earlier step. All rows of a chain are
+    numbered, in one shuffle by row key that its steps share; apart from a chain, only rows with a chosen key are.
     """
     source = keys if keys is not None else df
     chosen = (
@@ -80,8 +100,11 @@ def mark_rows(df: DataFrame, k: int, seed: int, issue: str, keys: DataFrame | No
         .agg(F.count("*").alias("_wanted"))
     )
     marked = df.join(F.broadcast(chosen), ROW_KEY, "left")
-    # only the few rows with a chosen key are numbered; the others keep their place
     copy = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(F.xxhash64(*df.columns)))
+    if keys is not None:
+        # two branches, as below, would read the step before twice, so each step would double the work
+        return marked.withColumn(_HIT, F.coalesce(copy <= F.col("_wanted"), F.lit(False))).drop("_wanted")
+    # only the few rows with a chosen key are numbered; the others keep their place
     hit = marked.where("_wanted is not null").withColumn(_HIT, copy <= F.col("_wanted"))
     return marked.where("_wanted is null").withColumn(_HIT, F.lit(False)).unionByName(hit).drop("_wanted")
 

@@ -13,6 +13,7 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.operators import inject
@@ -37,6 +38,25 @@ def _keyed(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, int
     return df, df.count()
 
 
+def _set_aside(df: DataFrame, n: int, seed: int, *issues: str) -> tuple[DataFrame, DataFrame]:
+    """The few of ``n`` rows among which ``issues`` find all rows that they hit, stored, and all other rows.
+
+    The share of hashes looked at gives each issue about three times the rows it needs. If repeated
+    rows leave one short, the share grows, up to the whole table.
+    """
+    root = run_folder(df.sparkSession, "injection")
+    share = min(1.0, 3 * inject.MOST_HIT / max(n, 1))
+    while True:
+        low = replace_table(inject.low_keys(df, issues, seed, share), os.path.join(root, "keys"))
+        found = {r.issue: r.found for r in low.groupBy("issue").agg(F.sum("_rows").alias("found")).collect()}
+        if share == 1 or all(found.get(issue, 0) >= inject.MOST_HIT for issue in issues):
+            break
+        share = min(1.0, 8 * share)
+    keys = F.broadcast(low.select(ROW_KEY).distinct())
+    few, others = (df.join(keys, ROW_KEY, how).select(*df.columns) for how in ("left_semi", "left_anti"))
+    return replace_table(few, os.path.join(root, "rows")), others
+
+
 def _date(value: dt.date | str | None) -> dt.date:
     if value is None:
         return DEFAULT_AS_OF
@@ -124,13 +144,17 @@ def defect_injection_run(
     """Inject the twelve defect kinds in order, store the damaged tables and a manifest.
 
     Returns the manifest rows: (entity, issue, row_count, seed), plus ``output_rows``
-    per entity with its final row count.
+    per entity with its final row count. The issues of a table are injected into the few rows that they may
+    hit; all other rows are only copied.
     """
     root = location or run_folder(spark, "defect_injection_run")
     as_of = _date(as_of)
     manifest: list[tuple[str, str, int, int]] = []
 
     customers, n = _keyed(spark, folder, "customers_raw")
+    customers, other_customers = _set_aside(
+        customers, n, seed, "missing_city", "missing_segment", "duplicate_customer"
+    )
     keys = customers.select(ROW_KEY)
     for issue, column in (("missing_city", "city"), ("missing_segment", "segment")):
         k = inject.BLANK_QUOTA.rows(n)
@@ -142,6 +166,9 @@ def defect_injection_run(
     customers_n = n + k
 
     accounts, n = _keyed(spark, folder, "accounts_raw")
+    accounts, other_accounts = _set_aside(
+        accounts, n, seed, "missing_customer_id", "invalid_balance", "orphan_customer_reference"
+    )
     keys = accounts.select(ROW_KEY)
     k = inject.BLANK_QUOTA.rows(n)
     accounts = inject.inject_blanks(accounts, "customer_id", k, seed, "missing_customer_id", keys)
@@ -157,6 +184,10 @@ def defect_injection_run(
     accounts_n = n
 
     txn, n = _keyed(spark, folder, "transactions_raw")
+    txn, other_txn = _set_aside(
+        txn, n, seed, "duplicate_transaction", "invalid_amount", "missing_account_id",
+        "invalid_transaction_type", "future_transaction_date", "orphan_account_reference",
+    )
     k = inject.DUPLICATE_QUOTA.rows(n)
     txn = inject.inject_duplicates(txn, k, seed, "duplicate_transaction")
     manifest.append(("transactions", "duplicate_transaction", k, seed))
@@ -179,7 +210,11 @@ def defect_injection_run(
         txn = apply(txn, k, issue)
         manifest.append(("transactions", issue, k, seed))
 
-    outputs = {"customers": (customers, customers_n), "accounts": (accounts, accounts_n), "transactions": (txn, n)}
+    outputs = {
+        "customers": (other_customers.unionByName(customers), customers_n),
+        "accounts": (other_accounts.unionByName(accounts), accounts_n),
+        "transactions": (other_txn.unionByName(txn), n),
+    }
     for entity, (df, rows) in outputs.items():
         replace_table(df.drop(ROW_KEY), os.path.join(root, f"{entity}_raw"))
         manifest.append((entity, "output_rows", rows, seed))
