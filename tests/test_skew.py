@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_bag
-from tidemark.operators import approx, integrate
+from tidemark.operators import approx, integrate, transactions
 from tidemark.operators.keys import ROWS_PER_TASK_CONF, drop_keys, heavy_keys, key_counts, skew_join
 from tidemark.plans import quality
+from tidemark.schemas import TRANSACTION_COLUMNS
 
 
 @pytest.fixture()
@@ -138,3 +139,25 @@ def test_transactions_are_not_shuffled_for_their_owners(spark, small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert found == expected
     assert not [below for line, below in zip(plan, plan[1:]) if "hashpartitioning(customer_id" in line and "transaction_id" in below]
+
+
+def test_transactions_meet_only_accounts_that_fail(spark):
+    # made-up ids: account A1 and most others are known, one is not, and some texts are missing
+    known = spark.range(20000).select(F.format_string("A%d", "id").alias("account_id"))
+    ids = ["A1", "A1", "A2", "A19999", "B7", "B7", " ", None]
+    rows = [(f"T{i}", account, "2026-01-05", "Deposit", "5.00") for i, account in enumerate(ids)]
+    txn = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in TRANSACTION_COLUMNS))
+    counts = key_counts(txn.select("account_id"), "account_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        for rule, size in (
+            (lambda n: transactions.quarantine_against_keys(txn, known, account_counts=n), 4),
+            (lambda n: transactions.clean_transactions_of_accounts(txn, known, account_counts=n), 4),
+        ):
+            plain, found = rule(None), rule(counts)
+            assert as_bag(found.collect()) == as_bag(plain.collect()) and found.count() == size
+            joins = [df._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") for df in (plain, found)]
+            assert joins == [1, 0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
